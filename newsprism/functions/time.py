@@ -15,14 +15,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+from newsprism.functions.text import bind
+
+# Leading or trailing white space or Unicode separator characters.
+_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 # Groups: 1 date, 2 hour, 3 minute, 4 second, 5 fraction, 6 zone.
 _TIME_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
+# The six groups separated by '|', which none of them can contain.
+_GROUPS = "$1|$2|$3|$4|$5|$6"
 _CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
@@ -31,16 +35,13 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_space(text: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
+    """Remove leading and trailing white space."""
     return F.regexp_replace(_col(text), _EDGE_SPACE, "")
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """Parse a publication-time text to a TIMESTAMP instant, NULL when invalid."""
-    s = trim_space(text)
-
+def _from_groups(g: Column) -> Column:
     def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(s, _TIME_TEXT, i), F.lit(""))
+        return F.nullif(F.element_at(g, i), F.lit(""))
 
     zone = part(6)
     canonical = F.concat(
@@ -55,8 +56,21 @@ def parse_timestamp(text: Column | str) -> Column:
         F.rpad(F.coalesce(part(5), F.lit("")), 6, "0"),
         F.when(zone.isNull() | (zone == F.lit("Z")), F.lit("+00:00")).otherwise(zone),
     )
-    parsed = F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    return F.when(s.rlike(_TIME_TEXT), parsed).otherwise(F.lit(None).cast("timestamp"))
+    return F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
+
+
+def parse_timestamp(text: Column | str) -> Column:
+    """Parse a publication-time text to a TIMESTAMP instant, NULL when invalid.
+
+    One trim, one match and one group extraction per row: the trimmed text
+    and its groups are bound once rather than recomputed per part.
+    """
+
+    def parse(s: Column) -> Column:
+        groups = F.split(F.regexp_replace(s, _TIME_TEXT, _GROUPS), r"\|", -1)
+        return F.when(s.rlike(_TIME_TEXT), bind(groups, _from_groups))
+
+    return bind(trim_space(text), parse)
 
 
 def date_parts(ts: Column | str) -> dict[str, Column]:

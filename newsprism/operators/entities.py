@@ -18,6 +18,8 @@ for a language model, which callers can plug in with
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +35,20 @@ KEYWORD_CLASSES = ("NOUN", "ADJ")
 _SPAN_TYPE = "array<struct<start:int,len:int,phrase:string,label:string>>"
 
 
+_PHRASE_MAP_TYPE = "map<string,array<struct<phrase:string,label:string>>>"
+
+
 def _phrase_map(gaz: Gazetteer) -> Column:
-    if not gaz.entries:
-        return F.create_map().cast("map<string,array<struct<phrase:string,label:string>>>")
-    kv = []
-    for key, pairs in gaz.entries:
-        kv.append(F.lit(key))
-        kv.append(F.array(*[F.struct(F.lit(p).alias("phrase"), F.lit(lab).alias("label")) for p, lab in pairs]))
-    return F.create_map(*kv)
+    """Literal map from a phrase's tokens joined by one space to its (phrase, label) pairs.
+
+    Built from one JSON literal, which Catalyst folds into a constant; the
+    expression tree stays two nodes however large the gazetteer is.
+    """
+    doc = {key: [{"phrase": p, "label": lab} for p, lab in pairs] for key, pairs in gaz.entries}
+    return F.from_json(F.lit(json.dumps(doc)), _PHRASE_MAP_TYPE)
 
 
-def _ngram_key(toks: Column, start: Column, n: int) -> Column:
+def _ngram_key(toks: Column, start: Column, n: Column) -> Column:
     return F.array_join(F.slice(toks, start + 1, n), " ")
 
 
@@ -52,30 +57,26 @@ def spans(toks: Column, gaz: Gazetteer) -> Column:
     if not gaz.entries:
         return F.array().cast(_SPAN_TYPE)
     gmap = _phrase_map(gaz)
+    lengths = F.from_json(F.lit(json.dumps(list(gaz.lengths))), "array<int>")
     n = F.size(toks)
-    empty = F.array().cast(_SPAN_TYPE)
+    none = F.array().cast("array<struct<phrase:string,label:string>>")
 
     def at(i: Column) -> Column:
-        parts = []
-        for m in gaz.lengths:
-            found = F.try_element_at(gmap, _ngram_key(toks, i, m))
-            part = F.transform(
-                F.coalesce(found, F.array().cast("array<struct<phrase:string,label:string>>")),
-                _span_of(i, m),
+        def of_length(m: Column) -> Column:
+            found = F.when(i + m <= n, F.try_element_at(gmap, _ngram_key(toks, i, m)))
+            return F.transform(
+                F.coalesce(found, none),
+                lambda e: F.struct(
+                    i.cast("int").alias("start"), m.alias("len"), e["phrase"].alias("phrase"), e["label"].alias("label")
+                ),
             )
-            parts.append(F.when(i + m <= n, part).otherwise(empty))
-        return F.flatten(F.array(*parts))
+
+        return F.flatten(F.transform(lengths, of_length))
 
     positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     return F.flatten(F.transform(positions, at))
 
 
-def _span_of(i: Column, m: int):
-    return lambda e: F.struct(
-        i.cast("int").alias("start"), F.lit(m).alias("len"), e["phrase"].alias("phrase"), e["label"].alias("label")
-    )
-
-
 def outer_spans(toks: Column, gaz: Gazetteer) -> Column:
     """Spans that do not lie strictly inside a longer span."""
     if not gaz.entries:
@@ -83,7 +84,7 @@ def outer_spans(toks: Column, gaz: Gazetteer) -> Column:
     gmap = _phrase_map(gaz)
     longest = max(gaz.lengths)
     n = F.size(toks)
-    lengths = F.array(*[F.lit(m) for m in gaz.lengths])
+    lengths = F.from_json(F.lit(json.dumps(list(gaz.lengths))), "array<int>")
 
     def nested(s: Column) -> Column:
         end = s["start"] + s["len"]
@@ -95,7 +96,7 @@ def outer_spans(toks: Column, gaz: Gazetteer) -> Column:
                 lambda m: (m > s["len"])
                 & (j + m >= end)
                 & (j + m <= n)
-                & F.map_contains_key(gmap, F.array_join(F.slice(toks, j + 1, m), " ")),
+                & F.map_contains_key(gmap, _ngram_key(toks, j, m)),
             )
 
         return F.exists(starts, covered_from)
@@ -113,7 +114,7 @@ def keyword_tokens(toks: Column, words: WordClasses, classes: tuple[str, ...] =
     vocab = words.words_of(classes)
     if not vocab:
         return F.array().cast("array<string>")
-    wmap = F.create_map(*[x for w in vocab for x in (F.lit(w), F.lit(True))])
+    wmap = F.from_json(F.lit(json.dumps({w: True for w in vocab})), "map<string,boolean>")
     return F.filter(toks, lambda t: F.map_contains_key(wmap, F.lower(t)))
 
 

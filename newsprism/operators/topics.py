@@ -20,6 +20,8 @@ everywhere and get the first category.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,66 +36,48 @@ def _long(x: int) -> Column:
     return F.lit(x).cast("long")
 
 
-def _count_true(flags: Column) -> Column:
-    return F.aggregate(flags, _long(0), lambda acc, b: acc + F.when(b, 1).otherwise(0))
+def _literal(value, spark_type: str) -> Column:
+    """A constant of a nested type, as one folded JSON literal."""
+    return F.from_json(F.lit(json.dumps(value)), spark_type)
 
 
 def substring_term_hits(lt: Column, lexicon: Lexicon) -> Column:
     """Array with, per substring term, the number of tokens that contain it."""
-    if not lexicon.substring_terms:
-        return F.array().cast("array<bigint>")
-    return F.array(*[F.size(F.filter(lt, _contains(kw))).cast("long") for kw in lexicon.substring_terms])
-
-
-def _contains(kw: str):
-    return lambda t: F.instr(t, kw) > 0
-
-
-def _equals(word: str):
-    return lambda t: t == F.lit(word)
-
-
-def _sequence_at(lt: Column, seq: tuple[str, ...]):
-    def at(t: Column, i: Column) -> Column:
-        cond = t == F.lit(seq[0])
-        for k, w in enumerate(seq[1:], start=1):
-            cond = cond & (F.get(lt, i + k) == F.lit(w))
-        return cond
-
-    return at
+    terms = _literal(list(lexicon.substring_terms), "array<string>")
+    return F.transform(terms, lambda kw: F.size(F.filter(lt, lambda t: t.contains(kw))).cast("long"))
 
 
 def phrase_term_hits(lt: Column, lexicon: Lexicon) -> Column:
     """Array with, per phrase term, the number of places where its token sequence occurs."""
-    if not lexicon.phrase_terms:
-        return F.array().cast("array<bigint>")
-    out = []
-    for seq in lexicon.phrase_terms:
-        if len(seq) == 1:
-            out.append(F.size(F.filter(lt, _equals(seq[0]))).cast("long"))
-        else:
-            out.append(_count_true(F.transform(lt, _sequence_at(lt, seq))))
-    return F.array(*out)
+    seqs = _literal([list(q) for q in lexicon.phrase_terms], "array<array<string>>")
+
+    def places(q: Column) -> Column:
+        m = F.size(q)
+        starts = F.sequence(F.lit(0), F.size(lt) - m)
+        found = F.size(F.filter(starts, lambda i: F.slice(lt, i + 1, m) == q))
+        return F.when(F.size(lt) >= m, found).otherwise(F.lit(0)).cast("long")
+
+    return F.transform(seqs, places)
 
 
 def _weights(lexicon: Lexicon, rule: str):
     return lexicon.substring_weights if rule == SUBSTRING else lexicon.phrase_weights
 
 
-def category_scores(hits: Column, lexicon: Lexicon, rule: str) -> list[Column]:
-    """One score column per category, in tie-break order."""
-    scores = []
-    for weights in _weights(lexicon, rule):
-        s = _long(0)
-        for ti, w in weights:
-            term = F.get(hits, ti)
-            s = s + (term * w if w != 1 else term)
-        scores.append(s)
-    return scores
+def category_scores(hits: Column, lexicon: Lexicon, rule: str) -> Column:
+    """Array of scores, one per category in tie-break order."""
+    weights = _literal(
+        [[{"term": t, "rows": w} for t, w in ws] for ws in _weights(lexicon, rule)],
+        "array<array<struct<term:int,rows:int>>>",
+    )
+    return F.transform(
+        weights,
+        lambda ws: F.aggregate(ws, _long(0), lambda acc, e: acc + F.element_at(hits, e["term"] + 1) * e["rows"]),
+    )
 
 
 def hits_column(lt: Column, lexicon: Lexicon, rule: str) -> Column:
-    """Per-term hit counts from a (staged) lower-case token array column."""
+    """Per-term hit counts from a (bound) lower-case token array."""
     if rule == SUBSTRING:
         return substring_term_hits(lt, lexicon)
     if rule == PHRASE:
@@ -105,25 +89,32 @@ def _is_blank_text(summary: Column) -> Column:
     return summary.isNull() | (summary == F.lit(""))
 
 
-def best_category(text: Column, lexicon: Lexicon, rule: str) -> Column:
-    """struct(score, neg_rank, category) of the winning category of a text.
+def _names(lexicon: Lexicon) -> Column:
+    return _literal([c.name for c in lexicon.categories], "array<string>")
 
-    The token array and the per-term hits are each bound once per row.
-    """
-    names = [c.name for c in lexicon.categories]
-
-    def from_hits(hits: Column) -> Column:
-        scores = category_scores(hits, lexicon, rule)
-        return F.array_max(
-            F.array(
-                *[
-                    F.struct(s.alias("score"), F.lit(-i).alias("neg_rank"), F.lit(names[i]).alias("category"))
-                    for i, s in enumerate(scores)
-                ]
-            )
+
+def _scores_of(text: Column, lexicon: Lexicon, rule: str, body) -> Column:
+    """Bind the lower-case tokens, then the term hits, then pass the category scores to ``body``."""
+    return bind(
+        lower_tokens(text),
+        lambda lt: bind(hits_column(lt, lexicon, rule), lambda hits: body(category_scores(hits, lexicon, rule))),
+    )
+
+
+def best_category(text: Column, lexicon: Lexicon, rule: str) -> Column:
+    """struct(score, neg_rank, category) of the winning category of a text."""
+    names = _names(lexicon)
+
+    def best(scores: Column) -> Column:
+        ranked = F.transform(
+            scores,
+            lambda s, i: F.struct(
+                s.alias("score"), (-i).alias("neg_rank"), F.element_at(names, i + 1).alias("category")
+            ),
         )
+        return F.array_max(ranked)
 
-    return bind(lower_tokens(text), lambda lt: bind(hits_column(lt, lexicon, rule), from_hits))
+    return _scores_of(text, lexicon, rule, best)
 
 
 def with_topic(
@@ -143,25 +134,25 @@ def with_topic(
     if default_label is not None:
         winner = F.when(best_score == 0, F.lit(default_label)).otherwise(winner)
     blank = _is_blank_text(text)
-    out = staged.withColumn(category_col, F.when(blank, F.lit("")).otherwise(winner))
+    cols = [c for c in articles.columns if c not in (category_col, score_col)]
+    out = [*cols, F.when(blank, F.lit("")).otherwise(winner).alias(category_col)]
     if score_col:
-        out = out.withColumn(score_col, F.when(blank, F.lit(None).cast("long")).otherwise(best_score))
-    return out.drop("_topic_best")
+        out.append(F.when(blank, F.lit(None).cast("long")).otherwise(best_score).alias(score_col))
+    return staged.select(*out)
 
 
 def topic_scores(articles: DataFrame, lexicon: Lexicon, rule: str = SUBSTRING) -> DataFrame:
     """One row per article with a non-empty summary and per category: (id, category, score)."""
     text = F.col("summary")
+    names = _names(lexicon)
 
-    def per_category(hits: Column) -> Column:
-        scores = category_scores(hits, lexicon, rule)
-        return F.array(
-            *[F.struct(F.lit(c.name).alias("category"), s.alias("score")) for c, s in zip(lexicon.categories, scores)]
+    def per_category(scores: Column) -> Column:
+        return F.transform(
+            scores, lambda s, i: F.struct(F.element_at(names, i + 1).alias("category"), s.alias("score"))
         )
 
-    per_cat = bind(lower_tokens(text), lambda lt: bind(hits_column(lt, lexicon, rule), per_category))
-    staged = articles.where(~_is_blank_text(text)).select("id", per_cat.alias("_scores"))
-    return staged.select("id", F.inline("_scores")).select("id", "category", F.col("score").cast("long"))
+    staged = articles.where(~_is_blank_text(text)).select("id", _scores_of(text, lexicon, rule, per_category).alias("_s"))
+    return staged.select("id", F.inline("_s")).select("id", "category", F.col("score").cast("long"))
 
 
 def classify(
@@ -176,7 +167,7 @@ def classify(
 def keyword_hits(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per article and substring term with at least one hit: (id, term, hits)."""
     text = F.col("summary")
-    terms = F.array(*[F.lit(t) for t in lexicon.substring_terms]) if lexicon.substring_terms else F.array()
+    terms = _literal(list(lexicon.substring_terms), "array<string>")
 
     def nonzero(hits: Column) -> Column:
         pairs = F.transform(hits, lambda h, i: F.struct(F.element_at(terms, i + 1).alias("term"), h.alias("hits")))

@@ -41,8 +41,28 @@ def build_dimension(rows: DataFrame, column: str, key: str) -> DataFrame:
     return number_rows(members, [F.col(column).asc_nulls_first()], key)
 
 
-def build_dimensions(enriched: DataFrame) -> dict[str, DataFrame]:
-    return {name: build_dimension(enriched, col, key) for name, (col, key) in DIMENSIONS.items()}
+def build_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
+    """All three dimensions from one numbering pass.
+
+    Members of the three columns are tagged with their dimension and numbered
+    together in (dimension, member) order; each dimension's keys are then its
+    positions minus the count of members before it, read from a three-row
+    aggregate.
+    """
+    parts = [
+        rows.select(F.lit(name).alias("dimension"), F.col(col).alias("member"))
+        for name, (col, _key) in DIMENSIONS.items()
+    ]
+    members = parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    numbered = number_rows(members, [F.col("dimension").asc(), F.col("member").asc_nulls_first()], "_pos")
+    starts = {r["dimension"]: r["start"] for r in numbered.groupBy("dimension").agg(F.min("_pos").alias("start")).collect()}
+    dims = {}
+    for name, (col, key) in DIMENSIONS.items():
+        offset = starts.get(name, 1) - 1
+        dims[name] = numbered.where(F.col("dimension") == name).select(
+            F.col("member").alias(col), (F.col("_pos") - F.lit(offset)).cast("long").alias(key)
+        )
+    return dims
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_MEMBERS) -> bool:

@@ -96,9 +96,7 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gazetteer(spark: SparkSession, folder: str):
-    from newsprism.operators.terms import prepare_gazetteer
-
-    return prepare_gazetteer(tables.gazetteer(spark, folder))
+    return inputs.terms(spark, folder).gazetteer
 
 
 def entities_org(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +115,7 @@ def entities_place(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _word_classes(spark: SparkSession, folder: str):
-    from newsprism.operators.terms import prepare_word_classes
-
-    return prepare_word_classes(tables.word_classes(spark, folder))
+    return inputs.terms(spark, folder).word_classes
 
 
 def keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +148,9 @@ def parse_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    ts = parse_timestamp("published_at")
-    return inputs.articles(spark, folder).select(
+    arts = inputs.articles(spark, folder).select("id", parse_timestamp("published_at").alias("ts"))
+    ts = F.col("ts")
+    return arts.select(
         "id", F.year(ts).alias("year"), F.month(ts).alias("month"), F.date_trunc("month", ts).alias("month_start")
     )
 

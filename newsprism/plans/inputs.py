@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsprism import tables
 from newsprism.operators.dedup import dedup_keep_first, keep_first
 from newsprism.operators.enrich import enrich_articles
-from newsprism.operators.terms import TermTables, prepare_lexicon, prepare_terms
+from newsprism.operators.terms import TermTables, prepare_terms
 from newsprism.session import use_utc
 
 
@@ -30,14 +30,21 @@ def first_lines_with_socials(spark: SparkSession, folder: str) -> DataFrame:
     return keep_first(raw.select("id", "authors", "batch_id", "line_no"))
 
 
+_PREPARED: dict[tuple[str, str], TermTables] = {}
+
+
 def terms(spark: SparkSession, folder: str) -> TermTables:
-    return prepare_terms(
-        tables.topic_lexicon(spark, folder), tables.gazetteer(spark, folder), tables.word_classes(spark, folder)
-    )
+    """Term tables of a folder, read and prepared once per application."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _PREPARED:
+        _PREPARED[key] = prepare_terms(
+            tables.topic_lexicon(spark, folder), tables.gazetteer(spark, folder), tables.word_classes(spark, folder)
+        )
+    return _PREPARED[key]
 
 
 def lexicon(spark: SparkSession, folder: str):
-    return prepare_lexicon(tables.topic_lexicon(spark, folder))
+    return terms(spark, folder).lexicon
 
 
 def enriched(spark: SparkSession, folder: str, keep_authorless: bool = False) -> DataFrame:

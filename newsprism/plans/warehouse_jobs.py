@@ -27,24 +27,34 @@ def private_connection(name: str = "warehouse") -> Connection:
     return Connection(url=f"jdbc:derby:memory:newsprism_{name}_{uuid.uuid4().hex[:10]};create=true")
 
 
-def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def keyed_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched rows' id and dimension values, checkpointed once.
+
+    The dimensions and the star join all read these four columns; the
+    checkpoint spares them from enriching the articles once per consumer.
+    """
     enriched = inputs.enriched(spark, folder)
-    return enriched, warehouse.build_dimensions(enriched)
+    return enriched.select("id", "author_name", "news_site", "category").checkpoint(eager=True)
+
+
+def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    rows = keyed_source(spark, folder)
+    return rows, warehouse.build_dimensions(rows)
 
 
 def dim_author(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return warehouse.build_dimension(inputs.enriched(spark, folder), "author_name", "author_id")
+    return warehouse.build_dimension(inputs.enriched(spark, folder).select("author_name"), "author_name", "author_id")
 
 
 def dim_site(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return warehouse.build_dimension(inputs.enriched(spark, folder), "news_site", "site_id")
+    return warehouse.build_dimension(inputs.enriched(spark, folder).select("news_site"), "news_site", "site_id")
 
 
 def dim_category(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return warehouse.build_dimension(inputs.enriched(spark, folder), "category", "category_id")
+    return warehouse.build_dimension(inputs.enriched(spark, folder).select("category"), "category", "category_id")
 
 
 def distinct_members(spark: SparkSession, folder: str, column: str = "author_name") -> DataFrame:
@@ -61,9 +71,9 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_join(spark: SparkSession, folder: str, dimension: str = "site") -> DataFrame:
     inputs.start(spark)
     col, key = warehouse.DIMENSIONS[dimension]
-    enriched = inputs.enriched(spark, folder)
-    dim = warehouse.build_dimension(enriched, col, key)
-    return warehouse.dimension_join(enriched, dim, col, key)
+    rows = keyed_source(spark, folder)
+    dim = warehouse.build_dimension(rows, col, key)
+    return warehouse.dimension_join(rows, dim, col, key)
 
 
 def _fact(spark: SparkSession, folder: str, totals: str = "groups") -> DataFrame:
@@ -163,7 +173,8 @@ def warehouse_sql(spark: SparkSession, folder: str, query: str | None = None) ->
     Without a query, runs the fact query written in SQL against the views.
     """
     inputs.start(spark)
-    enriched, dims = _dims(spark, folder)
+    enriched = inputs.enriched(spark, folder).checkpoint(eager=True)
+    dims = warehouse.build_dimensions(enriched)
     register_views(enriched, dims)
     return spark.sql(query or FACT_SQL)
 
