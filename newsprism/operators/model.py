@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from newsprism.operators.terms import TermTables
+from newsprism.session import ship_package
 
 ANNOTATION_TYPE = StructType(
     [
@@ -99,6 +100,7 @@ def model_annotator(model_factory: Callable[[], object], labels=("ORG", "PERSON"
 
 def annotate_with_model(articles: DataFrame, model_factory: Callable[[], object]) -> DataFrame:
     """(id, entity_company, entity_people, entity_place, key_words, category) from one model call per summary."""
+    ship_package(articles.sparkSession)
     udf = model_annotator(model_factory)
     staged = articles.select("id", udf(F.col("summary")).alias("_a"))
     joined = {c: F.array_join(F.col("_a")[c], ", ") for c in ("entity_company", "entity_people", "entity_place", "key_words")}

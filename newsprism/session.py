@@ -71,3 +71,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs), once per application.
+
+    The package is zipped into the shared checkpoint folder and added with
+    ``addPyFile``; a worker that can already import it is unaffected.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(run_folder(spark, "pyfiles"))
+    if not is_local_path(target):
+        raise RuntimeError("shipping the package needs a checkpoint folder on a local or mounted file system")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "newsprism"), "zip", os.path.dirname(package_dir), "newsprism")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
