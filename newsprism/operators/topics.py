@@ -47,17 +47,48 @@ def substring_term_hits(lt: Column, lexicon: Lexicon) -> Column:
     return F.transform(terms, lambda kw: F.size(F.filter(lt, lambda t: t.contains(kw))).cast("long"))
 
 
-def phrase_term_hits(lt: Column, lexicon: Lexicon) -> Column:
-    """Array with, per phrase term, the number of places where its token sequence occurs."""
-    seqs = _literal([list(q) for q in lexicon.phrase_terms], "array<array<string>>")
+def _phrase_layout(lexicon: Lexicon) -> tuple[list[int], list[list[str]]]:
+    """Phrase terms grouped by token count: (distinct lengths, joined keys per length).
+
+    Terms are laid out length by length; :func:`_phrase_position` maps a
+    term's index to its place in that layout.
+    """
+    lengths = sorted({len(q) for q in lexicon.phrase_terms})
+    keys = [[" ".join(q) for q in lexicon.phrase_terms if len(q) == m] for m in lengths]
+    return lengths, keys
+
+
+def _phrase_position(lexicon: Lexicon) -> dict[int, int]:
+    order = sorted(range(len(lexicon.phrase_terms)), key=lambda i: (len(lexicon.phrase_terms[i]), i))
+    return {term: pos for pos, term in enumerate(order)}
+
 
-    def places(q: Column) -> Column:
-        m = F.size(q)
-        starts = F.sequence(F.lit(0), F.size(lt) - m)
-        found = F.size(F.filter(starts, lambda i: F.slice(lt, i + 1, m) == q))
-        return F.when(F.size(lt) >= m, found).otherwise(F.lit(0)).cast("long")
+def _ngram_at(lt: Column, m: int):
+    return lambda i: F.array_join(F.slice(lt, i + 1, m), " ")
 
-    return F.transform(seqs, places)
+
+def _count_each(wanted: Column):
+    """For a bound array of n-grams: how many equal each wanted key, in key order."""
+    return lambda grams: F.transform(wanted, lambda k: F.size(F.filter(grams, lambda x: x == k)).cast("long"))
+
+
+def phrase_term_hits(lt: Column, lexicon: Lexicon) -> Column:
+    """Per phrase term (in length layout), the number of places where its token sequence occurs.
+
+    The n-grams of each phrase length are built once per text as strings of
+    tokens joined by one space (tokens hold no spaces); each term then
+    counts its equal n-grams, so overlapping places count separately.
+    """
+    lengths, keys = _phrase_layout(lexicon)
+    if not lengths:
+        return F.array().cast("array<bigint>")
+    n = F.size(lt)
+    parts = []
+    for m, ks in zip(lengths, keys):
+        starts = F.when(n >= m, F.sequence(F.lit(0), n - m)).otherwise(F.array().cast("array<int>"))
+        grams = F.transform(starts, _ngram_at(lt, m)) if m > 1 else lt
+        parts.append(bind(grams, _count_each(_literal(ks, "array<string>"))))
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 def _weights(lexicon: Lexicon, rule: str):
@@ -66,8 +97,9 @@ def _weights(lexicon: Lexicon, rule: str):
 
 def category_scores(hits: Column, lexicon: Lexicon, rule: str) -> Column:
     """Array of scores, one per category in tie-break order."""
+    place = _phrase_position(lexicon) if rule == PHRASE else None
     weights = _literal(
-        [[{"term": t, "rows": w} for t, w in ws] for ws in _weights(lexicon, rule)],
+        [[{"term": t if place is None else place[t], "rows": w} for t, w in ws] for ws in _weights(lexicon, rule)],
         "array<array<struct<term:int,rows:int>>>",
     )
     return F.transform(

@@ -1,15 +1,20 @@
-"""First record per key across a stream, kept in the streaming state store.
+"""First record per key across a stream, with seen keys kept in the streaming state store.
 
-Each key's state is one flag: seen or not.  Within a micro-batch the
-record emitted for a new key is the smallest in ``order``; later records of a
-seen key, in the same or later micro-batches, are dropped.  Micro-batches
+A record is emitted when its key was never emitted before, and among such
+records of one micro-batch it is the smallest in ``order``; later records of
+an emitted key, in the same or later micro-batches, are dropped.  Micro-batches
 must arrive in order (the sources here read landed files oldest first), so
 "first in the batch" is "first overall".
 
-A key's records of one micro-batch reach the function as a stream of Arrow
-batches; only the running minimum is kept, so a key that holds a large share
-of a batch costs time in one task but not memory.  For very many keys, use
-the RocksDB state store provider.
+State is kept per hash bucket of the key, not per key: each bucket's state
+is the set of keys it has emitted, and one call of the function handles all
+records of a bucket in a micro-batch.  This bounds the number of Python calls
+per micro-batch by ``buckets`` rather than by the number of keys; choose
+``buckets`` so that a bucket holds a few thousand keys at the expected
+archive size (state rows stay small).  A bucket's records arrive as a stream
+of Arrow batches and only the current best record per new key is kept, so a
+key holding a large share of a batch costs time in one task but not memory.
+For large state use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -18,36 +23,48 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-_STATE = "seen boolean"
+_STATE = "seen array<bigint>, seen_null boolean"
+_BUCKET = "_key_bucket"
 
 
-def _smallest(pdf: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
-    return pdf.sort_values(list(order), kind="mergesort").head(1)
+def first_per_key(stream: DataFrame, key: str, order: Sequence[str], buckets: int = 256) -> DataFrame:
+    """Emit, once per key, its first record in ``order``; the output schema is the input's.
 
-
-def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Emit, once per key, its first record in ``order``; the output schema is the input's."""
+    ``key`` must be a BIGINT column; NULL keys form one key.
+    """
     schema: StructType = stream.schema
+    columns = list(stream.columns)
     order = list(order)
 
-    def first(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def first(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            for _ in batches:
-                pass
-            return
+            seen_list, seen_null = state.get
+            seen = set(seen_list or [])
+        else:
+            seen, seen_null = set(), False
         best = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            pool = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = _smallest(pool, order)
-        if best is not None:
-            state.update((True,))
-            yield best.reset_index(drop=True)
+            keys = pdf[key]
+            fresh = pdf[~keys.isin(seen) & ~(keys.isna() & seen_null)]
+            if fresh.empty:
+                continue
+            pool = fresh if best is None else pd.concat([best, fresh], ignore_index=True)
+            pool = pool.sort_values(order, kind="mergesort")
+            best = pool.drop_duplicates(subset=[key], keep="first")
+        if best is None:
+            return
+        new_keys = best[key]
+        seen.update(int(k) for k in new_keys.dropna())
+        state.update((sorted(seen), bool(seen_null or new_keys.isna().any())))
+        yield best[columns].reset_index(drop=True)
 
-    return stream.groupBy(key).applyInPandasWithState(
+    bucketed = stream.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    return bucketed.groupBy(_BUCKET).applyInPandasWithState(
         first, schema, _STATE, "append", GroupStateTimeout.NoTimeout
     )
