@@ -17,7 +17,9 @@ Options: ``url`` (feed root, ``http(s)://...`` or ``saved:<folder>``), ``kind``
 (``articles``, ``blogs`` or ``reports``), ``offset`` (default 0), ``limit``,
 ``page_size`` (default 100), ``max_partitions`` (caps concurrent requests by
 grouping pages), ``max_attempts`` (default 3), ``backoff_seconds`` (default 2),
-``throttle_seconds`` (default 60), ``timeout_seconds`` (default 30).
+``throttle_seconds`` (default 60), ``timeout_seconds`` (default 30), and ``pages``
+(``offset:limit`` pairs separated by commas) to fetch exactly those requests,
+as when re-fetching the pages of an earlier run.
 
 A ``saved:<folder>`` URL reads responses saved as
 ``<folder>/feed=<kind>/request_offset=<o>/attempt=<a>/*`` (one JSON line with
@@ -135,6 +137,9 @@ class FeedReader(DataSourceReader):
         self.backoff = float(options.get("backoff_seconds", 2))
         self.throttle = float(options.get("throttle_seconds", 60))
         self.timeout = float(options.get("timeout_seconds", 30))
+        self.explicit = [
+            (int(o), int(n)) for o, n in (p.split(":") for p in options.get("pages", "").split(",") if p)
+        ]
 
     def _fetch(self, transport, offset: int, limit: int) -> dict | None:
         status, body = 0, None
@@ -158,8 +163,13 @@ class FeedReader(DataSourceReader):
         count = int((first or {}).get("count") or 0)
         return max(self.offset, count)
 
+    def _pages(self) -> list[tuple[int, int]]:
+        if self.explicit:
+            return self.explicit
+        return [(o, min(self.page_size, self._end_cache - o)) for o in range(self.offset, self._end_cache, self.page_size)]
+
     def partitions(self):
-        pages = [(o, min(self.page_size, self._end_cache - o)) for o in range(self.offset, self._end_cache, self.page_size)]
+        pages = self._pages()
         groups = max(1, min(self.max_partitions, len(pages)))
         return [PageRange(pages[i::groups]) for i in range(groups)] if pages else []
 
