@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from newsprism.functions.text import fill_blank
 from newsprism.operators.authors import explode_authors
 from newsprism.operators.entities import with_entities_and_keywords
+from newsprism.operators.term_joins import TermFrames, annotate_by_joins
 from newsprism.operators.terms import TermTables
 from newsprism.operators.topics import SUBSTRING, with_topic
 
@@ -36,8 +37,16 @@ ENRICHED_COLUMNS = (
 )
 
 
-def annotate(articles: DataFrame, terms: TermTables, rule: str = SUBSTRING, default_label: str | None = None) -> DataFrame:
-    """Add the raw text columns (entities, keywords, category) to each article."""
+def annotate(
+    articles: DataFrame, terms: TermTables | TermFrames, rule: str = SUBSTRING, default_label: str | None = None
+) -> DataFrame:
+    """Add the raw text columns (entities, keywords, category) to each article.
+
+    Prepared (bounded) term tables are matched by per-row expressions; term
+    tables given as DataFrames are matched by joins.
+    """
+    if isinstance(terms, TermFrames):
+        return annotate_by_joins(articles, terms, rule, default_label)
     with_text = with_entities_and_keywords(articles, terms.gazetteer, terms.word_classes)
     return with_topic(with_text, terms.lexicon, rule, default_label=default_label)
 
@@ -52,7 +61,7 @@ def fill_blanks(annotated: DataFrame) -> DataFrame:
 
 def enrich_articles(
     articles: DataFrame,
-    terms: TermTables,
+    terms: TermTables | TermFrames,
     keep_authorless: bool = False,
     rule: str = SUBSTRING,
     default_label: str | None = None,

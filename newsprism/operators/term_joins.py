@@ -1,0 +1,178 @@
+"""Enrichment by joins, for term tables too large to embed in expressions.
+
+The text is exploded to token rows (and n-gram rows for phrases), matched to
+the term tables by equi-joins, reduced per article and joined back by id.
+Term tables are broadcast only under a row bound checked by counting them;
+larger ones are joined by shuffle, where adaptive execution splits a hot
+token's partition.  The substring rule is evaluated on the distinct token
+vocabulary: each distinct lower-case token is cut into substrings of the
+keyword lengths and joined to the keywords, then the per-token hits are joined
+back to the token occurrences.
+
+Results equal the expression path of :mod:`entities` and :mod:`topics`.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newsprism.functions.text import join_distinct, tokens
+from newsprism.operators.entities import ENTITY_COLUMNS, KEYWORD_CLASSES
+
+BROADCAST_MAX_TERMS = 1_000_000
+_MATCHABLE = r"^[\p{L}\p{N}]*$"
+
+
+@dataclass(frozen=True)
+class TermFrames:
+    """The term tables as DataFrames: (priority, category, keyword), (phrase, label), (word, pos)."""
+
+    lexicon: DataFrame
+    gazetteer: DataFrame
+    word_classes: DataFrame
+
+
+def _small(df: DataFrame, bound: int = BROADCAST_MAX_TERMS) -> DataFrame:
+    return F.broadcast(df) if df.limit(bound + 1).count() <= bound else df
+
+
+def _blank(text: Column) -> Column:
+    return text.isNull() | (text == F.lit(""))
+
+
+def token_rows(articles: DataFrame) -> DataFrame:
+    """(id, pos, token, lt) for every token occurrence of every summary."""
+    rows = articles.select("id", F.posexplode(tokens("summary")).alias("pos", "token"))
+    return rows.withColumn("lt", F.lower("token"))
+
+
+def _ngrams(articles: DataFrame, lengths: list[int], lower: bool) -> DataFrame:
+    """(id, start, len, key): n-grams of each given length, tokens joined by one space."""
+    toks = F.coalesce(tokens("summary"), F.array().cast("array<string>"))
+    staged = articles.select("id", (F.transform(toks, lambda t: F.lower(t)) if lower else toks).alias("_t"))
+    n = F.size("_t")
+    parts = []
+    for m in lengths:
+        starts = F.when(n >= m, F.sequence(F.lit(0), n - m)).otherwise(F.array().cast("array<int>"))
+        parts.append(F.transform(starts, _gram(m)))
+    return staged.select("id", F.inline(F.flatten(F.array(*parts))))
+
+
+def _gram(m: int):
+    return lambda i: F.struct(
+        i.alias("start"), F.lit(m).alias("len"), F.array_join(F.slice(F.col("_t"), i + 1, m), " ").alias("key")
+    )
+
+
+def keyword_lists(tok: DataFrame, word_classes: DataFrame, classes=KEYWORD_CLASSES) -> DataFrame:
+    """(id, key_words_list): distinct keyword tokens per article, spelled as written."""
+    words = word_classes.where(F.col("pos").isin(list(classes))).select(F.col("word").alias("lt")).distinct()
+    hits = tok.join(_small(words), "lt")
+    return hits.groupBy("id").agg(F.collect_set("token").alias("kw"))
+
+
+def entity_lists(articles: DataFrame, gazetteer: DataFrame, labels: dict[str, tuple[str, ...]]) -> DataFrame:
+    """(id, <column>_list...) of kept gazetteer spans per article."""
+    gaz = gazetteer.select("phrase", "label", tokens("phrase").alias("pt")).where(F.size("pt") > 0)
+    gaz = gaz.select("phrase", "label", F.array_join("pt", " ").alias("key"), F.size("pt").alias("len")).distinct()
+    lengths = sorted(r["len"] for r in gaz.select("len").distinct().collect())
+    if not lengths:
+        return articles.select("id").limit(0)
+    spans = _ngrams(articles, lengths, lower=False).join(_small(gaz), ["key", "len"])
+    end = F.col("start") + F.col("len")
+    before = Window.partitionBy("id").orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    same_start = Window.partitionBy("id", "start")
+    flagged = spans.withColumn("_prev_end", F.max(end).over(before)).withColumn("_same_len", F.max("len").over(same_start))
+    kept = flagged.where(
+        ~(F.coalesce(F.col("_prev_end") >= end, F.lit(False)) | (F.col("_same_len") > F.col("len")))
+    )
+    aggs = [
+        F.collect_set(F.when(F.col("label").isin(list(labs)), F.col("phrase"))).alias(name)
+        for name, labs in labels.items()
+    ]
+    return kept.groupBy("id").agg(*aggs)
+
+
+def _categories(lexicon: DataFrame) -> DataFrame:
+    """(category, rank): categories in tie-break order, rank 0 first; few rows."""
+    cats = lexicon.groupBy("category").agg(F.min("priority").alias("prio"))
+    return cats.select("category", (F.row_number().over(Window.orderBy("prio", "category")) - 1).alias("rank"))
+
+
+def substring_scores(tok: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(id, category, score) for categories with at least one hit under the substring rule."""
+    terms = (
+        lexicon.where(F.col("keyword").rlike(_MATCHABLE))
+        .groupBy("category", F.lower("keyword").alias("kl"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    lengths = sorted(r["m"] for r in terms.select(F.length("kl").alias("m")).distinct().collect())
+    if not lengths:
+        return tok.select("id", F.lit(None).cast("string").alias("category"), F.lit(0).cast("long").alias("score")).limit(0)
+    vocab = tok.select("lt").distinct()
+    L = F.length("lt")
+    cuts = F.flatten(
+        F.array(
+            *[
+                F.when(F.lit(m) == 0, F.array(F.lit(""))).otherwise(
+                    F.when(L >= m, F.transform(F.sequence(F.lit(1), L - m + 1), _cut(m))).otherwise(F.array().cast("array<string>"))
+                )
+                for m in lengths
+            ]
+        )
+    )
+    subs = vocab.select("lt", F.explode(F.array_distinct(cuts)).alias("kl"))
+    per_token = subs.join(_small(terms), "kl").groupBy("lt", "category").agg(F.sum("rows").alias("w"))
+    occ = tok.groupBy("id", "lt").agg(F.count(F.lit(1)).alias("c"))
+    return occ.join(per_token, "lt").groupBy("id", "category").agg(F.sum(F.col("c") * F.col("w")).cast("long").alias("score"))
+
+
+def _cut(m: int):
+    return lambda i: F.substring(F.col("lt"), i, m)
+
+
+def phrase_scores(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(id, category, score) for categories with at least one hit under the phrase rule."""
+    kt = F.transform(tokens("keyword"), lambda t: F.lower(t))
+    terms = (
+        lexicon.select("category", kt.alias("kt"))
+        .where(F.size("kt") > 0)
+        .select("category", F.array_join("kt", " ").alias("key"), F.size("kt").alias("len"))
+        .groupBy("category", "key", "len")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    lengths = sorted(r["len"] for r in terms.select("len").distinct().collect())
+    grams = _ngrams(articles, lengths, lower=True)
+    hits = grams.join(_small(terms), ["key", "len"])
+    return hits.groupBy("id", "category").agg(F.sum("rows").cast("long").alias("score"))
+
+
+def best_categories(scores: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(id, category, best_score) for articles with a positive score; ties to the lower rank."""
+    ranked = scores.where(F.col("score") > 0).join(F.broadcast(_categories(lexicon)), "category")
+    best = ranked.groupBy("id").agg(F.max(F.struct("score", (-F.col("rank")).alias("neg"), "category")).alias("b"))
+    return best.select("id", F.col("b")["category"].alias("category"), F.col("b")["score"].alias("best_score"))
+
+
+def annotate_by_joins(articles: DataFrame, frames: TermFrames, rule: str = "substring", default_label: str | None = None) -> DataFrame:
+    """The articles with entity_company, entity_people, entity_place, key_words and category added."""
+    first = _categories(frames.lexicon).where(F.col("rank") == 0).first()
+    first_category = first["category"] if first else None
+    tok = token_rows(articles.select("id", "summary"))
+    ents = entity_lists(articles.select("id", "summary"), frames.gazetteer, ENTITY_COLUMNS)
+    kws = keyword_lists(tok, frames.word_classes)
+    scores = substring_scores(tok, frames.lexicon) if rule == "substring" else phrase_scores(articles, frames.lexicon)
+    best = best_categories(scores, frames.lexicon)
+    out = articles.join(ents, "id", "left").join(kws, "id", "left").join(best.withColumnRenamed("category", "_cat"), "id", "left")
+    text = F.col("summary")
+    zero = F.lit(default_label) if default_label is not None else F.lit(first_category)
+    cols = [c for c in articles.columns]
+    return out.select(
+        *cols,
+        *[F.when(_blank(text), F.lit("")).otherwise(join_distinct(F.coalesce(F.col(n), F.array().cast("array<string>")))).alias(n) for n in ENTITY_COLUMNS],
+        F.when(_blank(text), F.lit("")).otherwise(join_distinct(F.coalesce(F.col("kw"), F.array().cast("array<string>")))).alias("key_words"),
+        F.when(_blank(text), F.lit("")).otherwise(F.coalesce(F.col("_cat"), zero)).alias("category"),
+    )

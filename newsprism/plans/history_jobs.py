@@ -38,7 +38,7 @@ def history_dynamic_overwrite(spark: SparkSession, folder: str, first_batch: int
     """Archive earlier batches, then overwrite only the years present in later batches."""
     inputs.start(spark)
     raw = inputs.raw_lines(spark, folder)
-    terms = inputs.terms(spark, folder)
+    terms = inputs.enrichment_terms(spark, folder)
     split = first_batch if first_batch is not None else lower_median_batch(raw)
     path = run_folder(spark, "history")
     older = enrich_articles(dedup_keep_first(raw.where(F.col("batch_id") < split)), terms)

@@ -1,0 +1,28 @@
+"""The join path for large term tables gives the same enrichment as the expression path."""
+
+import pytest
+
+from newsprism.operators import topics
+from newsprism.operators.enrich import annotate, enrich_articles
+from newsprism.plans import inputs
+from tests.helpers import rows_of
+
+TEXT = ["id", "entity_company", "entity_people", "entity_place", "key_words", "category"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_join_path_equals_expression_path(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    arts = inputs.articles(spark, folder)
+    by_expr = enrich_articles(arts, inputs.terms(spark, folder))
+    by_join = enrich_articles(arts, inputs.term_frames(spark, folder))
+    assert rows_of(by_join) == rows_of(by_expr)
+
+
+@pytest.mark.parametrize("default_label", [None, "other"])
+def test_join_path_phrase_rule(spark, data_root, default_label):
+    folder = f"{data_root}/odd"
+    arts = inputs.articles(spark, folder).select("id", "summary")
+    by_expr = annotate(arts, inputs.terms(spark, folder), topics.PHRASE, default_label).select(*TEXT)
+    by_join = annotate(arts, inputs.term_frames(spark, folder), topics.PHRASE, default_label).select(*TEXT)
+    assert rows_of(by_join) == rows_of(by_expr)
