@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from newsprism import tables
 from newsprism.operators import warehouse
 from newsprism.plans import inputs
-from newsprism.session import run_folder
+from newsprism.session import materialize, run_folder
 from newsprism.sinks.warehouse_jdbc import Connection, read_table, replace_run, write_dimensions, write_table
 
 DIMENSION_TABLES = {"author": "DIM_AUTHOR", "site": "DIM_SITE", "category": "DIM_CATEGORY"}
@@ -34,7 +34,7 @@ def keyed_source(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint spares them from enriching the articles once per consumer.
     """
     enriched = inputs.enriched(spark, folder)
-    return enriched.select("id", "author_name", "news_site", "category").checkpoint(eager=True)
+    return materialize(enriched.select("id", "author_name", "news_site", "category"), "keyed")
 
 
 def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -138,7 +138,7 @@ def star_schema_load(
     inputs.start(spark)
     conn = conn or private_connection("star")
     enriched, dims = _dims(spark, folder)
-    fact = warehouse.fact_articles(warehouse.star_join(enriched, dims), dims).checkpoint(eager=True)
+    fact = materialize(warehouse.fact_articles(warehouse.star_join(enriched, dims), dims), "fact")
     write_dimensions(dims, conn, DIMENSION_TABLES, dimension_mode)
     write_table(fact, conn, FACT_TABLE, "append")
     return fact
@@ -150,7 +150,7 @@ def fact_load_with_run_id(
     """Load one run's fact twice into an empty table and read it back: the run's rows appear once."""
     inputs.start(spark)
     conn = conn or private_connection("runs")
-    fact = _fact(spark, folder).checkpoint(eager=True)
+    fact = materialize(_fact(spark, folder), "fact")
     replace_run(spark, fact, run_id, conn, table)
     replace_run(spark, fact, run_id, conn, table)
     back = read_table(spark, conn, table)
@@ -173,7 +173,7 @@ def warehouse_sql(spark: SparkSession, folder: str, query: str | None = None) ->
     Without a query, runs the fact query written in SQL against the views.
     """
     inputs.start(spark)
-    enriched = inputs.enriched(spark, folder).checkpoint(eager=True)
+    enriched = materialize(inputs.enriched(spark, folder), "enriched")
     dims = warehouse.build_dimensions(enriched)
     register_views(enriched, dims)
     return spark.sql(query or FACT_SQL)

@@ -95,3 +95,16 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(target, "newsprism"), "zip", os.path.dirname(package_dir), "newsprism")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str = "table"):
+    """Write a frame as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor does not send later stages back to
+    the sources) and computes the frame exactly once; readers of the copy get
+    column pruning and filter pushdown like any Parquet table.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
