@@ -52,56 +52,95 @@ def _ngram_key(toks: Column, start: Column, n: Column) -> Column:
     return F.array_join(F.slice(toks, start + 1, n), " ")
 
 
-def spans(toks: Column, gaz: Gazetteer) -> Column:
-    """All gazetteer spans of a token array as (start, len, phrase, label), nested ones kept."""
-    if not gaz.entries:
-        return F.array().cast(_SPAN_TYPE)
-    gmap = _phrase_map(gaz)
-    lengths = F.from_json(F.lit(json.dumps(list(gaz.lengths))), "array<int>")
+def _grams_of(toks: Column, m: int) -> Column:
+    """The n-grams of length ``m`` of a token array, indexed by start (as strings of tokens joined by one space)."""
     n = F.size(toks)
-    none = F.array().cast("array<struct<phrase:string,label:string>>")
+    starts = F.when(n >= m, F.sequence(F.lit(0), n - m)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: _ngram_key(toks, i, F.lit(m)))
 
-    def at(i: Column) -> Column:
-        def of_length(m: Column) -> Column:
-            found = F.when(i + m <= n, F.try_element_at(gmap, _ngram_key(toks, i, m)))
-            return F.transform(
-                F.coalesce(found, none),
-                lambda e: F.struct(
-                    i.cast("int").alias("start"), m.alias("len"), e["phrase"].alias("phrase"), e["label"].alias("label")
-                ),
-            )
 
-        return F.flatten(F.transform(lengths, of_length))
+def _matches(toks: Column, gaz: Gazetteer) -> Column:
+    """struct with, per phrase length m, ``g<m>`` (all n-grams) and ``k<m>`` (the distinct ones that are phrases).
 
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return F.flatten(F.transform(positions, at))
+    ``array_intersect`` is a hash intersection, so finding the matches costs
+    time linear in the text, not in the gazetteer.
+    """
+    fields = []
+    for m in gaz.lengths:
+        keys = F.from_json(F.lit(json.dumps([k for k, _ in gaz.entries if len(k.split(" ")) == m])), "array<string>")
+        grams = _grams_of(toks, m)
+        fields.append(grams.alias(f"g{m}"))
+        fields.append(F.array_intersect(grams, keys).alias(f"k{m}"))
+    return F.struct(*fields)
 
 
-def outer_spans(toks: Column, gaz: Gazetteer) -> Column:
-    """Spans that do not lie strictly inside a longer span."""
-    if not gaz.entries:
-        return F.array().cast(_SPAN_TYPE)
+def _spans_from(matches: Column, gaz: Gazetteer) -> Column:
+    """All spans (start, len, phrase, label) from bound matches, nested ones kept."""
     gmap = _phrase_map(gaz)
-    longest = max(gaz.lengths)
-    n = F.size(toks)
-    lengths = F.from_json(F.lit(json.dumps(list(gaz.lengths))), "array<int>")
+    parts = []
+    for m in gaz.lengths:
+        grams, found = matches[f"g{m}"], matches[f"k{m}"]
+        hits = F.filter(
+            F.transform(grams, lambda g, i: F.struct(i.alias("start"), g.alias("key"))),
+            _key_in(found),
+        )
+        parts.append(F.flatten(F.transform(hits, _spans_at(gmap, m))))
+    return F.flatten(F.array(*parts))
+
+
+def _key_in(found: Column):
+    return lambda e: F.array_contains(found, e["key"])
+
+
+def _spans_at(gmap: Column, m: int):
+    return lambda e: F.transform(
+        F.element_at(gmap, e["key"]),
+        lambda p: F.struct(
+            e["start"].cast("int").alias("start"), F.lit(m).alias("len"), p["phrase"].alias("phrase"), p["label"].alias("label")
+        ),
+    )
+
+
+def _nested(matches: Column, gaz: Gazetteer):
+    """Whether a span lies strictly inside a longer span: a longer phrase match covering it.
+
+    A covering span starts at most (its length - span length) tokens earlier,
+    so each span checks a bounded number of candidate places.
+    """
 
-    def nested(s: Column) -> Column:
+    def test(s: Column) -> Column:
         end = s["start"] + s["len"]
-        starts = F.sequence(F.greatest(F.lit(0), end - longest), s["start"])
+        checks = []
+        for m in gaz.lengths:
+            grams, found = matches[f"g{m}"], matches[f"k{m}"]
+            starts = F.sequence(F.greatest(F.lit(0), end - m), s["start"])
+            covered = F.exists(starts, _covers(grams, found))
+            checks.append((s["len"] < m) & covered)
+        out = checks[0]
+        for c in checks[1:]:
+            out = out | c
+        return out
+
+    return test
 
-        def covered_from(j: Column) -> Column:
-            return F.exists(
-                lengths,
-                lambda m: (m > s["len"])
-                & (j + m >= end)
-                & (j + m <= n)
-                & F.map_contains_key(gmap, _ngram_key(toks, j, m)),
-            )
 
-        return F.exists(starts, covered_from)
+def _covers(grams: Column, found: Column):
+    """Whether the n-gram starting at j is a phrase; false where no n-gram starts (past the end)."""
+    return lambda j: F.coalesce(F.array_contains(found, F.get(grams, j)), F.lit(False))
 
-    return F.filter(spans(toks, gaz), lambda s: ~nested(s))
+
+def spans(toks: Column, gaz: Gazetteer) -> Column:
+    """All gazetteer spans of a token array as (start, len, phrase, label), nested ones kept."""
+    if not gaz.entries:
+        return F.array().cast(_SPAN_TYPE)
+    return bind(_matches(toks, gaz), lambda mt: _spans_from(mt, gaz))
+
+
+def outer_spans(toks: Column, gaz: Gazetteer) -> Column:
+    """Spans that do not lie strictly inside a longer span."""
+    if not gaz.entries:
+        return F.array().cast(_SPAN_TYPE)
+    return bind(_matches(toks, gaz), lambda mt: F.filter(_spans_from(mt, gaz), lambda s: ~_nested(mt, gaz)(s)))
 
 
 def _phrases_with_label(kept: Column, labels: tuple[str, ...]) -> Column:
@@ -110,12 +149,17 @@ def _phrases_with_label(kept: Column, labels: tuple[str, ...]) -> Column:
 
 
 def keyword_tokens(toks: Column, words: WordClasses, classes: tuple[str, ...] = KEYWORD_CLASSES) -> Column:
-    """Tokens, spelled as written, whose lower case is a word of the given classes."""
+    """Tokens, spelled as written, whose lower case is a word of the given classes.
+
+    The lower-case tokens are intersected with the word list by hash first;
+    tokens are then tested only against that (usually tiny) intersection.
+    """
     vocab = words.words_of(classes)
     if not vocab:
         return F.array().cast("array<string>")
-    wmap = F.from_json(F.lit(json.dumps({w: True for w in vocab})), "map<string,boolean>")
-    return F.filter(toks, lambda t: F.map_contains_key(wmap, F.lower(t)))
+    wanted = F.from_json(F.lit(json.dumps(list(vocab))), "array<string>")
+    lower = F.transform(toks, lambda t: F.lower(t))
+    return bind(F.array_intersect(lower, wanted), lambda found: F.filter(toks, lambda t: F.array_contains(found, F.lower(t))))
 
 
 def _tokens_or_empty(text: Column) -> Column:

@@ -168,3 +168,17 @@ def test_offset_moves_article_to_next_month(spark):
     arts = dedup_keep_first(lines_df(spark, [line(3, "x", published="2024-01-31T23:30:00-02:00")]))
     got = arts.select(F.month(parse_timestamp("published_at")).alias("m")).first()["m"]
     assert got == 2
+
+
+def test_spans_at_text_end_and_nesting(spark, terms):
+    from newsprism.operators.entities import entity_column
+
+    # Made-up sentences: a phrase that ends the text, and one nested in a longer phrase.
+    df = spark.createDataFrame(
+        [(1, "Sailing on to Pacific"), (2, "The Pacific Ocean is calm"), (3, "Pacific"), (4, "Ocean Pacific Ocean")],
+        "id bigint, summary string",
+    )
+    org = {r["id"]: r["entity_company"] for r in entity_column(df, terms.gazetteer, "entity_company", ("ORG",)).collect()}
+    loc = {r["id"]: r["entity_place"] for r in entity_column(df, terms.gazetteer, "entity_place", ("LOC",)).collect()}
+    assert org == {1: "Pacific", 2: "", 3: "Pacific", 4: ""}
+    assert loc == {1: "", 2: "Pacific Ocean", 3: "", 4: "Pacific Ocean"}
