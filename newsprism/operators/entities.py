@@ -52,26 +52,43 @@ def _ngram_key(toks: Column, start: Column, n: Column) -> Column:
     return F.array_join(F.slice(toks, start + 1, n), " ")
 
 
-def _grams_of(toks: Column, m: int) -> Column:
-    """The n-grams of length ``m`` of a token array, indexed by start (as strings of tokens joined by one space)."""
-    n = F.size(toks)
-    starts = F.when(n >= m, F.sequence(F.lit(0), n - m)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: _ngram_key(toks, i, F.lit(m)))
+def _literal_strings(values) -> Column:
+    return F.from_json(F.lit(json.dumps(sorted(set(values)))), "array<string>")
 
 
 def _matches(toks: Column, gaz: Gazetteer) -> Column:
-    """struct with, per phrase length m, ``g<m>`` (all n-grams) and ``k<m>`` (the distinct ones that are phrases).
+    """struct with, per phrase length m, ``g<m>`` (candidate n-grams as (start, key)) and ``k<m>`` (keys that are phrases).
 
-    ``array_intersect`` is a hash intersection, so finding the matches costs
-    time linear in the text, not in the gazetteer.
+    Only positions whose token begins some phrase are candidates; they are
+    found by one hash intersection of the text's tokens with the phrases'
+    first tokens, so building and matching n-grams costs time linear in the
+    text and independent of the gazetteer size.
     """
-    fields = []
-    for m in gaz.lengths:
-        keys = F.from_json(F.lit(json.dumps([k for k, _ in gaz.entries if len(k.split(" ")) == m])), "array<string>")
-        grams = _grams_of(toks, m)
-        fields.append(grams.alias(f"g{m}"))
-        fields.append(F.array_intersect(grams, keys).alias(f"k{m}"))
-    return F.struct(*fields)
+    n = F.size(toks)
+    firsts = _literal_strings(k.split(" ")[0] for k, _ in gaz.entries)
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def from_candidates(cands: Column) -> Column:
+        fields = []
+        for m in gaz.lengths:
+            keys = _literal_strings(k for k, _ in gaz.entries if len(k.split(" ")) == m)
+            grams = F.transform(F.filter(cands, _fits(n, m)), _keyed(toks, m))
+            fields.append(grams.alias(f"g{m}"))
+            fields.append(F.array_intersect(F.transform(grams, lambda e: e["key"]), keys).alias(f"k{m}"))
+        return F.struct(*fields)
+
+    def from_present(present: Column) -> Column:
+        return bind(F.filter(positions, lambda i: F.array_contains(present, F.get(toks, i))), from_candidates)
+
+    return bind(F.array_intersect(toks, firsts), from_present)
+
+
+def _fits(n: Column, m: int):
+    return lambda i: i + m <= n
+
+
+def _keyed(toks: Column, m: int):
+    return lambda i: F.struct(i.alias("start"), _ngram_key(toks, i, F.lit(m)).alias("key"))
 
 
 def _spans_from(matches: Column, gaz: Gazetteer) -> Column:
@@ -80,10 +97,7 @@ def _spans_from(matches: Column, gaz: Gazetteer) -> Column:
     parts = []
     for m in gaz.lengths:
         grams, found = matches[f"g{m}"], matches[f"k{m}"]
-        hits = F.filter(
-            F.transform(grams, lambda g, i: F.struct(i.alias("start"), g.alias("key"))),
-            _key_in(found),
-        )
+        hits = F.filter(grams, _key_in(found))
         parts.append(F.flatten(F.transform(hits, _spans_at(gmap, m))))
     return F.flatten(F.array(*parts))
 
@@ -101,32 +115,31 @@ def _spans_at(gmap: Column, m: int):
     )
 
 
-def _nested(matches: Column, gaz: Gazetteer):
+def _nested(toks: Column, matches: Column, gaz: Gazetteer):
     """Whether a span lies strictly inside a longer span: a longer phrase match covering it.
 
-    A covering span starts at most (its length - span length) tokens earlier,
-    so each span checks a bounded number of candidate places.
+    A covering span of length m starts at most m - len tokens earlier, so
+    each span checks a bounded number of places, each against the article's
+    (small) set of matched keys.
     """
+    n = F.size(toks)
 
     def test(s: Column) -> Column:
         end = s["start"] + s["len"]
-        checks = []
+        out = F.lit(False)
         for m in gaz.lengths:
-            grams, found = matches[f"g{m}"], matches[f"k{m}"]
+            found = matches[f"k{m}"]
             starts = F.sequence(F.greatest(F.lit(0), end - m), s["start"])
-            covered = F.exists(starts, _covers(grams, found))
-            checks.append((s["len"] < m) & covered)
-        out = checks[0]
-        for c in checks[1:]:
-            out = out | c
+            covered = F.exists(starts, _covers(toks, n, found, m))
+            out = out | ((s["len"] < m) & covered)
         return out
 
     return test
 
 
-def _covers(grams: Column, found: Column):
-    """Whether the n-gram starting at j is a phrase; false where no n-gram starts (past the end)."""
-    return lambda j: F.coalesce(F.array_contains(found, F.get(grams, j)), F.lit(False))
+def _covers(toks: Column, n: Column, found: Column, m: int):
+    """Whether a phrase of length m starts at j (false where no such n-gram fits)."""
+    return lambda j: (j + m <= n) & F.array_contains(found, _ngram_key(toks, j, F.lit(m)))
 
 
 def spans(toks: Column, gaz: Gazetteer) -> Column:
@@ -140,7 +153,7 @@ def outer_spans(toks: Column, gaz: Gazetteer) -> Column:
     """Spans that do not lie strictly inside a longer span."""
     if not gaz.entries:
         return F.array().cast(_SPAN_TYPE)
-    return bind(_matches(toks, gaz), lambda mt: F.filter(_spans_from(mt, gaz), lambda s: ~_nested(mt, gaz)(s)))
+    return bind(_matches(toks, gaz), lambda mt: F.filter(_spans_from(mt, gaz), lambda s: ~_nested(toks, mt, gaz)(s)))
 
 
 def _phrases_with_label(kept: Column, labels: tuple[str, ...]) -> Column:

@@ -68,8 +68,23 @@ def _ngram_at(lt: Column, m: int):
 
 
 def _count_each(wanted: Column):
-    """For a bound array of n-grams: how many equal each wanted key, in key order."""
-    return lambda grams: F.transform(wanted, lambda k: F.size(F.filter(grams, lambda x: x == k)).cast("long"))
+    """For a bound array of n-grams: how many equal each wanted key, in key order.
+
+    The keys present are found by a hash intersection first; only those are counted.
+    """
+
+    def counts(grams: Column) -> Column:
+        def per_key(found: Column) -> Column:
+            return F.transform(
+                wanted,
+                lambda k: F.when(F.array_contains(found, k), F.size(F.filter(grams, lambda x: x == k)))
+                .otherwise(F.lit(0))
+                .cast("long"),
+            )
+
+        return bind(F.array_intersect(grams, wanted), per_key)
+
+    return counts
 
 
 def phrase_term_hits(lt: Column, lexicon: Lexicon) -> Column:
