@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism import tables
 from newsprism.functions.text import tokens
 from newsprism.functions.time import parse_timestamp
 from newsprism.operators import authors, dedup, entities, model, quality, topics

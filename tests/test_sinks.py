@@ -7,7 +7,6 @@ from newsprism.plans import ingest_jobs, warehouse_jobs
 from newsprism.plans.ingest_jobs import raw_zone_rows
 from newsprism import tables
 from newsprism.session import path_exists, run_folder
-from newsprism.sinks import raw_zone
 from newsprism.sinks.warehouse_jdbc import read_table, write_table
 from tests.helpers import rows_of
 
