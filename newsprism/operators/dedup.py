@@ -85,17 +85,43 @@ def keep_latest(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _version(alias: str) -> Column:
+    """Sortable version of a line: updated instant (NULL lowest), then landing order."""
+    ts = parse_timestamp(F.col(f"{alias}.updated_at"))
+    return F.struct(
+        ts.isNotNull().alias("has_ts"),
+        F.coalesce(ts, F.lit(0).cast("timestamp")).alias("ts"),
+        F.col(f"{alias}.batch_id").alias("batch_id"),
+        F.col(f"{alias}.line_no").alias("line_no"),
+    )
+
+
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert landed lines into a current-articles table, keeping the latest version per id.
 
+    The incoming lines are first reduced to their latest version per id (a
+    shuffle of the incoming lines only); they are then full-outer-joined with
+    the current table on id (NULL equal to NULL) and the later version wins.
+    Stored bucketed by id, the current table joins without being shuffled.
     The choice is a maximum under a total order, so merging batches one by one
     in any split gives the same table as merging them at once, and merging the
     same batch twice changes nothing.
     """
     lines = incoming.select(*ARTICLE_COLUMNS).withColumn("authors", author_names_only("authors"))
-    if current is not None:
-        lines = current.select(*ARTICLE_COLUMNS).unionByName(lines)
-    return keep_latest(lines)
+    newest = keep_latest(lines)
+    if current is None:
+        return newest
+    has_id = F.col("id").isNotNull()
+    cur = current.where(has_id).select(*ARTICLE_COLUMNS, F.lit(True).alias("_in")).alias("cur")
+    new = newest.where(has_id).select(*ARTICLE_COLUMNS, F.lit(True).alias("_in")).alias("new")
+    joined = cur.join(new, F.col("cur.id") == F.col("new.id"), "full_outer")
+    take_new = F.col("cur._in").isNull() | (F.col("new._in").isNotNull() & (_version("new") >= _version("cur")))
+    merged = joined.select(
+        *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c) for c in ARTICLE_COLUMNS]
+    )
+    # NULL ids are one key; their few lines are merged apart from the id join.
+    without_id = keep_latest(current.where(~has_id).select(*ARTICLE_COLUMNS).unionByName(newest.where(~has_id)))
+    return merged.unionByName(without_id)
 
 
 def duplicate_id_report(raw: DataFrame) -> DataFrame:

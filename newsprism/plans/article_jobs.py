@@ -20,30 +20,35 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.articles(spark, folder)
 
 
-def raw_zone_upsert_latest(spark: SparkSession, folder: str, splits: int = 2) -> DataFrame:
-    """Merge the landed lines batch range by batch range into a current-articles table.
+def raw_zone_upsert_latest(spark: SparkSession, folder: str, splits: int = 2, buckets: int = 8) -> DataFrame:
+    """Merge the landed lines, batch range by batch range, into a current-articles table.
 
-    The table is rewritten as a new Parquet version after each merge; the last
-    version is returned.  Splitting the input into ``splits`` batch ranges
-    gives the same table as one merge.
+    The table is a catalog table bucketed and sorted by id, rewritten as a new
+    version after each merge; the last version is returned.  Splitting the
+    input into ``splits`` batch ranges gives the same table as one merge.
     """
     inputs.start(spark)
     raw = inputs.raw_lines(spark, folder)
     bounds = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
-    root = run_folder(spark, "current_articles")
-    current = None
     if bounds[0] is None:
         return dedup.merge_latest(None, raw)
     lo, hi = bounds
     step = max(1, (hi - lo + splits) // splits)
-    version = 0
-    for start_batch in range(lo, hi + 1, step):
+    root = run_folder(spark, "current_articles")
+    prefix = f"current_articles_{root.rsplit('-', 1)[-1]}"
+    current = None
+    for version, start_batch in enumerate(range(lo, hi + 1, step)):
         part = raw.where((F.col("batch_id") >= start_batch) & (F.col("batch_id") < start_batch + step))
         merged = dedup.merge_latest(current, part)
-        path = f"{root}/v{version}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        version += 1
+        name = f"{prefix}_v{version}"
+        (
+            merged.write.mode("overwrite")
+            .option("path", f"{root}/v{version}")
+            .bucketBy(buckets, "id")
+            .sortBy("id")
+            .saveAsTable(name)
+        )
+        current = spark.table(name)
     return current.select(*dedup.ARTICLE_COLUMNS)
 
 
