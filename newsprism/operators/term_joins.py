@@ -176,3 +176,19 @@ def annotate_by_joins(articles: DataFrame, frames: TermFrames, rule: str = "subs
         F.when(_blank(text), F.lit("")).otherwise(join_distinct(F.coalesce(F.col("kw"), F.array().cast("array<string>")))).alias("key_words"),
         F.when(_blank(text), F.lit("")).otherwise(F.coalesce(F.col("_cat"), zero)).alias("category"),
     )
+
+
+def entity_column_by_joins(articles: DataFrame, frames: TermFrames, column: str, labels: tuple[str, ...]) -> DataFrame:
+    """(id, <column>): joined distinct phrases of the given labels per article, '' when none."""
+    lists = entity_lists(articles.select("id", "summary"), frames.gazetteer, {column: labels})
+    out = articles.select("id", "summary").join(lists, "id", "left")
+    value = join_distinct(F.coalesce(F.col(column), F.array().cast("array<string>")))
+    return out.select("id", F.when(_blank(F.col("summary")), F.lit("")).otherwise(value).alias(column))
+
+
+def keywords_by_joins(articles: DataFrame, frames: TermFrames, classes=KEYWORD_CLASSES) -> DataFrame:
+    """(id, key_words): joined distinct keyword tokens per article, '' when none."""
+    kws = keyword_lists(token_rows(articles.select("id", "summary")), frames.word_classes, classes)
+    out = articles.select("id", "summary").join(kws, "id", "left")
+    value = join_distinct(F.coalesce(F.col("kw"), F.array().cast("array<string>")))
+    return out.select("id", F.when(_blank(F.col("summary")), F.lit("")).otherwise(value).alias("key_words"))

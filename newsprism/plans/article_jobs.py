@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.text import tokens
 from newsprism.functions.time import parse_timestamp
-from newsprism.operators import authors, dedup, entities, model, quality, topics
+from newsprism.operators import authors, dedup, entities, model, quality, term_joins, topics
 from newsprism.operators.enrich import ENRICHED_COLUMNS, annotate, fill_blanks
 from newsprism.operators.entities import LOC, ORG, PERSON
+from newsprism.operators.term_joins import TermFrames
 from newsprism.plans import inputs
 from newsprism.session import run_folder
 from newsprism.sinks.quarantine import write_quarantine
@@ -99,38 +100,41 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return topics.lexicon_coverage(inputs.articles(spark, folder), inputs.lexicon(spark, folder))
 
 
-def _gazetteer(spark: SparkSession, folder: str):
-    return inputs.terms(spark, folder).gazetteer
+def _entity_job(spark: SparkSession, folder: str, column: str, labels: tuple[str, ...]) -> DataFrame:
+    """One entity column per article: by expressions, or by joins when the gazetteer is too large to embed."""
+    inputs.start(spark)
+    arts = inputs.articles(spark, folder)
+    terms = inputs.enrichment_terms(spark, folder)
+    if isinstance(terms, TermFrames):
+        return term_joins.entity_column_by_joins(arts, terms, column, labels)
+    return entities.entity_column(arts, terms.gazetteer, column, labels)
 
 
 def entities_org(spark: SparkSession, folder: str) -> DataFrame:
-    inputs.start(spark)
-    return entities.entity_column(inputs.articles(spark, folder), _gazetteer(spark, folder), "entity_company", (ORG,))
+    return _entity_job(spark, folder, "entity_company", (ORG,))
 
 
 def entities_person(spark: SparkSession, folder: str) -> DataFrame:
-    inputs.start(spark)
-    return entities.entity_column(inputs.articles(spark, folder), _gazetteer(spark, folder), "entity_people", (PERSON,))
+    return _entity_job(spark, folder, "entity_people", (PERSON,))
 
 
 def entities_place(spark: SparkSession, folder: str) -> DataFrame:
-    inputs.start(spark)
-    return entities.entity_column(inputs.articles(spark, folder), _gazetteer(spark, folder), "entity_place", (LOC,))
-
-
-def _word_classes(spark: SparkSession, folder: str):
-    return inputs.terms(spark, folder).word_classes
+    return _entity_job(spark, folder, "entity_place", (LOC,))
 
 
 def keywords(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return entities.keywords_column(inputs.articles(spark, folder), _word_classes(spark, folder))
+    arts = inputs.articles(spark, folder)
+    terms = inputs.enrichment_terms(spark, folder)
+    if isinstance(terms, TermFrames):
+        return term_joins.keywords_by_joins(arts, terms)
+    return entities.keywords_column(arts, terms.word_classes)
 
 
 def fill_blank(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
     arts = inputs.articles(spark, folder).select("id", "summary")
-    filled = fill_blanks(annotate(arts, inputs.terms(spark, folder)))
+    filled = fill_blanks(annotate(arts, inputs.enrichment_terms(spark, folder)))
     return filled.select("id", "entity_company", "entity_people", "entity_place", "key_words", "category")
 
 

@@ -26,3 +26,26 @@ def test_join_path_phrase_rule(spark, data_root, default_label):
     by_expr = annotate(arts, inputs.terms(spark, folder), topics.PHRASE, default_label).select(*TEXT)
     by_join = annotate(arts, inputs.term_frames(spark, folder), topics.PHRASE, default_label).select(*TEXT)
     assert rows_of(by_join) == rows_of(by_expr)
+
+
+@pytest.mark.parametrize("column,labels", [("entity_company", ("ORG",)), ("entity_place", ("LOC",))])
+def test_single_entity_column_by_joins(spark, data_root, column, labels):
+    from newsprism.operators.entities import entity_column
+    from newsprism.operators.term_joins import entity_column_by_joins
+
+    folder = f"{data_root}/odd"
+    arts = inputs.articles(spark, folder)
+    want = entity_column(arts, inputs.terms(spark, folder).gazetteer, column, labels)
+    got = entity_column_by_joins(arts, inputs.term_frames(spark, folder), column, labels)
+    assert rows_of(got) == rows_of(want)
+
+
+def test_keywords_by_joins(spark, data_root):
+    from newsprism.operators.entities import keywords_column
+    from newsprism.operators.term_joins import keywords_by_joins
+
+    folder = f"{data_root}/odd"
+    arts = inputs.articles(spark, folder)
+    want = keywords_column(arts, inputs.terms(spark, folder).word_classes)
+    got = keywords_by_joins(arts, inputs.term_frames(spark, folder))
+    assert rows_of(got) == rows_of(want)
