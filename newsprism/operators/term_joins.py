@@ -192,3 +192,39 @@ def keywords_by_joins(articles: DataFrame, frames: TermFrames, classes=KEYWORD_C
     out = articles.select("id", "summary").join(kws, "id", "left")
     value = join_distinct(F.coalesce(F.col("kw"), F.array().cast("array<string>")))
     return out.select("id", F.when(_blank(F.col("summary")), F.lit("")).otherwise(value).alias("key_words"))
+
+
+def _rule_scores(articles: DataFrame, lexicon: DataFrame, rule: str) -> DataFrame:
+    if rule == "substring":
+        return substring_scores(token_rows(articles.select("id", "summary")), lexicon)
+    if rule == "phrase":
+        return phrase_scores(articles.select("id", "summary"), lexicon)
+    raise ValueError(f"unknown matching rule {rule!r}")
+
+
+def classify_by_joins(
+    articles: DataFrame, frames: TermFrames, rule: str = "substring", default_label: str | None = None
+) -> DataFrame:
+    """(id, category, best_score) per article, as the expression path gives it."""
+    first = _categories(frames.lexicon).where(F.col("rank") == 0).first()
+    zero = F.lit(default_label if default_label is not None else (first["category"] if first else None))
+    best = best_categories(_rule_scores(articles, frames.lexicon, rule), frames.lexicon)
+    out = articles.select("id", "summary").join(best, "id", "left")
+    blank = _blank(F.col("summary"))
+    return out.select(
+        "id",
+        F.when(blank, F.lit("")).otherwise(F.coalesce(F.col("category"), zero)).alias("category"),
+        F.when(blank, F.lit(None).cast("long")).otherwise(F.coalesce(F.col("best_score"), F.lit(0).cast("long"))).alias(
+            "best_score"
+        ),
+    )
+
+
+def topic_scores_by_joins(articles: DataFrame, frames: TermFrames, rule: str = "substring") -> DataFrame:
+    """(id, category, score) for every article with text and every category, zero when no hit."""
+    names = [r["category"] for r in _categories(frames.lexicon).orderBy("rank").collect()]
+    with_text = articles.select("id", "summary").where(~_blank(F.col("summary")))
+    pairs = with_text.select("id", F.explode(F.array(*[F.lit(c) for c in names])).alias("category"))
+    scores = _rule_scores(with_text, frames.lexicon, rule)
+    out = pairs.join(scores, ["id", "category"], "left")
+    return out.select("id", "category", F.coalesce(F.col("score"), F.lit(0).cast("long")).alias("score"))

@@ -82,17 +82,28 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return topics.topic_scores(inputs.articles(spark, folder), inputs.lexicon(spark, folder))
+    arts = inputs.articles(spark, folder)
+    terms = inputs.enrichment_terms(spark, folder)
+    if isinstance(terms, TermFrames):
+        return term_joins.topic_scores_by_joins(arts, terms)
+    return topics.topic_scores(arts, terms.lexicon)
 
 
-def classify_topic(spark: SparkSession, folder: str, default_label: str | None = None) -> DataFrame:
+def _classify_job(spark: SparkSession, folder: str, rule: str, default_label: str | None) -> DataFrame:
     inputs.start(spark)
-    return topics.classify(inputs.articles(spark, folder), inputs.lexicon(spark, folder), topics.SUBSTRING, default_label)
+    arts = inputs.articles(spark, folder)
+    terms = inputs.enrichment_terms(spark, folder)
+    if isinstance(terms, TermFrames):
+        return term_joins.classify_by_joins(arts, terms, rule, default_label)
+    return topics.classify(arts, terms.lexicon, rule, default_label)
+
+
+def classify_topic(spark: SparkSession, folder: str, default_label: str | None = None) -> DataFrame:
+    return _classify_job(spark, folder, topics.SUBSTRING, default_label)
 
 
 def classify_topic_phrase(spark: SparkSession, folder: str, default_label: str | None = None) -> DataFrame:
-    inputs.start(spark)
-    return topics.classify(inputs.articles(spark, folder), inputs.lexicon(spark, folder), topics.PHRASE, default_label)
+    return _classify_job(spark, folder, topics.PHRASE, default_label)
 
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,19 @@ def test_keywords_by_joins(spark, data_root):
     want = keywords_column(arts, inputs.terms(spark, folder).word_classes)
     got = keywords_by_joins(arts, inputs.term_frames(spark, folder))
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("rule", [topics.SUBSTRING, topics.PHRASE])
+@pytest.mark.parametrize("default_label", [None, "other"])
+def test_classify_and_scores_by_joins(spark, data_root, rule, default_label):
+    from newsprism.operators.term_joins import classify_by_joins, topic_scores_by_joins
+
+    folder = f"{data_root}/odd"
+    arts = inputs.articles(spark, folder)
+    lexicon = inputs.terms(spark, folder).lexicon
+    frames = inputs.term_frames(spark, folder)
+    assert rows_of(classify_by_joins(arts, frames, rule, default_label)) == rows_of(
+        topics.classify(arts, lexicon, rule, default_label)
+    )
+    if default_label is None:
+        assert rows_of(topic_scores_by_joins(arts, frames, rule)) == rows_of(topics.topic_scores(arts, lexicon, rule))
