@@ -79,7 +79,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs), once per application.
 
-    The package is zipped into the shared checkpoint folder and added with
+    The package is zipped (into the shared checkpoint folder when it is on a
+    local or mounted file system, else next to the driver) and added with
     ``addPyFile``; a worker that can already import it is unaffected.
     """
     import shutil
@@ -88,9 +89,9 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(run_folder(spark, "pyfiles"))
-    if not is_local_path(target):
-        raise RuntimeError("shipping the package needs a checkpoint folder on a local or mounted file system")
+    folder = run_folder(spark, "pyfiles")
+    # addPyFile sends the archive from the driver, so it is built where the driver can write.
+    target = local_path(folder) if is_local_path(folder) else tempfile.mkdtemp(prefix="newsprism-pyfiles-")
     os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(os.path.join(target, "newsprism"), "zip", os.path.dirname(package_dir), "newsprism")
     spark.sparkContext.addPyFile(archive)
