@@ -228,3 +228,42 @@ def topic_scores_by_joins(articles: DataFrame, frames: TermFrames, rule: str = "
     scores = _rule_scores(with_text, frames.lexicon, rule)
     out = pairs.join(scores, ["id", "category"], "left")
     return out.select("id", "category", F.coalesce(F.col("score"), F.lit(0).cast("long")).alias("score"))
+
+
+def lexicon_coverage_by_joins(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(category, keyword, hits, articles) per distinct lexicon row under the substring rule."""
+    rows = lexicon.select("category", "keyword").distinct()
+    usable = rows.where(F.col("keyword").rlike(_MATCHABLE)).select(F.lower("keyword").alias("kl")).distinct()
+    lengths = sorted(r["m"] for r in usable.select(F.length("kl").alias("m")).distinct().collect())
+    with_text = articles.select("id", "summary").where(~_blank(F.col("summary")))
+    tok = token_rows(with_text)
+    if lengths:
+        L = F.length("lt")
+        cuts = F.flatten(
+            F.array(
+                *[
+                    F.when(F.lit(m) == 0, F.array(F.lit(""))).otherwise(
+                        F.when(L >= m, F.transform(F.sequence(F.lit(1), L - m + 1), _cut(m))).otherwise(
+                            F.array().cast("array<string>")
+                        )
+                    )
+                    for m in lengths
+                ]
+            )
+        )
+        subs = tok.select("lt").distinct().select("lt", F.explode(F.array_distinct(cuts)).alias("kl"))
+        per_token = subs.join(_small(usable), "kl")
+        occ = tok.groupBy("id", "lt").agg(F.count(F.lit(1)).alias("c"))
+        per_term = occ.join(per_token, "lt").groupBy("kl").agg(
+            F.sum("c").alias("hits"), F.count_distinct("id").alias("articles")
+        )
+    else:
+        per_term = usable.select("kl", F.lit(0).cast("long").alias("hits"), F.lit(0).cast("long").alias("articles"))
+    keyed = rows.withColumn("kl", F.when(F.col("keyword").rlike(_MATCHABLE), F.lower("keyword")))
+    out = keyed.join(per_term, "kl", "left")
+    return out.select(
+        "category",
+        "keyword",
+        F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits"),
+        F.coalesce(F.col("articles"), F.lit(0)).cast("long").alias("articles"),
+    )

@@ -108,7 +108,11 @@ def classify_topic_phrase(spark: SparkSession, folder: str, default_label: str |
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return topics.lexicon_coverage(inputs.articles(spark, folder), inputs.lexicon(spark, folder))
+    arts = inputs.articles(spark, folder)
+    terms = inputs.enrichment_terms(spark, folder)
+    if isinstance(terms, TermFrames):
+        return term_joins.lexicon_coverage_by_joins(arts, terms.lexicon)
+    return topics.lexicon_coverage(arts, terms.lexicon)
 
 
 def _entity_job(spark: SparkSession, folder: str, column: str, labels: tuple[str, ...]) -> DataFrame:

@@ -65,3 +65,13 @@ def test_classify_and_scores_by_joins(spark, data_root, rule, default_label):
     )
     if default_label is None:
         assert rows_of(topic_scores_by_joins(arts, frames, rule)) == rows_of(topics.topic_scores(arts, lexicon, rule))
+
+
+def test_lexicon_coverage_by_joins(spark, data_root):
+    from newsprism.operators.term_joins import lexicon_coverage_by_joins
+
+    folder = f"{data_root}/odd"
+    arts = inputs.articles(spark, folder)
+    want = topics.lexicon_coverage(arts, inputs.terms(spark, folder).lexicon)
+    got = lexicon_coverage_by_joins(arts, inputs.term_frames(spark, folder).lexicon)
+    assert rows_of(got) == rows_of(want)
