@@ -98,14 +98,23 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the cluster's file system delete ``path``, made by this run, when the application ends."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    file_system.deleteOnExit(hadoop_path)
+
+
 def materialize(df, name: str = "table"):
     """Write a frame as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor does not send later stages back to
     the sources) and computes the frame exactly once; readers of the copy get
-    column pruning and filter pushdown like any Parquet table.
+    column pruning and filter pushdown like any Parquet table.  The copy is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
