@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from newsprism.llm import quality, sharding
 from newsprism.llm.columns import text_or_empty
+from newsprism.llm.licenses import known_texts, scan_licenses
 from newsprism.llm.line_dedup import drop_repeated_lines
+from newsprism.llm.warc import read_archives, write_archives
+from newsprism.session import remove_at_exit, run_folder
 from newsprism.tables import read_table
 
 SHARDS = 16
@@ -46,3 +49,26 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document keeps once widely repeated lines stay in one document only, and the digest of its new text."""
     cut = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are, or state on a line of their own, a known license."""
+    return scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"), known_texts(spark))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record and report each record as read back from the archives."""
+    pages = read_table(spark, folder, "pages")
+    captures = pages.select(
+        F.concat(F.lit("urn:page:"), F.col("page_id")).alias("record_id"),
+        F.col("page_id").alias("rank"),
+        F.col("url").alias("target_uri"),
+        F.col("html").cast("binary").alias("payload"),
+    )
+    archive_folder = run_folder(spark, "warc")
+    records = read_archives(write_archives(captures, archive_folder), with_payload=False)
+    remove_at_exit(spark, archive_folder)
+    page = {c: F.substring_index(c, ":", -1).cast("long") for c in ("record_id", "refers_to")}
+    return records.select(
+        page["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page["refers_to"].alias("refers_to"), "target_uri", "digests_match"
+    )
