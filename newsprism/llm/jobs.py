@@ -9,6 +9,7 @@ from newsprism.llm import quality, sharding
 from newsprism.llm.columns import text_or_empty
 from newsprism.llm.licenses import known_texts, scan_licenses
 from newsprism.llm.line_dedup import drop_repeated_lines
+from newsprism.llm.substring_dedup import drop_repeated_passages
 from newsprism.llm.warc import read_archives, write_archives
 from newsprism.session import remove_at_exit, run_folder
 from newsprism.tables import read_table
@@ -72,3 +73,10 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         page["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page["refers_to"].alias("refers_to"), "target_uri", "digests_match"
     )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages that smaller documents hold, and the digest of its new text."""
+    cut = drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["words"])
+    return cut.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2(text_or_empty(), 256).alias("kept_sha256"))
