@@ -9,6 +9,7 @@ from newsprism.llm import quality, sharding
 from newsprism.llm.columns import text_or_empty
 from newsprism.llm.licenses import known_texts, scan_licenses
 from newsprism.llm.line_dedup import drop_repeated_lines
+from newsprism.llm.near_dedup import near_duplicate_classes
 from newsprism.llm.substring_dedup import drop_repeated_passages
 from newsprism.llm.warc import read_archives, write_archives
 from newsprism.session import remove_at_exit, run_folder
@@ -80,3 +81,9 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     cut = drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["words"])
     return cut.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest doc_id."""
+    classes = near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return classes.select("doc_id", "class_id")

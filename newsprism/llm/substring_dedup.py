@@ -90,7 +90,7 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         if length & n:
             total += power[done : done + len(total)] * np.uint64(pow(_BASE, done, 2**64))
             done += n
-        power = power[: len(power) - n] + power[n:] * np.uint64(pow(_BASE, n, 2**64))
+        power = power[: max(len(power) - n, 0)] + power[n:] * np.uint64(pow(_BASE, n, 2**64))
         n *= 2
     return mix(total)
 
