@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from newsprism.llm import quality, sharding
 from newsprism.llm.columns import text_or_empty
+from newsprism.llm.decontamination import find_items
 from newsprism.llm.licenses import known_texts, scan_licenses
 from newsprism.llm.line_dedup import drop_repeated_lines
+from newsprism.llm.mixing import measured, with_probabilities
 from newsprism.llm.near_dedup import near_duplicate_classes
 from newsprism.llm.substring_dedup import drop_repeated_passages
+from newsprism.llm.toxicity import add_scores, fit
 from newsprism.llm.warc import read_archives, write_archives
-from newsprism.session import remove_at_exit, run_folder
+from newsprism.session import materialize, remove_at_exit, run_folder
 from newsprism.tables import read_table
 
 SHARDS = 16
@@ -87,3 +90,27 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest doc_id."""
     classes = near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
     return classes.select("doc_id", "class_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, and how many characters differ."""
+    return find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def target_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """With what probability each document enters a mix with target shares, and whether it does."""
+    docs = measured(read_table(spark, folder, "documents"), read_table(spark, folder, "topic_lexicon"))
+    narrow = materialize(docs.select("doc_id", "source", "lang", "topic", "n_tokens", "draw"), "tokens")
+    return with_probabilities(narrow).drop("draw")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the labels of every fourth document.
+
+    ``held_out`` marks the documents whose labels are left for measuring accuracy.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    documents = read_table(spark, folder, "documents")
+    params = fit(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = add_scores(documents, params)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

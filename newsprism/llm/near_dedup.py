@@ -87,6 +87,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     return rows.join(materialize(firsts, "firsts"), "label").select("doc_id", "_row", "class_id", (F.col("at") == F.col("_first")).alias("first"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each class of near duplicates, with its columns unchanged.
+
+    Rows equal in id and text are told apart only here, where one of them stays.
+    """
+    firsts = near_duplicate_classes(docs).where("first").select("_row")
+    keyed = docs.withColumn("_row", row_key())
+    kept = keyed.join(materialize(firsts, "kept"), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def _relabel(table: DataFrame, merged: DataFrame) -> DataFrame:
     joined = table.join(merged, "label", "left").withColumn("label", F.coalesce("root", "label"))
     return joined.select(table.columns)
