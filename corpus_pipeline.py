@@ -10,6 +10,9 @@ from newsprism.tables import read_table
 
 STAGES = [
     ("quality_rules", stages.keep_good_documents),
+    ("near_dedup", stages.keep_one_of_each_group),
+    ("decontamination", stages.drop_benchmark_leaks),
+    ("mixing", stages.sample_to_target_mix),
     ("sharding", stages.assign_shards),
 ]
 
