@@ -59,7 +59,9 @@ def with_measures(docs: DataFrame) -> DataFrame:
         lambda w, i: (w["hash"] == F.get("_windows", i - 1)["hash"]) | (w["hash"] == F.get("_windows", i + 1)["hash"]),
     )
     covered = F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))
-    return ordered.select(*kept, *[m for m in MEASURES if m != "n_repeat_words"], F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"))
+    measures = F.struct(*[m for m in MEASURES if m != "n_repeat_words"], F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"))
+    # A generator keeps later filters on the measures above it, where they read values instead of computing them anew.
+    return ordered.select(*kept, F.inline(F.array(measures)))
 
 
 def _window_hashes(found: Column) -> Column:
