@@ -22,7 +22,7 @@ STEP = WINDOW // 2
 
 _BUCKETS = 1 << 15  # for hashed words, and as many for hashed character runs
 _INPUTS, _HIDDEN = 6, 8  # values for each word, and units in each direction
-_EPOCHS, _BATCH, _RATE = 6, 512, 0.01
+_UPDATES, _BATCH, _RATE = 150, 512, 0.01
 _CHUNK = 4096  # windows scored at a time
 _KNOWN_WORDS = 400_000  # kept from one batch to the next
 
@@ -171,7 +171,7 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Params:
     table[:_BUCKETS, 0] += odds[:_BUCKETS]
     table[_BUCKETS:, 1] += odds[_BUCKETS:]
 
-    telling = embed(table, vocabulary.buckets, vocabulary.counts)[:, :2].sum(1)
+    telling = embed(table[:, :2], vocabulary.buckets, vocabulary.counts).sum(1)
     windows, targets = [], []
     for found, y in zip(words, labels, strict=True):
         if not len(found):
@@ -186,7 +186,7 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Params:
     windows, targets = np.array(windows).reshape(-1, WINDOW), np.array(targets)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in p.items()}
     turn = 0
-    for _ in range(_EPOCHS if len(windows) else 0):
+    while turn < _UPDATES and len(windows):
         for batch in np.array_split(rng.permutation(len(windows)), -(-len(windows) // _BATCH)):
             mask = windows[batch].T >= 0
             used, place = np.unique(windows[batch].T[mask], return_inverse=True)
