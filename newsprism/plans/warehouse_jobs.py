@@ -170,13 +170,13 @@ def dimension_upsert(spark: SparkSession, folder: str, output: str | None = None
 def warehouse_sql(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
     """Register the enriched rows and dimensions as views and run analyst SQL over them.
 
-    Without a query, runs the fact query written in SQL against the views.
+    Without a query, reports each site's share of every category's rows.
     """
     inputs.start(spark)
     enriched = materialize(inputs.enriched(spark, folder), "enriched")
     dims = warehouse.build_dimensions(enriched)
     register_views(enriched, dims)
-    return spark.sql(query or FACT_SQL)
+    return spark.sql(query or SITE_SHARES_SQL)
 
 
 def register_views(enriched: DataFrame, dims: dict[str, DataFrame]) -> None:
@@ -186,15 +186,21 @@ def register_views(enriched: DataFrame, dims: dict[str, DataFrame]) -> None:
     dims["category"].createOrReplaceTempView("dim_category")
 
 
-# The fact table of the enriched rows, as analysts write it against the views.
-FACT_SQL = """
-SELECT a.author_id, s.site_id, c.category_id,
-       COUNT(*) AS author_count,
-       COUNT(*) OVER (PARTITION BY c.category_id) AS category_count,
-       COUNT(*) OVER (PARTITION BY s.site_id) AS site_count
-FROM enriched e
-JOIN dim_author a ON e.author_name = a.author_name
-JOIN dim_site s ON e.news_site = s.news_site
-JOIN dim_category c ON e.category = c.category
-GROUP BY a.author_id, s.site_id, c.category_id
+# How the rows of each category divide among the sites, for members that the dimensions name.
+SITE_SHARES_SQL = """
+WITH counted AS (
+  SELECT news_site, category, count(*) AS author_rows
+  FROM enriched
+  GROUP BY news_site, category
+),
+totals AS (
+  SELECT category, sum(author_rows) AS category_rows
+  FROM counted
+  GROUP BY category
+)
+SELECT dim_category.category_id, dim_site.site_id, author_rows, author_rows / category_rows AS share
+FROM counted
+INNER JOIN totals USING (category)
+INNER JOIN dim_category USING (category)
+INNER JOIN dim_site USING (news_site)
 """
