@@ -17,12 +17,12 @@ from newsprism.sinks.history import history_rows
 from tests.helpers import line, lines_df
 
 LEXICON = [
-    (1, "science", ["NASA", "telescope", "research", "planets"]),
-    (2, "missions", ["launch", "rocket", "mission", "mars", "space station"]),
-    (3, "commercial", ["company", "investors", "private rocket"]),
-    (4, "astronomy", ["star", "telescope", "exoplanets"]),
-    (5, "climate", ["climate change", "solar cycle"]),
-    (6, "mars exploration", ["Mars", "Curiosity", "landing"]),
+    (1, "paperwork", ["TELESCOPE", "review", "funds", "research"]),
+    (2, "motion", ["lit", "rocket", "again", "start"]),
+    (3, "people", ["told", "young company"]),
+    (4, "lights", ["bright", "star"]),
+    (5, "phrases only", ["solar cycle", "seven moons"]),
+    (6, "endings", ["surviv", "landing", "MARS"]),
 ]
 GAZETTEER = {
     "ORG": ["NASA", "Orbital Works", "Pacific"],
@@ -50,17 +50,17 @@ LEADS = [
 ]
 # (substring topic, score), (phrase topic, score) per lead.
 EXPECTED = [
-    (("science", 3), ("science", 3)),
-    (("missions", 2), ("missions", 2)),
-    (("commercial", 2), ("commercial", 2)),
-    (("astronomy", 2), ("astronomy", 2)),
-    (("science", 0), ("climate", 2)),
-    (("mars exploration", 3), ("mars exploration", 3)),
-    (("missions", 1), ("missions", 1)),
-    (("missions", 1), ("science", 0)),
-    (("astronomy", 3), ("astronomy", 3)),
-    (("missions", 1), ("missions", 1)),
-    (("science", 0), ("science", 0)),
+    (("paperwork", 3), ("paperwork", 3)),
+    (("motion", 2), ("motion", 2)),
+    (("people", 1), ("people", 2)),
+    (("lights", 2), ("lights", 2)),
+    (("paperwork", 0), ("phrases only", 1)),
+    (("endings", 3), ("endings", 2)),
+    (("motion", 1), ("motion", 1)),
+    (("paperwork", 1), ("paperwork", 1)),
+    (("lights", 3), ("lights", 3)),
+    (("motion", 1), ("motion", 1)),
+    (("paperwork", 0), ("paperwork", 0)),
 ]
 
 
@@ -86,7 +86,7 @@ def test_lead_sentences(spark, terms, rule, slot):
 
 def test_default_label_only_for_zero_scores(spark, terms):
     got = {r["id"]: r["category"] for r in topics.classify(_leads(spark), terms.lexicon, default_label="other").collect()}
-    assert got[10] == "other" and got[4] == "other" and got[0] == "science"
+    assert got[10] == "other" and got[4] == "other" and got[0] == "paperwork"
 
 
 def _golden_lines(spark):
@@ -115,8 +115,8 @@ def test_golden_rows_and_text_columns(golden):
     assert enriched.count() == 6
     text = {r["id"]: tuple(r[1:]) for r in enriched.select(
         "id", "entity_company", "entity_people", "entity_place", "key_words", "category").distinct().collect()}
-    assert text[1] == ("None", "None", "Pacific Ocean", "launch, rocket", "missions")
-    assert text[3] == ("NASA", "None", "Atacama Desert", "research, telescope", "science")
+    assert text[1] == ("None", "None", "Pacific Ocean", "launch, rocket", "motion")
+    assert text[3] == ("NASA", "None", "Atacama Desert", "research, telescope", "paperwork")
     assert text[6] == ("None", "None", "None", "None", "")
 
 
@@ -124,7 +124,7 @@ def test_golden_dimensions(golden):
     _, dims = golden
     assert sorted(dims["author"].collect(), key=lambda r: r[1]) == [(None, 1), ("Ann", 2), ("Bo", 3)]
     assert sorted(dims["site"].collect(), key=lambda r: r[1]) == [(None, 1), ("A", 2), ("B", 3)]
-    assert sorted(dims["category"].collect(), key=lambda r: r[1]) == [("", 1), ("missions", 2), ("science", 3)]
+    assert sorted(dims["category"].collect(), key=lambda r: r[1]) == [("", 1), ("motion", 2), ("paperwork", 3)]
 
 
 @pytest.mark.parametrize(
@@ -143,14 +143,14 @@ def test_golden_fact(golden, totals, want):
 def test_golden_reports(golden):
     enriched, _ = golden
     a2 = [tuple(r) for r in reports.trend_month_of_year(enriched).collect()]
-    assert sorted(a2, key=str) == sorted([(None, "science", 1), (1, "missions", 3), (2, "", 1), (2, "science", 1)], key=str)
+    assert sorted(a2, key=str) == sorted([(None, "paperwork", 1), (1, "motion", 3), (2, "", 1), (2, "paperwork", 1)], key=str)
     a6 = [tuple(r)[1:] for r in reports.trend_ordered(reports.trend_calendar_month(enriched)).orderBy("pos").collect()]
     assert a6 == [
-        (None, "science", 1),
-        (dt.datetime(2023, 1, 1), "missions", 2),
-        (dt.datetime(2024, 1, 1), "missions", 1),
+        (None, "paperwork", 1),
+        (dt.datetime(2023, 1, 1), "motion", 2),
+        (dt.datetime(2024, 1, 1), "motion", 1),
         (dt.datetime(2024, 2, 1), "", 1),
-        (dt.datetime(2024, 2, 1), "science", 1),
+        (dt.datetime(2024, 2, 1), "paperwork", 1),
     ]
     a3 = sorted((tuple(r) for r in reports.active_sources(enriched).collect()), key=str)
     assert a3 == sorted([("A", 3), ("B", 2), (None, 1)], key=str)
