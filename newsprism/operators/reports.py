@@ -99,11 +99,11 @@ def site_monthly_activity(articles: DataFrame) -> DataFrame:
     return articles.groupBy("news_site", month_start(ts).alias("month")).agg(F.count_distinct("id").alias("articles"))
 
 
-def approx_articles_per_site_month(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(news_site, month, articles_est): HyperLogLog++ estimate of distinct ids per group."""
+def approx_articles_per_site_month(lines: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """(news_site, month, articles_est): estimate of distinct ids per group, from a sketch of up to 2^log_buckets registers."""
     ts = parse_timestamp("published_at")
     return lines.groupBy("news_site", month_start(ts).alias("month")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("articles_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", log_buckets)), F.lit(0)).cast("double").alias("articles_est")
     )
 
 
