@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.columns import row_key
@@ -18,13 +18,17 @@ from newsprism.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+# Of the shingles of two alike texts, counted together, the share that each text has in common with the other.
+MIN_SHARED = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
 # 16 bands of 4 registers miss about 2 in 10,000 pairs at a similarity of 0.8.
 BANDS, BAND_REGISTERS = 16, 4
 REGISTERS = BANDS * BAND_REGISTERS
-# Members of a band's bucket that the others are compared with in one round.
+# Members of a bucket that the others are compared with in one round.
 PIVOTS = 4
-# Rounds of comparisons: every two members of a bucket of up to about PIVOTS * ROUNDS are compared.
-ROUNDS = 3
+# Rounds over the bands' buckets; what they leave open is settled by shared rare shingles.
+BAND_ROUNDS = 2
+# Counters that tell frequent shingles from rare ones.
+COUNTERS = 1 << 20
 
 _BLOCK_SHINGLES = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -45,40 +49,37 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signature's bands, where all are compared with a few pivots: first with the
     members that have most company in all their buckets, as the original of
     many copies has, then with those that have least.  Buckets whose members
-    are in one class by then are settled.  A large group of copies so costs a
-    few comparisons for each.  In a bucket of more than about a dozen classes,
-    two texts that resemble each other but none of the pivots can stay apart,
-    if that happens in every bucket that they share.
+    are in one class by then are settled, so a large group of copies costs a
+    few comparisons for each.  Classes of the other buckets meet again wherever
+    members share one of their rarest shingles, which alike texts always do
+    (see ``rarest``), and all pairs are compared that can be alike by the
+    places that the shingle has among the rarest of both.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", row_key().alias("_row"), F.col("text").cast("binary").alias("text"))
-    signed = texts.mapInArrow(_sign, "doc_id long, _row long, high long, low long, bands array<long>")
+    signed = texts.mapInArrow(_sign, "doc_id long, _row long, high long, low long, size long, bands array<long>")
     signed = materialize(signed.withColumn("at", F.monotonically_increasing_id()), "signatures")
     equal = materialize(signed.groupBy("high", "low").agg(F.min("at").alias("node")), "equal-texts")
     nodes = signed.join(equal.select(F.col("node").alias("at")), "at", "left_semi")
 
-    member = nodes.select(F.col("at").alias("node"), F.explode("bands").alias("bucket"))
-    shared = materialize(member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    member = nodes.select(F.col("at").alias("node"), "size", F.explode("bands").alias("bucket"))
+    shared = materialize(member.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
     member = materialize(member.join(shared, "bucket"), "members")
     # How much company a text has in all its buckets: the original of many copies has the most.
-    company = materialize(member.groupBy("node").agg(F.sum("size").alias("company")), "company")
+    company = materialize(member.groupBy("node").agg(F.sum("members").alias("company")), "company")
     # Each row of "open" is a member that has not been a pivot of its bucket yet.
-    open_ = materialize(member.join(company, "node").select("bucket", "node", F.col("node").alias("label"), "company"), "members")
+    open_ = materialize(member.join(company, "node").select("bucket", "node", F.col("node").alias("label"), "size", "company"), "members")
     wanted = open_.select(F.col("node").alias("at")).distinct().join(signed.select("at", "doc_id", "_row"), "at")
     found = texts.join(wanted.withColumnRenamed("doc_id", "_id"), "_row").where(F.col("doc_id").eqNullSafe(F.col("_id"))).select(F.col("at").alias("doc_id"), "_row", "text")
     shingles = materialize(found.mapInArrow(_shingles, "node long, shingles binary"), "shingles")
 
     labels = equal.select("node", F.col("node").alias("label"))
-    for turn in range(ROUNDS):
-        pairs, open_ = _next_pairs(open_, turn)
-        if pairs.isEmpty():
-            break
-        alike = materialize(_verify(pairs, shingles), "alike")
-        if alike.isEmpty():
-            continue
-        merged = connected_components(alike).toDF("label", "root")
-        labels, open_ = (materialize(_relabel(t, merged), "labels") for t in (labels, open_))
+    for turn in range(BAND_ROUNDS):
+        labels, open_ = _compare(labels, open_, shingles, turn)
+    left = materialize(open_.join(_unsettled(open_), "bucket", "left_semi").select("node", "label", "size").distinct(), "left")
+    if not left.isEmpty():
+        labels = _settle(labels, left, shingles)
 
     rows = signed.select("doc_id", "_row", "high", "low", "at").join(equal, ["high", "low"]).join(labels, "node")
     rows = materialize(rows.select("doc_id", "_row", "at", "label"), "classes")
@@ -98,34 +99,104 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
+def _compare(labels: DataFrame, open_: DataFrame, shingles: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of unsettled buckets with new pivots and merge the classes of those alike.
+
+    Returns the labels, and the members that are still to be pivots.
+    """
+    pairs, open_ = _next_pairs(open_, turn)
+    return _merge(pairs, shingles, labels, open_)
+
+
+def _settle(labels: DataFrame, left: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Merge all classes that have alike members among those left.
+
+    Of two texts of n and m shingles whose rarest shared one has i and j rarer
+    ones before it, no more than the smaller of n - i and m - j are shared.
+    Alike texts share ``MIN_SHARED`` * (n + m) at least.
+    """
+    members = _by_rare_shingles(left, shingles).withColumn("room", F.col("size") - F.col("place") - MIN_SHARED * F.col("size") + 1e-6)
+    classes = materialize(members.groupBy("bucket", "label").agg(F.max("room").alias("room"), F.min("size").alias("size")), "classes")
+    pairs = _ends(classes, "a").join(_ends(classes, "b"), "bucket").where(F.col("label_a") < F.col("label_b")).where(_room_allows())
+    pairs = materialize(pairs.select("bucket", "label_a", "label_b"), "class-pairs")
+    members = members.select("bucket", "label", "node", "size", "room")
+    met = _ends(members, "a").join(pairs, ["bucket", "label_a"]).join(_ends(members, "b"), ["bucket", "label_b"])
+    met = met.where(_room_allows() & _sizes_allow("size_a", "size_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "label_a", "label_b")
+    return _merge(materialize(met.distinct(), "pairs"), shingles, labels)[0]
+
+
+def _ends(table: DataFrame, end: str) -> DataFrame:
+    return table.select("bucket", *[F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "bucket"])
+
+
+def _room_allows() -> Column:
+    return (F.col("room_a") >= MIN_SHARED * F.col("size_b")) & (F.col("room_b") >= MIN_SHARED * F.col("size_a"))
+
+
+def _sizes_allow(a: str, b: str) -> Column:
+    return F.least(a, b) >= MIN_SIMILARITY * F.greatest(a, b)
+
+
+def _merge(pairs: DataFrame, shingles: DataFrame, *tables: DataFrame) -> tuple[DataFrame, ...]:
+    """The tables with one label for all classes that the pairs show to have alike members."""
+    for end in ("a", "b"):
+        pairs = pairs.join(shingles.toDF(end, f"shingles_{end}"), end)
+    alike = pairs.select("label_a", "label_b", "shingles_a", "shingles_b").mapInArrow(_alike, "a long, b long")
+    alike = materialize(alike.distinct(), "alike")
+    if alike.isEmpty():
+        return tables
+    merged = connected_components(alike).toDF("label", "root")
+    return tuple(materialize(_relabel(t, merged), "labels") for t in tables)
+
+
 def _relabel(table: DataFrame, merged: DataFrame) -> DataFrame:
     joined = table.join(merged, "label", "left").withColumn("label", F.coalesce("root", "label"))
     return joined.select(table.columns)
 
 
+def _unsettled(open_: DataFrame) -> DataFrame:
+    """Buckets that hold members of several classes."""
+    return open_.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
+
+
 def _next_pairs(open_: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members in unsettled buckets with new pivots, and the members that are still to be pivots."""
-    slot = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(PIVOTS))
+    """Pairs of members in unsettled buckets with new pivots, and the members that are still to be pivots.
+
+    Pivots are drawn from different classes, so that a few texts among many
+    copies of another soon are pivots.
+    """
+    slot = F.pmod(F.xxhash64("label", "bucket", F.lit(turn)), F.lit(PIVOTS))
     rank = F.col("company") if turn == 0 else -F.col("company")
-    chosen = [F.max_by("node", F.when(slot == i, rank)) for i in range(PIVOTS)]
-    buckets = open_.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array_compact(F.array(*chosen)).alias("pivots"))
+    drawn = open_.groupBy("bucket", slot.alias("slot")).agg(
+        F.max_by(F.struct("node", "label", "size"), rank).alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    buckets = drawn.groupBy("bucket").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("pivot").alias("pivots"))
     buckets = materialize(buckets.where("low < high").select("bucket", "pivots"), "pivots")
     joined = open_.join(buckets, "bucket")
-    rest = materialize(joined.where(~F.array_contains("pivots", F.col("node"))).select(open_.columns), "members")
-    pairs = joined.select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
-    pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    named = open_.select("node", "label").distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(named.toDF(end, f"label_{end}"), end)
-    return materialize(pairs.where("label_a <> label_b"), "pairs"), rest
+    rest = materialize(joined.where(~F.array_contains("pivots.node", F.col("node"))).select(open_.columns), "members")
+    pairs = joined.select("node", "label", "size", F.explode("pivots").alias("pivot")).where(F.col("label") != F.col("pivot.label"))
+    pairs = pairs.where(_sizes_allow("size", "pivot.size"))
+    ends = F.array_sort(F.array(F.struct("node", "label"), F.struct("pivot.node", "pivot.label")))
+    pairs = pairs.select(ends.alias("ends")).select(*[F.col("ends")[i][k].alias(n) for i, k, n in ((0, "node", "a"), (1, "node", "b"), (0, "label", "label_a"), (1, "label", "label_b"))])
+    return materialize(pairs.distinct(), "pairs"), rest
 
 
-def _verify(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The classes to merge, from pairs whose shingles overlap enough."""
-    for end in ("a", "b"):
-        pairs = pairs.join(shingles.toDF(end, f"shingles_{end}"), end)
-    alike = pairs.select("label_a", "label_b", "shingles_a", "shingles_b").mapInArrow(_alike, "a long, b long")
-    return alike.distinct()
+def _by_rare_shingles(left: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Buckets of the texts that share one of their rarest shingles, where they hold several classes.
+
+    ``place`` is the number of rarer shingles in the text.
+
+    How often shingles occur is counted in ``COUNTERS`` counters, whatever the
+    number of texts; those that share a counter only count as less rare.
+    """
+    own = materialize(shingles.join(left.select("node"), "node"), "left-shingles")
+    counted = own.mapInArrow(_count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    shared = left.sparkSession.sparkContext.broadcast(counts)
+    buckets = own.mapInArrow(lambda batches: _rarest(batches, shared.value), "node long, bucket long, place long")
+    open_ = materialize(buckets.join(left, "node").select("bucket", "node", "label", "size", "place"), "members")
+    return materialize(open_.join(_unsettled(open_), "bucket", "left_semi"), "members")
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray], list[bytes]]]:
@@ -153,27 +224,59 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in ids], pa.int64()), pa.array(packed, pa.binary())], names=["node", "shingles"])
 
 
+def numbered(values: np.ndarray) -> np.ndarray:
+    """A sorted multiset as a set: each value with the number of equal ones before it."""
+    first = np.searchsorted(values, values)
+    return (values.astype(np.uint64) << np.uint64(32)) | (np.arange(len(values)) - first).astype(np.uint64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two sorted arrays that stand for multisets."""
-    numbered = []
-    for values in (a, b):
-        first = np.searchsorted(values, values)
-        numbered.append((values.astype(np.uint64) << np.uint64(32)) | (np.arange(len(values)) - first).astype(np.uint64))
-    common = len(np.intersect1d(*numbered, assume_unique=True))
+    common = len(np.intersect1d(numbered(a), numbered(b), assume_unique=True))
     return common / max(len(a) + len(b) - common, 1)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (a, b))
-            bound = min(len(a), len(b)) / max(len(a), len(b), 1)
-            keep.append(bound >= MIN_SIMILARITY and similarity(a, b) >= MIN_SIMILARITY)
+        both = zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True)
+        keep = [similarity(*[np.frombuffer(x.as_buffer(), np.uint32) for x in pair]) >= MIN_SIMILARITY for pair in both]
         kept = batch.select(["label_a", "label_b"]).filter(pa.array(keep, pa.bool_()))
         yield kept.rename_columns(["a", "b"])
 
 
+def _counters(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of these texts fall to each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for packed in batch.column("shingles"):
+            np.add.at(counts, _counters(mix(numbered(np.frombuffer(packed.as_buffer(), np.uint32)))), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["counter", "n"])
+
+
+def rarest(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys of so many of the rarest members of a sorted multiset that any alike multiset has one of them.
+
+    Alike multisets share at least ``MIN_SIMILARITY`` of the members of either.
+    With all members in one order, the rarest shared one so lies among the
+    first of both: no more than the other members can come before it.
+    """
+    keys = mix(numbered(values))
+    needed = int(np.ceil(MIN_SIMILARITY * len(keys) - 1e-9))
+    return keys[np.lexsort((keys, counts[_counters(keys)]))[: len(keys) - needed + 1]]
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, packed in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
+            keys = rarest(np.frombuffer(packed.as_buffer(), np.uint32), counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node)), pa.array(keys.view(np.int64)), pa.array(np.arange(len(keys)))], names=["node", "bucket", "place"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, found, plain in _texts(batches):
         bands = band_keys(signatures(found))
@@ -182,9 +285,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([i for i, _ in ids], pa.int64()),
             pa.array([r for _, r in ids], pa.int64()),
             *[pa.array(np.ascontiguousarray(digests[:, i])) for i in (0, 1)],
+            pa.array([len(f) for f in found], pa.int64()),
             pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS), pa.int32()), pa.array(bands.ravel())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "_row", "high", "low", "bands"])
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "_row", "high", "low", "size", "bands"])
 
 
 def _uniform(seeds: np.ndarray) -> np.ndarray:

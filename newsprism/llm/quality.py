@@ -132,10 +132,10 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, with their own columns unchanged.
 
-    The text is read twice, once to judge the hosts and once to filter, so
-    that no copy of it has to be written or shuffled.
+    A copy with the measures is written, which costs far less than measuring
+    the texts once to judge the hosts and once more to filter.
     """
-    measured = with_measures(docs)
+    measured = materialize(with_measures(docs), "measured")
     hosts = host_verdicts(measured, host)
     return _join_hosts(measured, hosts, host).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,6 +93,38 @@ def test_substring_dedup_against_all_windows(docs, empty):
     assert substring_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_near_duplicates_lose_no_link(spark):
+    """Many variants of one text, most too far from each other to be alike, against all pairs compared."""
+    rng = np.random.default_rng(5)
+    base = [f"word{i}" for i in range(200)]
+    texts = []
+    for _ in range(120):
+        own = list(base)
+        for at in rng.choice(200, rng.integers(1, 9), replace=False):
+            own[at] = f"other{rng.integers(40)}"
+        texts.append(own)
+    shingles = [Counter(zip(*[t[i:] for i in range(5)], strict=False)) for t in texts]
+    classes = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (shingles[a] & shingles[b]).total() >= 0.8 * (shingles[a] | shingles[b]).total():
+                old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
+                classes = [new if c == old else c for c in classes]
+    assert 10 < len(set(classes)) < len(texts)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(rows).collect()} == dict(enumerate(classes))
+
+
+def test_alike_texts_share_a_rare_shingle():
+    rng = np.random.default_rng(6)
+    counts = rng.integers(0, 50, near_dedup.COUNTERS)
+    for _ in range(300):
+        a = np.sort(rng.integers(0, 500, rng.integers(1, 200)).astype(np.uint32))
+        b = np.sort(np.where(rng.random(len(a)) < 0.08, rng.integers(0, 500, len(a)), a).astype(np.uint32))
+        if near_dedup.similarity(a, b) >= near_dedup.MIN_SIMILARITY:
+            assert np.intersect1d(near_dedup.rarest(a, counts), near_dedup.rarest(b, counts)).size
+
+
 def test_near_duplicates(docs, empty):
     got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
     assert got[1] == got[2] == got[3] == 1
