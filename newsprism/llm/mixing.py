@@ -126,5 +126,8 @@ def measured(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def sample_to_targets(docs: DataFrame, lexicon: DataFrame, keep: float = KEEP) -> DataFrame:
-    """A sample of the documents with tempered shares of source, language and topic; columns unchanged."""
-    return with_probabilities(measured(docs, lexicon), keep=keep).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """A sample of the documents with tempered shares of source, language and topic; columns unchanged.
+
+    The measured documents are written once, since fitting reads them several times.
+    """
+    return with_probabilities(materialize(measured(docs, lexicon), "measured"), keep=keep).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
