@@ -136,8 +136,8 @@ def late_arrival_report(lines: DataFrame, late_days: int = 30) -> DataFrame:
 
 
 def keyword_frequency(article_keywords: DataFrame) -> DataFrame:
-    """(keyword, articles): distinct articles per lower-cased keyword."""
-    return article_keywords.groupBy("keyword").agg(F.count_distinct("id").alias("articles"))
+    """(keyword, articles): articles per lower-cased keyword, from rows that name each keyword once per article."""
+    return article_keywords.groupBy("keyword").agg(F.count("id").alias("articles"))
 
 
 def keyword_frequency_top(article_keywords: DataFrame, k: int = 20) -> DataFrame:
