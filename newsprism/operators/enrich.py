@@ -1,9 +1,9 @@
 """The enriched table: one row per article author with entities, keywords and topic.
 
 Enrichment runs once per article, before the author explode, so its cost and
-its result do not depend on how many authors an article has.  Everything is a
-narrow projection over the deduplicated articles; the only shuffle upstream is
-the one on ``id`` that chose the first line per article.
+its result do not depend on how many authors an article has.  Tokens are
+matched to the term tables by joins, and what an article holds is joined back
+to it by ``id``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from newsprism.functions.text import fill_blank
 from newsprism.operators.authors import explode_authors
 from newsprism.operators.entities import with_entities_and_keywords
-from newsprism.operators.term_joins import TermFrames, annotate_by_joins
 from newsprism.operators.terms import TermTables
 from newsprism.operators.topics import SUBSTRING, with_topic
 
@@ -38,15 +37,9 @@ ENRICHED_COLUMNS = (
 
 
 def annotate(
-    articles: DataFrame, terms: TermTables | TermFrames, rule: str = SUBSTRING, default_label: str | None = None
+    articles: DataFrame, terms: TermTables, rule: str = SUBSTRING, default_label: str | None = None
 ) -> DataFrame:
-    """Add the raw text columns (entities, keywords, category) to each article.
-
-    Prepared (bounded) term tables are matched by per-row expressions; term
-    tables given as DataFrames are matched by joins.
-    """
-    if isinstance(terms, TermFrames):
-        return annotate_by_joins(articles, terms, rule, default_label)
+    """Add the raw text columns (entities, keywords, category) to each article."""
     with_text = with_entities_and_keywords(articles, terms.gazetteer, terms.word_classes)
     return with_topic(with_text, terms.lexicon, rule, default_label=default_label)
 
@@ -61,7 +54,7 @@ def fill_blanks(annotated: DataFrame) -> DataFrame:
 
 def enrich_articles(
     articles: DataFrame,
-    terms: TermTables | TermFrames,
+    terms: TermTables,
     keep_authorless: bool = False,
     rule: str = SUBSTRING,
     default_label: str | None = None,

@@ -5,12 +5,6 @@ token sequence of a gazetteer phrase; it carries that phrase's label, and a
 phrase listed under two labels gives two spans.  Spans strictly inside a
 longer span (of any label) are dropped; partial overlaps are kept.
 
-Matching is a hash lookup of each n-gram (n among the phrase lengths) in a
-literal map, so the cost per article is linear in its length.  Because a
-phrase has at most ``M`` tokens, a span can only lie inside a span that starts
-at most ``M`` tokens earlier, so the nesting test is a bounded number of
-lookups per span rather than a comparison with every other span.
-
 The term tables find only what they list and ignore context: they stand in
 for a language model, which callers can plug in with
 :mod:`newsprism.operators.model`.
@@ -18,13 +12,11 @@ for a language model, which callers can plug in with
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsprism.functions.text import bind, join_distinct, tokens
-from newsprism.operators.terms import Gazetteer, WordClasses
+from newsprism.functions.text import join_distinct, tokens
+from newsprism.operators.terms import distinct_lengths, token_rows, token_runs
 
 ORG = "ORG"
 PERSON = "PERSON"
@@ -32,233 +24,64 @@ LOC = "LOC"
 ENTITY_COLUMNS = {"entity_company": (ORG,), "entity_people": (PERSON,), "entity_place": (LOC,)}
 KEYWORD_CLASSES = ("NOUN", "ADJ")
 
-_SPAN_TYPE = "array<struct<start:int,len:int,phrase:string,label:string>>"
-
-
-_PHRASE_MAP_TYPE = "map<string,array<struct<phrase:string,label:string>>>"
-
-
-def _phrase_map(gaz: Gazetteer) -> Column:
-    """Literal map from a phrase's tokens joined by one space to its (phrase, label) pairs.
-
-    Built from one JSON literal, which Catalyst folds into a constant; the
-    expression tree stays two nodes however large the gazetteer is.
-    """
-    doc = {key: [{"phrase": p, "label": lab} for p, lab in pairs] for key, pairs in gaz.entries}
-    return F.from_json(F.lit(json.dumps(doc)), _PHRASE_MAP_TYPE)
-
-
-def _ngram_key(toks: Column, start: Column, n: Column) -> Column:
-    return F.array_join(F.slice(toks, start + 1, n), " ")
-
-
-def _literal_strings(values) -> Column:
-    return F.from_json(F.lit(json.dumps(sorted(set(values)))), "array<string>")
-
-
-def _matches(toks: Column, gaz: Gazetteer) -> Column:
-    """struct with, per phrase length m, ``g<m>`` (candidate n-grams as (start, key)) and ``k<m>`` (keys that are phrases).
-
-    Only positions whose token begins some phrase are candidates; they are
-    found by one hash intersection of the text's tokens with the phrases'
-    first tokens, so building and matching n-grams costs time linear in the
-    text and independent of the gazetteer size.
-    """
-    n = F.size(toks)
-    firsts = _literal_strings(k.split(" ")[0] for k, _ in gaz.entries)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
-    def from_candidates(cands: Column) -> Column:
-        fields = []
-        for m in gaz.lengths:
-            keys = _literal_strings(k for k, _ in gaz.entries if len(k.split(" ")) == m)
-            grams = F.transform(F.filter(cands, _fits(n, m)), _keyed(toks, m))
-            fields.append(grams.alias(f"g{m}"))
-            fields.append(F.array_intersect(F.transform(grams, lambda e: e["key"]), keys).alias(f"k{m}"))
-        return F.struct(*fields)
-
-    def from_present(present: Column) -> Column:
-        return bind(F.filter(positions, lambda i: F.array_contains(present, F.get(toks, i))), from_candidates)
-
-    return bind(F.array_intersect(toks, firsts), from_present)
-
-
-def _fits(n: Column, m: int):
-    return lambda i: i + m <= n
-
-
-def _keyed(toks: Column, m: int):
-    return lambda i: F.struct(i.alias("start"), _ngram_key(toks, i, F.lit(m)).alias("key"))
-
-
-def _spans_from(matches: Column, gaz: Gazetteer) -> Column:
-    """All spans (start, len, phrase, label) from bound matches, nested ones kept."""
-    gmap = _phrase_map(gaz)
-    parts = []
-    for m in gaz.lengths:
-        grams, found = matches[f"g{m}"], matches[f"k{m}"]
-        hits = F.filter(grams, _key_in(found))
-        parts.append(F.flatten(F.transform(hits, _spans_at(gmap, m))))
-    return F.flatten(F.array(*parts))
-
-
-def _key_in(found: Column):
-    return lambda e: F.array_contains(found, e["key"])
-
-
-def _spans_at(gmap: Column, m: int):
-    return lambda e: F.transform(
-        F.element_at(gmap, e["key"]),
-        lambda p: F.struct(
-            e["start"].cast("int").alias("start"), F.lit(m).alias("len"), p["phrase"].alias("phrase"), p["label"].alias("label")
-        ),
+def outer_spans(articles: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """(id, label, phrase) for every span that does not lie strictly inside a longer one."""
+    phrases = gazetteer.select("phrase", "label", tokens("phrase").alias("_t")).where(F.size("_t") > 0)
+    phrases = phrases.select("phrase", "label", F.array_join("_t", " ").alias("key"), F.size("_t").alias("len")).distinct()
+    spans = token_runs(articles, distinct_lengths(phrases, "len"), lower=False).join(phrases, ["key", "len"])
+    # A span lies inside another if one that starts earlier ends no sooner, or one with the same start is longer.
+    end = F.col("start") + F.col("len")
+    earlier = Window.partitionBy("id").orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    marked = spans.withColumns(
+        {"_reach": F.max(end).over(earlier), "_longest": F.max("len").over(Window.partitionBy("id", "start"))}
     )
+    outer = (F.col("_reach").isNull() | (F.col("_reach") < end)) & (F.col("_longest") == F.col("len"))
+    return marked.where(outer).select("id", "label", "phrase")
 
 
-def _nested(toks: Column, matches: Column, gaz: Gazetteer):
-    """Whether a span lies strictly inside a longer span: a longer phrase match covering it.
-
-    A covering span of length m starts at most m - len tokens earlier, so
-    each span checks a bounded number of places, each against the article's
-    (small) set of matched keys.
-    """
-    n = F.size(toks)
-
-    def test(s: Column) -> Column:
-        end = s["start"] + s["len"]
-        out = F.lit(False)
-        for m in gaz.lengths:
-            found = matches[f"k{m}"]
-            starts = F.sequence(F.greatest(F.lit(0), end - m), s["start"])
-            covered = F.exists(starts, _covers(toks, n, found, m))
-            out = out | ((s["len"] < m) & covered)
-        return out
-
-    return test
-
-
-def _covers(toks: Column, n: Column, found: Column, m: int):
-    """Whether a phrase of length m starts at j (false where no such n-gram fits)."""
-    return lambda j: (j + m <= n) & F.array_contains(found, _ngram_key(toks, j, F.lit(m)))
-
-
-def spans(toks: Column, gaz: Gazetteer) -> Column:
-    """All gazetteer spans of a token array as (start, len, phrase, label), nested ones kept."""
-    if not gaz.entries:
-        return F.array().cast(_SPAN_TYPE)
-    return bind(_matches(toks, gaz), lambda mt: _spans_from(mt, gaz))
-
-
-def outer_spans(toks: Column, gaz: Gazetteer) -> Column:
-    """Spans that do not lie strictly inside a longer span."""
-    if not gaz.entries:
-        return F.array().cast(_SPAN_TYPE)
-    return bind(_matches(toks, gaz), lambda mt: F.filter(_spans_from(mt, gaz), lambda s: ~_nested(toks, mt, gaz)(s)))
-
-
-def _phrases_with_label(kept: Column, labels: tuple[str, ...]) -> Column:
-    label_set = F.array(*[F.lit(x) for x in labels])
-    return F.transform(F.filter(kept, lambda s: F.array_contains(label_set, s["label"])), lambda s: s["phrase"])
-
-
-def keyword_tokens(toks: Column, words: WordClasses, classes: tuple[str, ...] = KEYWORD_CLASSES) -> Column:
-    """Tokens, spelled as written, whose lower case is a word of the given classes.
-
-    The lower-case tokens are intersected with the word list by hash first;
-    tokens are then tested only against that (usually tiny) intersection.
-    """
-    vocab = words.words_of(classes)
-    if not vocab:
-        return F.array().cast("array<string>")
-    wanted = F.from_json(F.lit(json.dumps(list(vocab))), "array<string>")
-    lower = F.transform(toks, lambda t: F.lower(t))
-    return bind(F.array_intersect(lower, wanted), lambda found: F.filter(toks, lambda t: F.array_contains(found, F.lower(t))))
-
-
-def _tokens_or_empty(text: Column) -> Column:
-    return F.coalesce(tokens(text), F.array().cast("array<string>"))
-
-
-def text_annotations(
-    text: Column,
-    gaz: Gazetteer,
-    words: WordClasses,
-    entity_columns: dict[str, tuple[str, ...]] | None = None,
-    keyword_classes: tuple[str, ...] | None = KEYWORD_CLASSES,
-) -> Column:
-    """struct of joined entity strings per column name, plus key_words when classes are given.
+def _with_entity_columns(articles: DataFrame, gazetteer: DataFrame, columns: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Add, per column, the distinct phrases of its labels joined, '' when none."""
+    found = outer_spans(articles, gazetteer).groupBy("id").agg(
+        *[F.collect_set(F.when(F.col("label").isin(*labels), F.col("phrase"))).alias(f"_{c}") for c, labels in columns.items()]
+    )
+    joined = articles.join(found, "id", "left")
+    return joined.select(*articles.columns, *[join_distinct(f"_{c}").alias(c) for c in columns])
 
-    The token array and the kept spans are each bound once per row.
-    """
-    entity_columns = ENTITY_COLUMNS if entity_columns is None else entity_columns
 
-    def with_tokens(toks: Column) -> Column:
-        def with_spans(kept: Column) -> Column:
-            fields = [join_distinct(_phrases_with_label(kept, labels)).alias(name) for name, labels in entity_columns.items()]
-            if keyword_classes is not None:
-                fields.append(join_distinct(keyword_tokens(toks, words, keyword_classes)).alias("key_words"))
-            return F.struct(*fields)
+def keyword_rows(articles: DataFrame, word_classes: DataFrame, classes: tuple[str, ...] = KEYWORD_CLASSES) -> DataFrame:
+    """(id, token, lower) for the tokens whose lower case is a word of the given classes."""
+    wanted = word_classes.where(F.col("pos").isin(*classes)).select(F.col("word").alias("lower")).distinct()
+    return token_rows(articles).join(wanted, "lower").select("id", "token", "lower")
 
-        return bind(outer_spans(toks, gaz), with_spans)
 
-    return bind(_tokens_or_empty(text), with_tokens)
+def _with_keywords(articles: DataFrame, word_classes: DataFrame, classes: tuple[str, ...] = KEYWORD_CLASSES) -> DataFrame:
+    found = keyword_rows(articles, word_classes, classes).groupBy("id").agg(F.collect_set("token").alias("_words"))
+    return articles.join(found, "id", "left").select(*articles.columns, join_distinct("_words").alias("key_words"))
 
 
-def with_entities_and_keywords(
-    articles: DataFrame,
-    gaz: Gazetteer,
-    words: WordClasses,
-    text_col: str = "summary",
-    entity_columns: dict[str, tuple[str, ...]] | None = None,
-    keyword_classes: tuple[str, ...] = KEYWORD_CLASSES,
-) -> DataFrame:
+def with_entities_and_keywords(articles: DataFrame, gazetteer: DataFrame, word_classes: DataFrame) -> DataFrame:
     """Add entity_company, entity_people, entity_place and key_words ('' when none)."""
-    entity_columns = entity_columns or ENTITY_COLUMNS
-    text = F.col(text_col)
-    blank = text.isNull() | (text == F.lit(""))
-    staged = articles.withColumn("_ann", text_annotations(text, gaz, words, entity_columns, keyword_classes))
-    names = [*entity_columns, "key_words"]
-    out = staged.select(
-        *articles.columns,
-        *[F.when(blank, F.lit("")).otherwise(F.col("_ann")[n]).alias(n) for n in names],
-    )
-    return out
-
+    return _with_keywords(_with_entity_columns(articles, gazetteer, ENTITY_COLUMNS), word_classes)
 
-def entity_sets(
-    articles: DataFrame, gaz: Gazetteer, labels: tuple[str, ...] = (ORG, PERSON, LOC), text_col: str = "summary"
-) -> DataFrame:
-    """Articles with ``entities``: distinct (label, phrase) of their kept spans, sorted."""
-    label_set = F.array(*[F.lit(x) for x in labels])
 
-    def distinct_entities(kept: Column) -> Column:
-        chosen = F.filter(kept, lambda s: F.array_contains(label_set, s["label"]))
-        pairs = F.transform(chosen, lambda s: F.struct(s["label"].alias("label"), s["phrase"].alias("phrase")))
-        return F.array_sort(F.array_distinct(pairs))
-
-    ents = bind(_tokens_or_empty(F.col(text_col)), lambda toks: bind(outer_spans(toks, gaz), distinct_entities))
-    return articles.withColumn("entities", ents)
-
-
-def entity_column(articles: DataFrame, gaz: Gazetteer, column: str, labels: tuple[str, ...]) -> DataFrame:
+def entity_column(articles: DataFrame, gazetteer: DataFrame, column: str, labels: tuple[str, ...]) -> DataFrame:
     """(id, <column>) with the distinct phrases of the given labels joined, '' when none."""
-    text = F.col("summary")
-    blank = text.isNull() | (text == F.lit(""))
-    ann = text_annotations(text, gaz, WordClasses(()), {column: labels}, None)
-    return articles.select("id", F.when(blank, F.lit("")).otherwise(ann[column]).alias(column))
+    return _with_entity_columns(articles.select("id", "summary"), gazetteer, {column: labels}).select("id", column)
 
 
-def keywords_column(articles: DataFrame, words: WordClasses, classes: tuple[str, ...] = KEYWORD_CLASSES) -> DataFrame:
-    text = F.col("summary")
-    blank = text.isNull() | (text == F.lit(""))
-    kws = bind(_tokens_or_empty(text), lambda toks: join_distinct(keyword_tokens(toks, words, classes)))
-    return articles.select("id", F.when(blank, F.lit("")).otherwise(kws).alias("key_words"))
+def keywords_column(articles: DataFrame, word_classes: DataFrame, classes: tuple[str, ...] = KEYWORD_CLASSES) -> DataFrame:
+    """(id, key_words): distinct keywords joined, spelled as written, '' when none."""
+    return _with_keywords(articles.select("id", "summary"), word_classes, classes).select("id", "key_words")
 
 
-def article_keywords(articles: DataFrame, words: WordClasses, classes: tuple[str, ...] = KEYWORD_CLASSES) -> DataFrame:
+def article_keywords(articles: DataFrame, word_classes: DataFrame, classes: tuple[str, ...] = KEYWORD_CLASSES) -> DataFrame:
     """(id, keyword): each article's keywords in lower case, once per article."""
-    kws = bind(
-        _tokens_or_empty(F.col("summary")),
-        lambda toks: F.array_distinct(F.transform(keyword_tokens(toks, words, classes), lambda t: F.lower(t))),
-    )
-    return articles.select("id", F.explode(kws).alias("keyword"))
+    return keyword_rows(articles, word_classes, classes).select("id", F.col("lower").alias("keyword")).distinct()
+
+
+def entity_sets(articles: DataFrame, gazetteer: DataFrame, labels: tuple[str, ...] = (ORG, PERSON, LOC)) -> DataFrame:
+    """Articles that name an entity, with ``entities``: distinct (label, phrase) of their outer spans, sorted."""
+    spans = outer_spans(articles, gazetteer).where(F.col("label").isin(*labels))
+    found = spans.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("label", "phrase"))).alias("entities"))
+    return articles.join(found, "id")

@@ -14,6 +14,7 @@ checked without a trained model.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from newsprism.functions.text import tokens
 from newsprism.operators.terms import TermTables
+from newsprism.operators.topics import MATCHABLE, category_ranks
 from newsprism.session import ship_package
 
 ANNOTATION_TYPE = StructType(
@@ -38,42 +41,61 @@ _TOKEN = re.compile(r"[^\W_]+")
 
 
 class TermTableModel:
-    """Dictionary model: gazetteer spans, word-class keywords, substring topic scores."""
-
-    def __init__(self, terms: TermTables):
-        self.phrases = {tuple(k.split(" ")): v for k, v in terms.gazetteer.entries}
-        self.lengths = terms.gazetteer.lengths
-        self.words = dict()
-        for w, p in terms.word_classes.words:
-            self.words.setdefault(w, set()).add(p)
-        self.lexicon = terms.lexicon
-
-    def _one(self, text: str | None) -> dict:
-        if not text:
-            return {"entities": [], "keywords": [], "category": ""}
-        toks = _TOKEN.findall(text)
-        found = []
-        for i in range(len(toks)):
-            for m in self.lengths:
-                for phrase, label in self.phrases.get(tuple(toks[i : i + m]), ()):
-                    if i + m <= len(toks):
-                        found.append((i, m, phrase, label))
-        keys = {(s, m) for s, m, _, _ in found}
-        kept = [
-            (label, phrase)
-            for s, m, phrase, label in found
-            if not any((j, n) in keys for j in range(s - max(self.lengths, default=0), s + 1) for n in self.lengths
-                       if n > m and j + n >= s + m and j >= 0)
-        ]
-        keywords = [(t, p) for t in toks for p in self.words.get(t.lower(), ())]
-        lower = [t.lower() for t in toks]
-        hits = [sum(1 for t in lower if kw in t) for kw in self.lexicon.substring_terms]
-        scores = [sum(hits[i] * w for i, w in ws) for ws in self.lexicon.substring_weights]
-        best = max(range(len(scores)), key=lambda c: (scores[c], -c)) if scores else None
-        return {"entities": kept, "keywords": keywords, "category": self.lexicon.categories[best].name if best is not None else ""}
+    """Dictionary model: gazetteer spans, word-class keywords, substring topic scores.
+
+    ``phrases`` maps token sequences to (phrase, label) pairs, ``words`` maps
+    words to their classes, ``keywords`` maps lower-cased keywords to (category
+    rank, lexicon rows) pairs, and ``categories`` lists names by rank.
+    """
+
+    def __init__(self, phrases: dict, words: dict, keywords: dict, categories: list[str]):
+        self.phrases, self.words, self.keywords, self.categories = phrases, words, keywords, categories
+        self.phrase_lengths = sorted({len(p) for p in phrases}, reverse=True)
+        self.keyword_lengths = sorted({len(k) for k in keywords})
+
+    def _entities(self, toks: list[str]) -> list[tuple[str, str]]:
+        kept, reach = [], 0
+        for start in range(len(toks)):
+            # Only the longest phrase at a place counts, and only if it ends beyond all that began earlier.
+            for n in self.phrase_lengths:
+                pairs = self.phrases.get(tuple(toks[start : start + n])) if start + n <= len(toks) else None
+                if pairs:
+                    if start + n > reach:
+                        kept += [(label, phrase) for phrase, label in pairs]
+                        reach = start + n
+                    break
+        return kept
+
+    def _category(self, toks: list[str]) -> str | None:
+        scores = [0] * len(self.categories)
+        for token in map(str.lower, toks):
+            for piece in {token[i : i + n] for n in self.keyword_lengths for i in range(len(token) - n + 1)}:
+                for rank, rows in self.keywords.get(piece, ()):
+                    scores[rank] += rows
+        return self.categories[scores.index(max(scores))] if scores else None
 
     def annotate(self, texts: list[str | None]) -> list[dict]:
-        return [self._one(t) for t in texts]
+        out = []
+        for text in texts:
+            toks = _TOKEN.findall(text or "")
+            keywords = [(t, pos) for t in toks for pos in self.words.get(t.lower(), ())]
+            out.append({"entities": self._entities(toks), "keywords": keywords, "category": self._category(toks) if text else ""})
+        return out
+
+
+def term_table_model(terms: TermTables) -> TermTableModel:
+    """Build the stand-in model; the term tables are its parameters, so each Python worker holds them whole."""
+    phrases, words, keywords = defaultdict(list), defaultdict(list), defaultdict(list)
+    for r in terms.gazetteer.select("phrase", "label", tokens("phrase").alias("toks")).distinct().collect():
+        if r["toks"]:
+            phrases[tuple(r["toks"])].append((r["phrase"], r["label"]))
+    for r in terms.word_classes.select("word", "pos").distinct().collect():
+        words[r["word"]].append(r["pos"])
+    ranks = category_ranks(terms.lexicon)
+    usable = terms.lexicon.where(F.col("keyword").rlike(MATCHABLE)).groupBy("category", F.lower("keyword").alias("keyword")).count()
+    for r in usable.join(ranks, "category").collect():
+        keywords[r["keyword"]].append((r["rank"], r["count"]))
+    return TermTableModel(dict(phrases), dict(words), dict(keywords), [r["category"] for r in ranks.orderBy("rank").collect()])
 
 
 def model_annotator(model_factory: Callable[[], object], labels=("ORG", "PERSON", "LOC"), classes=("NOUN", "ADJ")):

@@ -1,161 +1,58 @@
-"""Term tables prepared for matching: topic lexicon, gazetteer and word classes.
+"""Term tables, and the texts' tokens and token runs as rows to join them with.
 
-Term tables are reference data of bounded size.  They are read once on the
-driver behind an explicit row bound and embedded in the matching expressions
-as literals, the same trade as a broadcast: every task gets the whole table
-and the article text is never shuffled.  Lower-casing and tokenizing of the
-terms runs in Spark, so terms and texts are normalised by the same code.
+Terms and texts are normalised by the same column functions and matched by
+equi-joins, so term tables may have any size: Spark broadcasts small ones by
+their measured size and shuffles large ones, splitting hot tokens at run time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.functions.text import lower_tokens, tokens
 
-# Largest term table embedded in expressions.  Larger tables are refused
-# rather than shipped to every task.
-MAX_TERM_ROWS = 20_000
-# A keyword made only of letters and digits ('' included) can hit inside a token.
-_SUBSTRING_MATCHABLE = r"^[\p{L}\p{N}]*$"
-
-
-class TermTableTooLarge(ValueError):
-    """A term table exceeds the row bound for embedding in expressions."""
-
-
-def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_TERM_ROWS) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TermTableTooLarge(f"{what} has more than {max_rows} rows")
-    return rows
-
-
-@dataclass(frozen=True)
-class Category:
-    name: str
-    priority: int
-
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Topic lexicon in tie-break order.
-
-    ``categories`` is ordered by (smallest priority, name in binary order).
-    ``substring_terms`` holds distinct lower-cased keywords usable under the
-    substring rule; ``phrase_terms`` distinct lower-cased token sequences.
-    ``substring_weights[c]`` and ``phrase_weights[c]`` list (term index,
-    number of lexicon rows) for category index ``c``.
-    ``rows`` lists the distinct (category, keyword) pairs with the index of
-    their substring term, or -1 when the keyword can never hit.
-    """
-
-    categories: tuple[Category, ...]
-    substring_terms: tuple[str, ...]
-    phrase_terms: tuple[tuple[str, ...], ...]
-    substring_weights: tuple[tuple[tuple[int, int], ...], ...]
-    phrase_weights: tuple[tuple[tuple[int, int], ...], ...]
-    rows: tuple[tuple[str, str, int], ...]
-
-
-def prepare_lexicon(lexicon: DataFrame, max_rows: int = MAX_TERM_ROWS) -> Lexicon:
-    prepared = lexicon.select(
-        F.col("priority").cast("int").alias("priority"),
-        "category",
-        "keyword",
-        F.lower("keyword").alias("kw_lower"),
-        F.col("keyword").rlike(_SUBSTRING_MATCHABLE).alias("matchable"),
-        lower_tokens("keyword").alias("kw_tokens"),
-    )
-    rows = collect_bounded(prepared, "topic lexicon", max_rows)
-    prio: dict[str, int] = {}
-    for r in rows:
-        p = prio.get(r["category"])
-        prio[r["category"]] = r["priority"] if p is None else min(p, r["priority"])
-    categories = tuple(
-        Category(name, prio[name]) for name in sorted(prio, key=lambda n: (prio[n], n))
-    )
-    index = {c.name: i for i, c in enumerate(categories)}
-
-    sub_terms: dict[str, int] = {}
-    phr_terms: dict[tuple[str, ...], int] = {}
-    sub_w: list[dict[int, int]] = [dict() for _ in categories]
-    phr_w: list[dict[int, int]] = [dict() for _ in categories]
-    distinct_rows: dict[tuple[str, str], int] = {}
-    for r in rows:
-        ci = index[r["category"]]
-        ti = -1
-        if r["matchable"]:
-            ti = sub_terms.setdefault(r["kw_lower"], len(sub_terms))
-            sub_w[ci][ti] = sub_w[ci].get(ti, 0) + 1
-        seq = tuple(r["kw_tokens"] or ())
-        if seq:
-            pi = phr_terms.setdefault(seq, len(phr_terms))
-            phr_w[ci][pi] = phr_w[ci].get(pi, 0) + 1
-        distinct_rows.setdefault((r["category"], r["keyword"]), ti)
-    return Lexicon(
-        categories=categories,
-        substring_terms=tuple(sub_terms),
-        phrase_terms=tuple(phr_terms),
-        substring_weights=tuple(tuple(sorted(w.items())) for w in sub_w),
-        phrase_weights=tuple(tuple(sorted(w.items())) for w in phr_w),
-        rows=tuple((c, k, t) for (c, k), t in sorted(distinct_rows.items())),
-    )
+class TermTables:
+    """Topic lexicon (priority, category, keyword), gazetteer (phrase, label) and word classes (word, pos)."""
 
+    lexicon: DataFrame
+    gazetteer: DataFrame
+    word_classes: DataFrame
 
-@dataclass(frozen=True)
-class Gazetteer:
-    """Gazetteer phrases keyed by their tokens joined with one space.
-
-    ``entries`` maps that key to the distinct (phrase, label) pairs with those
-    tokens; ``lengths`` lists the distinct token counts of the phrases.
-    """
-
-    entries: tuple[tuple[str, tuple[tuple[str, str], ...]], ...]
-    lengths: tuple[int, ...]
-
-
-def prepare_gazetteer(gazetteer: DataFrame, max_rows: int = MAX_TERM_ROWS) -> Gazetteer:
-    prepared = gazetteer.select("phrase", "label", tokens("phrase").alias("toks")).distinct()
-    rows = collect_bounded(prepared, "gazetteer", max_rows)
-    entries: dict[str, set[tuple[str, str]]] = {}
-    lengths: set[int] = set()
-    for r in rows:
-        toks = list(r["toks"] or [])
-        if not toks:
-            continue
-        entries.setdefault(" ".join(toks), set()).add((r["phrase"], r["label"]))
-        lengths.add(len(toks))
-    return Gazetteer(
-        entries=tuple((k, tuple(sorted(v))) for k, v in sorted(entries.items())),
-        lengths=tuple(sorted(lengths)),
-    )
 
+def is_blank(text: Column) -> Column:
+    return text.isNull() | (text == F.lit(""))
 
-@dataclass(frozen=True)
-class WordClasses:
-    """Lower-case words per part-of-speech class."""
 
-    words: tuple[tuple[str, str], ...]
+def token_rows(articles: DataFrame) -> DataFrame:
+    """(id, token, lower) for every token of every summary."""
+    return articles.select("id", F.explode(tokens("summary")).alias("token")).withColumn("lower", F.lower("token"))
 
-    def words_of(self, classes: tuple[str, ...]) -> tuple[str, ...]:
-        return tuple(sorted({w for w, p in self.words if p in classes}))
 
+def distinct_lengths(terms: DataFrame, length: str) -> list[int]:
+    """The lengths that occur in a term table, a handful of numbers."""
+    return sorted(r[0] for r in terms.select(length).distinct().collect())
 
-def prepare_word_classes(word_classes: DataFrame, max_rows: int = MAX_TERM_ROWS) -> WordClasses:
-    rows = collect_bounded(word_classes.select("word", "pos").distinct(), "word classes", max_rows)
-    return WordClasses(words=tuple(sorted((r["word"], r["pos"]) for r in rows)))
 
+def token_runs(articles: DataFrame, lengths: list[int], lower: bool) -> DataFrame:
+    """(id, start, len, key): every run of so many tokens, its tokens joined by one space."""
+    texts = articles.select("id", (lower_tokens("summary") if lower else tokens("summary")).alias("_tokens"))
+    n = F.size("_tokens")
 
-@dataclass(frozen=True)
-class TermTables:
-    lexicon: Lexicon
-    gazetteer: Gazetteer
-    word_classes: WordClasses
-
+    def runs(length: int) -> Column:
+        starts = F.when(n >= length, F.sequence(F.lit(0), n - length)).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            starts,
+            lambda i: F.struct(
+                i.alias("start"),
+                F.lit(length).alias("len"),
+                F.array_join(F.slice("_tokens", i + 1, length), " ").alias("key"),
+            ),
+        )
 
-def prepare_terms(lexicon: DataFrame, gazetteer: DataFrame, word_classes: DataFrame) -> TermTables:
-    return TermTables(prepare_lexicon(lexicon), prepare_gazetteer(gazetteer), prepare_word_classes(word_classes))
+    every = F.concat(*map(runs, lengths)) if lengths else F.array().cast("array<struct<start:int,len:int,key:string>>")
+    return texts.select("id", F.inline(every))

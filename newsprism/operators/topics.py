@@ -11,238 +11,121 @@ Two matching rules:
   contiguous run of the summary's lower-cased tokens; overlapping places
   count separately.
 
-Scores are computed per article from its token array with JVM higher-order
-functions: no UDF and no shuffle.  The winner is the highest score, ties to
-the earlier category (smaller priority, then smaller name).  NULL or ''
-summaries get category '' and no score; whitespace-only summaries score 0
-everywhere and get the first category.
+Both rules are equi-joins.  For the substring rule each distinct token is cut
+into its pieces of the keywords' lengths, and the pieces are joined to the
+keywords.  The winner is the highest score, ties to the earlier category
+(smaller priority, then smaller name).  NULL or '' summaries get category ''
+and no score; whitespace-only summaries score 0 everywhere and get the first
+category.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsprism.functions.text import bind, lower_tokens
-from newsprism.operators.terms import Lexicon
+from newsprism.functions.text import lower_tokens
+from newsprism.operators.terms import distinct_lengths, is_blank, token_rows, token_runs
 
 SUBSTRING = "substring"
 PHRASE = "phrase"
+# A keyword made only of letters and digits ('' included) can hit inside a token.
+MATCHABLE = r"^[\p{L}\p{N}]*$"
 
 
-def _long(x: int) -> Column:
-    return F.lit(x).cast("long")
-
-
-def _literal(value, spark_type: str) -> Column:
-    """A constant of a nested type, as one folded JSON literal."""
-    return F.from_json(F.lit(json.dumps(value)), spark_type)
-
-
-def substring_term_hits(lt: Column, lexicon: Lexicon) -> Column:
-    """Array with, per substring term, the number of tokens that contain it."""
-    terms = _literal(list(lexicon.substring_terms), "array<string>")
-    return F.transform(terms, lambda kw: F.size(F.filter(lt, lambda t: t.contains(kw))).cast("long"))
-
+def category_ranks(lexicon: DataFrame) -> DataFrame:
+    """(category, rank): categories in tie-break order, the first with rank 0."""
+    categories = lexicon.groupBy("category").agg(F.min("priority").alias("priority"))
+    return categories.select("category", (F.row_number().over(Window.orderBy("priority", "category")) - 1).alias("rank"))
 
-def _phrase_layout(lexicon: Lexicon) -> tuple[list[int], list[list[str]]]:
-    """Phrase terms grouped by token count: (distinct lengths, joined keys per length).
 
-    Terms are laid out length by length; :func:`_phrase_position` maps a
-    term's index to its place in that layout.
-    """
-    lengths = sorted({len(q) for q in lexicon.phrase_terms})
-    keys = [[" ".join(q) for q in lexicon.phrase_terms if len(q) == m] for m in lengths]
-    return lengths, keys
-
-
-def _phrase_position(lexicon: Lexicon) -> dict[int, int]:
-    order = sorted(range(len(lexicon.phrase_terms)), key=lambda i: (len(lexicon.phrase_terms[i]), i))
-    return {term: pos for pos, term in enumerate(order)}
+def _pieces(token: str, length: int) -> Column:
+    """All substrings of one length."""
+    if length == 0:
+        return F.array(F.lit(""))
+    last = F.length(token) - length + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.substring(F.col(token), i, F.lit(length)))
 
 
-def _ngram_at(lt: Column, m: int):
-    return lambda i: F.array_join(F.slice(lt, i + 1, m), " ")
+def tokens_with_keywords(token_counts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(lower, keyword): each distinct token with each lower-cased keyword it contains."""
+    keywords = lexicon.where(F.col("keyword").rlike(MATCHABLE)).select(F.lower("keyword").alias("keyword")).distinct()
+    lengths = distinct_lengths(keywords.select(F.length("keyword").alias("len")), "len")
+    pieces = F.concat(*[_pieces("lower", n) for n in lengths]) if lengths else F.array().cast("array<string>")
+    vocabulary = token_counts.select("lower").distinct()
+    return vocabulary.select("lower", F.explode(F.array_distinct(pieces)).alias("keyword")).join(keywords, "keyword")
 
 
-def _count_each(wanted: Column):
-    """For a bound array of n-grams: how many equal each wanted key, in key order.
-
-    The keys present are found by a hash intersection first; only those are counted.
-    """
-
-    def counts(grams: Column) -> Column:
-        def per_key(found: Column) -> Column:
-            return F.transform(
-                wanted,
-                lambda k: F.when(F.array_contains(found, k), F.size(F.filter(grams, lambda x: x == k)))
-                .otherwise(F.lit(0))
-                .cast("long"),
-            )
+def _token_counts(articles: DataFrame) -> DataFrame:
+    return token_rows(articles).groupBy("id", "lower").agg(F.count(F.lit(1)).alias("times"))
 
-        return bind(F.array_intersect(grams, wanted), per_key)
 
-    return counts
-
-
-def phrase_term_hits(lt: Column, lexicon: Lexicon) -> Column:
-    """Per phrase term (in length layout), the number of places where its token sequence occurs.
-
-    The n-grams of each phrase length are built once per text as strings of
-    tokens joined by one space (tokens hold no spaces); each term then
-    counts its equal n-grams, so overlapping places count separately.
-    """
-    lengths, keys = _phrase_layout(lexicon)
-    if not lengths:
-        return F.array().cast("array<bigint>")
-    n = F.size(lt)
-    parts = []
-    for m, ks in zip(lengths, keys):
-        starts = F.when(n >= m, F.sequence(F.lit(0), n - m)).otherwise(F.array().cast("array<int>"))
-        grams = F.transform(starts, _ngram_at(lt, m)) if m > 1 else lt
-        parts.append(bind(grams, _count_each(_literal(ks, "array<string>"))))
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
-
-
-def _weights(lexicon: Lexicon, rule: str):
-    return lexicon.substring_weights if rule == SUBSTRING else lexicon.phrase_weights
-
-
-def category_scores(hits: Column, lexicon: Lexicon, rule: str) -> Column:
-    """Array of scores, one per category in tie-break order."""
-    place = _phrase_position(lexicon) if rule == PHRASE else None
-    weights = _literal(
-        [[{"term": t if place is None else place[t], "rows": w} for t, w in ws] for ws in _weights(lexicon, rule)],
-        "array<array<struct<term:int,rows:int>>>",
-    )
-    return F.transform(
-        weights,
-        lambda ws: F.aggregate(ws, _long(0), lambda acc, e: acc + F.element_at(hits, e["term"] + 1) * e["rows"]),
-    )
-
-
-def hits_column(lt: Column, lexicon: Lexicon, rule: str) -> Column:
-    """Per-term hit counts from a (bound) lower-case token array."""
+def category_hits(articles: DataFrame, lexicon: DataFrame, rule: str = SUBSTRING) -> DataFrame:
+    """(id, category, score) for the categories that an article hits at all."""
     if rule == SUBSTRING:
-        return substring_term_hits(lt, lexicon)
-    if rule == PHRASE:
-        return phrase_term_hits(lt, lexicon)
-    raise ValueError(f"unknown matching rule {rule!r}")
-
-
-def _is_blank_text(summary: Column) -> Column:
-    return summary.isNull() | (summary == F.lit(""))
-
-
-def _names(lexicon: Lexicon) -> Column:
-    return _literal([c.name for c in lexicon.categories], "array<string>")
-
-
-def _scores_of(text: Column, lexicon: Lexicon, rule: str, body) -> Column:
-    """Bind the lower-case tokens, then the term hits, then pass the category scores to ``body``."""
-    return bind(
-        lower_tokens(text),
-        lambda lt: bind(hits_column(lt, lexicon, rule), lambda hits: body(category_scores(hits, lexicon, rule))),
-    )
-
-
-def best_category(text: Column, lexicon: Lexicon, rule: str) -> Column:
-    """struct(score, neg_rank, category) of the winning category of a text."""
-    names = _names(lexicon)
-
-    def best(scores: Column) -> Column:
-        ranked = F.transform(
-            scores,
-            lambda s, i: F.struct(
-                s.alias("score"), (-i).alias("neg_rank"), F.element_at(names, i + 1).alias("category")
-            ),
-        )
-        return F.array_max(ranked)
-
-    return _scores_of(text, lexicon, rule, best)
+        counts = _token_counts(articles)
+        rows = lexicon.where(F.col("keyword").rlike(MATCHABLE)).groupBy("category", F.lower("keyword").alias("keyword"))
+        weights = tokens_with_keywords(counts, lexicon).join(rows.agg(F.count(F.lit(1)).alias("rows")), "keyword")
+        per_token = weights.groupBy("lower", "category").agg(F.sum("rows").alias("rows"))
+        hits = counts.join(per_token, "lower").withColumn("hits", F.col("times") * F.col("rows"))
+    elif rule == PHRASE:
+        split = lexicon.select("category", lower_tokens("keyword").alias("_t")).where(F.size("_t") > 0)
+        rows = split.groupBy("category", F.array_join("_t", " ").alias("key"), F.size("_t").alias("len"))
+        phrases = rows.agg(F.count(F.lit(1)).alias("hits"))
+        hits = token_runs(articles, distinct_lengths(phrases, "len"), lower=True).join(phrases, ["key", "len"])
+    else:
+        raise ValueError(f"unknown matching rule {rule!r}")
+    return hits.groupBy("id", "category").agg(F.sum("hits").cast("long").alias("score"))
 
 
 def with_topic(
     articles: DataFrame,
-    lexicon: Lexicon,
+    lexicon: DataFrame,
     rule: str = SUBSTRING,
-    text_col: str = "summary",
     default_label: str | None = None,
-    category_col: str = "category",
     score_col: str | None = None,
 ) -> DataFrame:
-    """Add the winning category (and optionally its score) for each row's text."""
-    text = F.col(text_col)
-    staged = articles.withColumn("_topic_best", best_category(text, lexicon, rule))
-    best_score = F.col("_topic_best")["score"]
-    winner = F.col("_topic_best")["category"]
-    if default_label is not None:
-        winner = F.when(best_score == 0, F.lit(default_label)).otherwise(winner)
-    blank = _is_blank_text(text)
-    cols = [c for c in articles.columns if c not in (category_col, score_col)]
-    out = [*cols, F.when(blank, F.lit("")).otherwise(winner).alias(category_col)]
+    """Add the winning ``category`` (and optionally its score) for each article.
+
+    ``default_label`` replaces the first category where nothing was hit.
+    """
+    ranks = category_ranks(lexicon)
+    first = ranks.where("rank = 0").first()
+    unhit = default_label if default_label is not None or first is None else first["category"]
+    ranked = category_hits(articles, lexicon, rule).join(ranks, "category")
+    best = ranked.groupBy("id").agg(F.max(F.struct("score", -F.col("rank"), "category")).alias("_best"))
+    blank = is_blank(F.col("summary"))
+    out = [*articles.columns, F.when(blank, "").otherwise(F.coalesce("_best.category", F.lit(unhit))).alias("category")]
     if score_col:
-        out.append(F.when(blank, F.lit(None).cast("long")).otherwise(best_score).alias(score_col))
-    return staged.select(*out)
+        out.append(F.when(~blank, F.coalesce("_best.score", F.lit(0).cast("long"))).alias(score_col))
+    return articles.join(best, "id", "left").select(*out)
 
 
-def topic_scores(articles: DataFrame, lexicon: Lexicon, rule: str = SUBSTRING) -> DataFrame:
+def topic_scores(articles: DataFrame, lexicon: DataFrame, rule: str = SUBSTRING) -> DataFrame:
     """One row per article with a non-empty summary and per category: (id, category, score)."""
-    text = F.col("summary")
-    names = _names(lexicon)
-
-    def per_category(scores: Column) -> Column:
-        return F.transform(
-            scores, lambda s, i: F.struct(F.element_at(names, i + 1).alias("category"), s.alias("score"))
-        )
-
-    staged = articles.where(~_is_blank_text(text)).select("id", _scores_of(text, lexicon, rule, per_category).alias("_s"))
-    return staged.select("id", F.inline("_s")).select("id", "category", F.col("score").cast("long"))
+    names = lexicon.agg(F.collect_set("category")).first()[0]
+    texts = articles.select("id", "summary").where(~is_blank(F.col("summary")))
+    every = texts.select("id", F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("category"))
+    scored = every.join(category_hits(texts, lexicon, rule), ["id", "category"], "left")
+    return scored.select("id", "category", F.coalesce("score", F.lit(0).cast("long")).alias("score"))
 
 
 def classify(
-    articles: DataFrame, lexicon: Lexicon, rule: str = SUBSTRING, default_label: str | None = None
+    articles: DataFrame, lexicon: DataFrame, rule: str = SUBSTRING, default_label: str | None = None
 ) -> DataFrame:
     """(id, category, best_score) per article."""
-    return with_topic(
-        articles.select("id", "summary"), lexicon, rule, default_label=default_label, score_col="best_score"
-    ).select("id", "category", "best_score")
-
-
-def keyword_hits(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per article and substring term with at least one hit: (id, term, hits)."""
-    text = F.col("summary")
-    terms = _literal(list(lexicon.substring_terms), "array<string>")
-
-    def nonzero(hits: Column) -> Column:
-        pairs = F.transform(hits, lambda h, i: F.struct(F.element_at(terms, i + 1).alias("term"), h.alias("hits")))
-        return F.filter(pairs, lambda e: e["hits"] > 0)
-
-    pairs = bind(lower_tokens(text), lambda lt: bind(substring_term_hits(lt, lexicon), nonzero))
-    staged = articles.where(~_is_blank_text(text)).select("id", pairs.alias("_pairs"))
-    return staged.select("id", F.inline("_pairs")).select("id", "term", F.col("hits").cast("long"))
-
-
-def lexicon_coverage(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per distinct (category, keyword): token hits and articles with a hit over all summaries.
-
-    Hits are aggregated per term (partial aggregation keeps a hot term cheap)
-    and joined to the lexicon rows, which are few and broadcast.
-    """
-    spark = articles.sparkSession
-    per_term = keyword_hits(articles, lexicon).groupBy("term").agg(
-        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("articles")
-    )
-    terms = spark.createDataFrame(
-        [(c, k, lexicon.substring_terms[t] if t >= 0 else None) for c, k, t in lexicon.rows],
-        "category string, keyword string, term string",
-    )
-    joined = terms.join(F.broadcast(per_term), "term", "left")
-    return joined.select(
-        "category",
-        "keyword",
-        F.coalesce(F.col("hits"), _long(0)).cast("long").alias("hits"),
-        F.coalesce(F.col("articles"), _long(0)).cast("long").alias("articles"),
+    scored = with_topic(articles.select("id", "summary"), lexicon, rule, default_label, score_col="best_score")
+    return scored.select("id", "category", "best_score")
+
+
+def lexicon_coverage(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per distinct (category, keyword): token hits and articles with a hit over all summaries."""
+    counts = _token_counts(articles)
+    per_article = counts.join(tokens_with_keywords(counts, lexicon), "lower").groupBy("id", "keyword").agg(F.sum("times").alias("hits"))
+    found = per_article.groupBy(F.col("keyword").alias("_lower")).agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("articles"))
+    rows = lexicon.select("category", "keyword", F.lower("keyword").alias("_lower")).distinct()
+    zero = F.lit(0).cast("long")
+    return rows.join(found, "_lower", "left").select(
+        "category", "keyword", F.coalesce("hits", zero).alias("hits"), F.coalesce("articles", zero).alias("articles")
     )

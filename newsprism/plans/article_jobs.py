@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.text import tokens
 from newsprism.functions.time import parse_timestamp
-from newsprism.operators import authors, dedup, entities, model, quality, term_joins, topics
+from newsprism.operators import authors, dedup, entities, model, quality, topics
 from newsprism.operators.enrich import ENRICHED_COLUMNS, annotate, fill_blanks
 from newsprism.operators.entities import LOC, ORG, PERSON
-from newsprism.operators.term_joins import TermFrames
 from newsprism.plans import inputs
 from newsprism.session import run_folder
 from newsprism.sinks.quarantine import write_quarantine
@@ -83,19 +82,13 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 def topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
     arts = inputs.articles(spark, folder)
-    terms = inputs.enrichment_terms(spark, folder)
-    if isinstance(terms, TermFrames):
-        return term_joins.topic_scores_by_joins(arts, terms)
-    return topics.topic_scores(arts, terms.lexicon)
+    return topics.topic_scores(arts, inputs.terms(spark, folder).lexicon)
 
 
 def _classify_job(spark: SparkSession, folder: str, rule: str, default_label: str | None) -> DataFrame:
     inputs.start(spark)
     arts = inputs.articles(spark, folder)
-    terms = inputs.enrichment_terms(spark, folder)
-    if isinstance(terms, TermFrames):
-        return term_joins.classify_by_joins(arts, terms, rule, default_label)
-    return topics.classify(arts, terms.lexicon, rule, default_label)
+    return topics.classify(arts, inputs.terms(spark, folder).lexicon, rule, default_label)
 
 
 def classify_topic(spark: SparkSession, folder: str, default_label: str | None = None) -> DataFrame:
@@ -109,20 +102,13 @@ def classify_topic_phrase(spark: SparkSession, folder: str, default_label: str |
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
     arts = inputs.articles(spark, folder)
-    terms = inputs.enrichment_terms(spark, folder)
-    if isinstance(terms, TermFrames):
-        return term_joins.lexicon_coverage_by_joins(arts, terms.lexicon)
-    return topics.lexicon_coverage(arts, terms.lexicon)
+    return topics.lexicon_coverage(arts, inputs.terms(spark, folder).lexicon)
 
 
 def _entity_job(spark: SparkSession, folder: str, column: str, labels: tuple[str, ...]) -> DataFrame:
-    """One entity column per article: by expressions, or by joins when the gazetteer is too large to embed."""
     inputs.start(spark)
     arts = inputs.articles(spark, folder)
-    terms = inputs.enrichment_terms(spark, folder)
-    if isinstance(terms, TermFrames):
-        return term_joins.entity_column_by_joins(arts, terms, column, labels)
-    return entities.entity_column(arts, terms.gazetteer, column, labels)
+    return entities.entity_column(arts, inputs.terms(spark, folder).gazetteer, column, labels)
 
 
 def entities_org(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,16 +126,13 @@ def entities_place(spark: SparkSession, folder: str) -> DataFrame:
 def keywords(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
     arts = inputs.articles(spark, folder)
-    terms = inputs.enrichment_terms(spark, folder)
-    if isinstance(terms, TermFrames):
-        return term_joins.keywords_by_joins(arts, terms)
-    return entities.keywords_column(arts, terms.word_classes)
+    return entities.keywords_column(arts, inputs.terms(spark, folder).word_classes)
 
 
 def fill_blank(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
     arts = inputs.articles(spark, folder).select("id", "summary")
-    filled = fill_blanks(annotate(arts, inputs.enrichment_terms(spark, folder)))
+    filled = fill_blanks(annotate(arts, inputs.terms(spark, folder)))
     return filled.select("id", "entity_company", "entity_people", "entity_place", "key_words", "category")
 
 
@@ -202,5 +185,5 @@ def summary_validation(spark: SparkSession, folder: str) -> DataFrame:
 def annotate_with_model(spark: SparkSession, folder: str) -> DataFrame:
     """Annotate every summary once with a model; here the term-table stand-in model."""
     inputs.start(spark)
-    prepared = inputs.terms(spark, folder)
-    return model.annotate_with_model(inputs.articles(spark, folder), lambda: model.TermTableModel(prepared))
+    stand_in = model.term_table_model(inputs.terms(spark, folder))
+    return model.annotate_with_model(inputs.articles(spark, folder), lambda: stand_in)

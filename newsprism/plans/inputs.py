@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsprism import tables
 from newsprism.operators.dedup import dedup_keep_first, keep_first
 from newsprism.operators.enrich import enrich_articles
-from newsprism.operators.term_joins import TermFrames
-from newsprism.operators.terms import TermTables, TermTableTooLarge, prepare_terms
+from newsprism.operators.terms import TermTables
 from newsprism.session import use_utc
 
 
@@ -31,34 +30,10 @@ def first_lines_with_socials(spark: SparkSession, folder: str) -> DataFrame:
     return keep_first(raw.select("id", "authors", "batch_id", "line_no"))
 
 
-_PREPARED: dict[tuple[str, str], TermTables] = {}
-
-
 def terms(spark: SparkSession, folder: str) -> TermTables:
-    """Term tables of a folder, read and prepared once per application."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _PREPARED:
-        _PREPARED[key] = prepare_terms(
-            tables.topic_lexicon(spark, folder), tables.gazetteer(spark, folder), tables.word_classes(spark, folder)
-        )
-    return _PREPARED[key]
-
-
-def lexicon(spark: SparkSession, folder: str):
-    return terms(spark, folder).lexicon
-
-
-def term_frames(spark: SparkSession, folder: str) -> TermFrames:
-    return TermFrames(tables.topic_lexicon(spark, folder), tables.gazetteer(spark, folder), tables.word_classes(spark, folder))
-
-
-def enrichment_terms(spark: SparkSession, folder: str) -> TermTables | TermFrames:
-    """Prepared term tables when they fit the embedding bound, else the tables themselves for the join path."""
-    try:
-        return terms(spark, folder)
-    except TermTableTooLarge:
-        return term_frames(spark, folder)
+    """The term tables of a folder; a job reads those that it matches with."""
+    return TermTables(tables.topic_lexicon(spark, folder), tables.gazetteer(spark, folder), tables.word_classes(spark, folder))
 
 
 def enriched(spark: SparkSession, folder: str, keep_authorless: bool = False) -> DataFrame:
-    return enrich_articles(articles(spark, folder), enrichment_terms(spark, folder), keep_authorless=keep_authorless)
+    return enrich_articles(articles(spark, folder), terms(spark, folder), keep_authorless=keep_authorless)

@@ -4,8 +4,8 @@ Both read a landing folder of Parquet files with the articles_raw columns, in
 landing order, and keep only each id's first line (see :mod:`first_seen`).
 
 * :func:`start_incremental_history` enriches each new article once and
-  appends it to year-partitioned Parquet history through the file sink,
-  whose commit log makes the appends exactly-once across restarts.
+  adds it to Parquet history, in a folder per micro-batch and year; a
+  replayed micro-batch replaces its own folder only.
 * :func:`start_trend` keeps the calendar-month topic trend.  Each micro-batch
   adds its new articles' counts to the previous totals and writes the whole
   (small) table as the version of that micro-batch; a replayed micro-batch
@@ -25,7 +25,7 @@ from newsprism.operators.enrich import enrich_articles
 from newsprism.operators.terms import TermTables
 from newsprism.operators.topics import with_topic
 from newsprism.session import path_exists, ship_package
-from newsprism.sinks.history import history_rows
+from newsprism.sinks.history import history_rows, write_history
 from newsprism.streaming.first_seen import first_per_key
 
 ARTICLE_LINE_COLUMNS = (
@@ -66,16 +66,15 @@ def start_incremental_history(
     available_now: bool = True,
     files_per_trigger: int = 16,
 ) -> StreamingQuery:
-    """Enrich each new article once and append its rows to year-partitioned history."""
+    """Enrich each new article once and add its rows to history, partitioned by micro-batch and year."""
     articles = _authors_names(first_lines(landed_lines(spark, landing, schema, files_per_trigger)))
-    rows = history_rows(enrich_articles(articles, terms))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", history)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year")
-        .outputMode("append")
-    )
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        write_history(history_rows(enrich_articles(batch, terms)), f"{history}/batch={epoch}", replace="all")
+        batch.unpersist()
+
+    writer = articles.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -119,13 +118,14 @@ def start_trend(
 ) -> StreamingQuery:
     """Maintain (month, category, n) over each id's first line as lines land."""
     articles = first_lines(landed_lines(spark, landing, schema, files_per_trigger))
-    classified = with_topic(articles.select("id", "summary", "published_at", "authors"), terms.lexicon)
-    rows = classified.select(
-        month_start(parse_timestamp("published_at")).alias("month"), "category", F.explode("authors").alias("_a")
-    ).drop("_a")
+    articles = articles.select("id", "summary", "published_at", "authors")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        delta = batch.groupBy("month", "category").agg(F.count(F.lit(1)).alias("n"))
+        batch.persist()
+        rows = with_topic(batch, terms.lexicon).select(
+            month_start(parse_timestamp("published_at")).alias("month"), "category", F.explode("authors")
+        )
+        delta = rows.groupBy("month", "category").agg(F.count(F.lit(1)).alias("n"))
         prior = latest_trend_version(spark, trend, before=epoch)
         previous = None
         if prior is not None:
@@ -138,7 +138,8 @@ def start_trend(
             .partitionBy("version")
             .parquet(trend)
         )
+        batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = articles.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsprism.operators import reports, topics, warehouse
 from newsprism.operators.dedup import dedup_keep_first
 from newsprism.operators.enrich import enrich_articles
-from newsprism.operators.terms import prepare_terms
+from newsprism.operators.terms import TermTables
 from newsprism.functions.time import parse_timestamp
 from newsprism.sinks.history import history_rows
 from tests.helpers import line, lines_df
@@ -71,7 +71,7 @@ def terms(spark):
     )
     gaz = spark.createDataFrame([(p, lab) for lab, ps in GAZETTEER.items() for p in ps], "phrase string, label string")
     words = spark.createDataFrame([(w, pos) for pos, ws in WORDS.items() for w in ws], "word string, pos string")
-    return prepare_terms(lex, gaz, words)
+    return TermTables(lex, gaz, words)
 
 
 def _leads(spark):

@@ -11,5 +11,6 @@ def test_term_table_model_equals_native_path(spark, data_root):
     arts = inputs.articles(spark, folder).select("id", "summary")
     terms = inputs.terms(spark, folder)
     native = annotate(arts, terms).select("id", "entity_company", "entity_people", "entity_place", "key_words", "category")
-    via_model = model.annotate_with_model(arts, lambda: model.TermTableModel(terms))
+    stand_in = model.term_table_model(terms)
+    via_model = model.annotate_with_model(arts, lambda: stand_in)
     assert rows_of(via_model) == rows_of(native)
