@@ -122,8 +122,8 @@ def _beta_prior(mean: float | None, variance: float | None, noise: float | None)
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measures and verdict of every document, without its text.
 
-    ``base_failed``; ``kept``: false if base_failed, else the verdict on its
-    host.  Rows are neither dropped nor merged; an empty table stays empty.
+    ``base_failed``; ``kept``: false if the document breaks any rule, else the
+    verdict on its host.  Rows are neither dropped nor merged; an empty table stays empty.
     """
     measured = materialize(with_measures(docs).drop("text"), "measures")
     return _join_hosts(measured, host_verdicts(measured, host), host)
@@ -143,4 +143,4 @@ def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
 def _join_hosts(measured: DataFrame, hosts: DataFrame, host: str) -> DataFrame:
     measured = without(measured, "base_failed", "kept", "failure_rate")
     joined = measured.join(hosts.select("host", "failure_rate", "host_kept"), measured[host].eqNullSafe(hosts["host"]), "left")
-    return joined.select(*[measured[f"`{c}`"] for c in measured.columns], base_failed().alias("base_failed"), "failure_rate", (~base_failed() & F.col("host_kept")).alias("kept"))
+    return joined.select(*[measured[f"`{c}`"] for c in measured.columns], base_failed().alias("base_failed"), "failure_rate", (~rule_failed() & F.col("host_kept")).alias("kept"))

@@ -65,6 +65,19 @@ def test_quality_measures(spark, docs, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_noisy_documents_of_good_hosts_are_dropped(spark):
+    good = [(i, " ".join(f"word{i}x{j}" for j in range(60)), "good.example") for i in range(20)]
+    # Made-up noise: symbols after most words, and one line over and over.
+    symbols = " ".join(f"word{j}***" for j in range(60))
+    lines = "\n".join(["same line"] * 5 + ["own"] + [" ".join(f"word{j}" for j in range(60))])
+    rows = [*good, (100, symbols, "good.example"), (101, lines, "good.example")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {r["doc_id"]: r for r in quality.judge(table).collect()}
+    assert not judged[100]["base_failed"] and not judged[101]["base_failed"]
+    assert {i for i, r in judged.items() if r["kept"]} == set(range(20))
+    assert {r["doc_id"] for r in quality.keep_good(table).collect()} == set(range(20))
+
+
 def test_line_dedup(docs, empty):
     got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[4] == ("four", 3, 2)
