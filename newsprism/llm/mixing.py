@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +20,6 @@ KEEP = 0.7
 # Raking ends when every margin is this close to its target.
 TOLERANCE = 1e-6
 MAX_SWEEPS = 200
-# Values of a margin with a smaller share of the tokens are raked as one.
-MIN_SHARE = 0.01
 
 _OTHER = "other"
 
@@ -42,78 +40,85 @@ def topic_of(found: Column, lexicon: DataFrame) -> Column:
     return bind(first, lambda keyword: F.coalesce(F.try_element_at(named, keyword), F.lit(_OTHER)))
 
 
-def margin_values(docs: DataFrame, margin: str) -> list[str]:
-    """The values that hold at least ``MIN_SHARE`` of the tokens, so at most 1 / MIN_SHARE of them."""
-    sums = materialize(docs.groupBy(_value(margin).alias("value")).agg(F.sum("n_tokens").alias("tokens")), "margin")
-    total = sums.agg(F.sum("tokens")).first()[0] or 0
-    return [r["value"] for r in sums.where((F.col("tokens") > 0) & (F.col("tokens") >= MIN_SHARE * total)).select("value").collect()]
+def tempered(cells: DataFrame, margin: str) -> DataFrame:
+    """Every value of a margin with its ``target`` share: in proportion to its present one to the power of ``TEMPER``."""
+    sums = materialize(cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")), "margin")
+    parts = F.pow("tokens", F.lit(TEMPER))
+    return sums.select(margin, (parts / sums.agg(F.sum(parts)).first()[0]).alias("target"))
 
 
-def _value(margin: str) -> Column:
-    return F.coalesce(F.col(margin).cast("string"), F.lit(""))
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Iterative proportional fitting: add ``gain``, with which the sums of tokens * gain over each margin are its targets.
 
-
-def tempered(shares: np.ndarray) -> np.ndarray:
-    """Target shares of a margin: in proportion to the present ones to the power of ``TEMPER``."""
-    parts = shares**TEMPER
-    return parts / parts.sum()
-
-
-def rake(tokens: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray]) -> np.ndarray:
-    """Iterative proportional fitting: weights of the cells whose sums over each margin have the target shares.
-
-    ``codes`` has, for each margin, the number of each cell's value, and
-    ``targets`` the share of each value.  The weights are scaled to one margin
-    after another until none is off by more than ``TOLERANCE``.
+    ``cells`` needs ``tokens``, all above 0, and a column for each margin;
+    ``targets`` has, for each margin, a table of its values and their ``target``
+    shares.  A cell's gain is the product of one factor per margin.  The factors
+    of one margin after another are fitted to the others until none changes by
+    more than ``TOLERANCE``.  Targets that contradict each other, as when each
+    source has one language, make the same changes come back in every sweep;
+    then it ends too, and the last margin meets its targets.
     """
-    weights, total = tokens.astype(float), tokens.sum()
+    factors = {m: target.withColumn("factor", F.lit(1.0)) for m, target in targets.items()}
+    worst = math.inf
     for _ in range(MAX_SWEEPS):
-        worst = 0.0
-        for code, target in zip(codes, targets, strict=True):
-            sums = np.bincount(code, weights, len(target))
-            scale = np.divide(target * total, sums, out=np.zeros(len(target)), where=sums > 0)
-            worst = max(worst, np.abs(scale[sums > 0] - 1).max(initial=0))
-            weights *= scale[code]
-        if worst <= TOLERANCE:
+        before, worst = worst, 0.0
+        for m in factors:
+            others = _with_gain(cells, {k: f for k, f in factors.items() if k != m})
+            sums = others.groupBy(m).agg(F.sum(F.col("tokens") * F.col("gain")).alias("sum"))
+            fitted = factors[m].join(sums, m).withColumn("new", F.col("target") / F.col("sum"))
+            change = F.abs(F.col("new") / F.col("factor") - 1)
+            factors[m] = materialize(fitted.select(m, "target", F.col("new").alias("factor"), change.alias("change")), "factors")
+            worst = max(worst, factors[m].agg(F.max("change")).first()[0])
+        if min(worst, abs(before - worst)) <= TOLERANCE:
             break
-    return weights
+    return _with_gain(cells, factors)
 
 
-def keep_probabilities(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
-    """Probabilities in proportion to weight per token, with which ``keep`` of all tokens are expected to stay.
+def _with_gain(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
+    cells = cells.withColumn("gain", F.lit(1.0))
+    for m, table in factors.items():
+        cells = cells.join(table.select(m, "factor"), m).withColumn("gain", F.col("gain") * F.col("factor")).drop("factor")
+    return cells
+
+
+def keep_probabilities(cells: DataFrame, keep: float) -> DataFrame:
+    """Add ``probability``, in proportion to ``gain``, with which ``keep`` of all tokens are expected to stay.
 
     None exceeds 1, so a cell that is too small for its target stays whole.
     """
-    gain = weights / np.maximum(tokens, 1)
-    low, high = 0.0, 1 / max(gain[gain > 0].min(initial=1.0), 1e-12)
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (tokens * np.minimum(1, middle * gain)).sum() < keep * tokens.sum() else (low, middle)
-    return np.minimum(1, high * gain)
+    wanted = keep * cells.agg(F.sum("tokens")).first()[0]
+    scale, n_full = 0.0, 0
+    # Each pass scales the other cells to what the full ones leave; this can only fill more of them.
+    while True:
+        whole = F.col("gain") * scale >= 1
+        row = cells.agg(
+            F.count_if(whole).alias("n_full"),
+            F.sum(F.when(whole, F.col("tokens")).otherwise(0)).alias("full"),
+            F.sum(F.when(whole, 0.0).otherwise(F.col("tokens") * F.col("gain"))).alias("free"),
+        ).first()
+        if not row["free"] or (scale and row["n_full"] <= n_full):
+            break
+        n_full = row["n_full"]
+        scale = max(scale, (wanted - row["full"]) / row["free"])
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("gain") * scale))
 
 
 def with_probabilities(docs: DataFrame, margins: Sequence[str] = MARGINS, keep: float = KEEP) -> DataFrame:
     """Add ``probability`` and ``kept`` to documents that have the margins, ``n_tokens`` and ``draw`` (0 to 1).
 
-    Values that hold less than ``MIN_SHARE`` of the tokens are raked together as
-    one, which bounds the cells by (1 + 1 / MIN_SHARE) to the number of margins;
-    only their sums are fitted on the Spark driver.  NULL counts as ''.  Cells
-    without tokens, such as those of empty texts only, are kept whole.
+    Every value of a margin has a target of its own, however small it is.  NULL
+    counts as ''.  Cells without tokens, such as those of empty texts only, are
+    kept whole.
     """
     docs = without(docs, "probability", "kept")
-    values = {m: margin_values(docs, m) for m in margins}
-    # Numbers stand for the values: 0 for the small ones, then one for each of the others.
-    codes = [F.coalesce(F.array_position(F.array(*[F.lit(v) for v in values[m]]).cast("array<string>"), _value(m)), F.lit(0)).cast("int") for m in margins]
-    docs = docs.withColumn("_cell", F.array(*codes))
-    rows = docs.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens")).collect()
-    if not rows:
-        return docs.drop("_cell").withColumns({"probability": F.lit(1.0), "kept": F.lit(True)})
-    tokens, numbers = np.array([r["tokens"] for r in rows]), np.array([r["_cell"] for r in rows]).T
-    shares = [np.bincount(c, tokens, len(values[m]) + 1) / max(tokens.sum(), 1) for c, m in zip(numbers, margins, strict=True)]
-    found = keep_probabilities(tokens, rake(tokens, numbers, [tempered(s) if s.any() else s for s in shares]), keep)
-    found[tokens == 0] = 1.0
-    cells = docs.sparkSession.createDataFrame([(r["_cell"], float(p)) for r, p in zip(rows, found, strict=True)], "_cell array<int>, probability double")
-    joined = docs.join(materialize(cells, "probabilities"), "_cell").drop("_cell")
+    keys = {f"_{m}": F.coalesce(F.col(m).cast("string"), F.lit("")) for m in margins}
+    docs = docs.withColumns(keys)
+    cells = materialize(docs.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
+    if cells.isEmpty():
+        return docs.drop(*keys).withColumns({"probability": F.lit(1.0), "kept": F.lit(True)})
+    gains = materialize(rake(cells, {m: tempered(cells, m) for m in keys}), "gains")
+    found = keep_probabilities(gains, keep).select(*keys, "probability")
+    joined = docs.join(found, [*keys], "left").drop(*keys).withColumn("probability", F.coalesce("probability", F.lit(1.0)))
     return joined.withColumn("kept", F.col("draw") < F.col("probability"))
 
 

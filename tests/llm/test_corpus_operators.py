@@ -186,17 +186,29 @@ def test_myers_distance_equals_the_table():
 
 def test_raking_meets_all_margins(spark, docs, empty):
     rng = np.random.default_rng(11)
-    tokens, codes = rng.integers(1, 100, 24), [np.arange(24) % 4, np.arange(24) // 4]
-    targets = [np.array([0.1, 0.2, 0.3, 0.4]), np.full(6, 1 / 6)]
-    weights = mixing.rake(tokens, codes, targets)
-    for code, target in zip(codes, targets, strict=True):
-        assert np.bincount(code, weights) / weights.sum() == pytest.approx(target, abs=1e-4)
+    cells = spark.createDataFrame([(i % 4, i // 4, int(n)) for i, n in enumerate(rng.integers(1, 100, 24))], "a int, b int, tokens long")
+    targets = {"a": [0.1, 0.2, 0.3, 0.4], "b": [1 / 6] * 6}
+    tables = {m: spark.createDataFrame(list(enumerate(t)), f"{m} int, target double") for m, t in targets.items()}
+    raked = [r.asDict() for r in mixing.rake(cells, tables).collect()]
+    for margin, target in targets.items():
+        weights = np.bincount([r[margin] for r in raked], [r["tokens"] * r["gain"] for r in raked])
+        assert weights / weights.sum() == pytest.approx(target, abs=1e-4)
     lexicon = spark.createDataFrame([("word5", "numbers")], "keyword string, category string")
     sample = mixing.sample_to_targets(docs, lexicon)
     assert sample.columns == docs.columns and sample.count() <= len(ROWS)
     assert mixing.sample_to_targets(empty, lexicon).count() == 0
 
 
+def test_every_small_source_has_its_own_target(spark):
+    tokens = {"hot": 150_000} | {f"small{i}": 1000 for i in range(300)}
+    docs = spark.createDataFrame([(s, "en", "other", n, 0.5) for s, n in tokens.items()], "source string, lang string, topic string, n_tokens long, draw double")
+    expected = {r["source"]: r["n_tokens"] * r["probability"] for r in mixing.with_probabilities(docs, keep=0.5).collect()}
+    parts = {s: n**mixing.TEMPER for s, n in tokens.items()}
+    assert sum(expected.values()) == pytest.approx(0.5 * sum(tokens.values()))
+    for source in ("hot", "small7"):
+        assert expected[source] / sum(expected.values()) == pytest.approx(parts[source] / sum(parts.values()), rel=1e-4)
+
+
 def test_warc_round_trip_and_damage(spark, tmp_path):
     # Made-up pages: two with equal content, an empty one, a URL with a line break.
     pages = [("urn:x:1", 1, "http://a.example/\r\nX: y", b"same"), ("urn:x:2", 2, None, b"same"), ("urn:x:3", 3, "http://b.example/", None)]
