@@ -5,33 +5,26 @@ Planning makes one input partition per page (offset, page size) between
 feed for its record count with one small request.  Executors fetch their pages,
 so no record passes through the driver.  Each fetch is retried a bounded
 number of times: a throttled response (HTTP 429) waits ``throttle_seconds``,
-a server error waits with exponential backoff from ``backoff_seconds``, and a
-page that still fails fails the task.  HTTP 404 means the page does not exist
+a server error or a response without a ``results`` list waits with exponential
+backoff from ``backoff_seconds``, and a page that still fails fails the task.  HTTP 404 means the page does not exist
 and yields no record.
 
 Rows carry the record's feed ``position`` (page offset plus index) and the
 typed raw-zone columns; records that are not objects with an integer id are
 skipped.
 
-Options: ``url`` (feed root, ``http(s)://...`` or ``saved:<folder>``), ``kind``
+Options: ``url`` (feed root, ``http(s)://...``), ``kind``
 (``articles``, ``blogs`` or ``reports``), ``offset`` (default 0), ``limit``,
 ``page_size`` (default 100), ``max_partitions`` (caps concurrent requests by
 grouping pages), ``max_attempts`` (default 3), ``backoff_seconds`` (default 2),
 ``throttle_seconds`` (default 60), ``timeout_seconds`` (default 30), and ``pages``
 (``offset:limit`` pairs separated by commas) to fetch exactly those requests,
 as when re-fetching the pages of an earlier run.
-
-A ``saved:<folder>`` URL reads responses saved as
-``<folder>/feed=<kind>/request_offset=<o>/attempt=<a>/*`` (one JSON line with
-``http_status`` and ``body``), served in attempt order, so that paging and
-retries can be replayed without a network.
 """
 
 from __future__ import annotations
 
-import glob
 import json
-import os
 import time
 import urllib.error
 import urllib.request
@@ -98,28 +91,7 @@ class HttpTransport:
             raise FeedError(f"cannot reach {url}: {e}") from e
 
 
-class SavedTransport:
-    """Serves saved responses of one (feed, offset) in attempt order; a missing attempt is a 404."""
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def fetch(self, kind: str, offset: int, limit: int, attempt: int) -> tuple[int, str | None]:
-        pattern = os.path.join(self.folder, f"feed={kind}", f"request_offset={offset}", f"attempt={attempt}", "*")
-        for path in sorted(glob.glob(pattern)):
-            if os.path.basename(path).startswith(("_", ".")):
-                continue
-            with open(path, encoding="utf-8") as fh:
-                for text in fh:
-                    if text.strip():
-                        saved = json.loads(text)
-                        return int(saved["http_status"]), saved.get("body")
-        return 404, None
-
-
 def transport_for(url: str, timeout: float):
-    if url.startswith("saved:"):
-        return SavedTransport(url[len("saved:"):])
     if url.startswith(("http://", "https://")):
         return HttpTransport(url, timeout)
     raise ValueError(f"unsupported feed url {url!r}")
@@ -147,9 +119,12 @@ class FeedReader(DataSourceReader):
             status, body = transport.fetch(self.kind, offset, limit, attempt)
             if status == 200:
                 try:
-                    return json.loads(body)
+                    page = json.loads(body)
                 except (TypeError, ValueError):
-                    status = 502
+                    page = None
+                if isinstance(page, dict) and isinstance(page.get("results"), list):
+                    return page
+                status = 502
             elif status == 404:
                 return None
             if attempt < self.max_attempts:
@@ -160,8 +135,11 @@ class FeedReader(DataSourceReader):
         if self.limit is not None:
             return self.offset + self.limit
         first = self._fetch(transport_for(self.url, self.timeout), self.offset, 1)
-        count = int((first or {}).get("count") or 0)
-        return max(self.offset, count)
+        if first is None:
+            return self.offset
+        if not isinstance(first.get("count"), int):
+            raise FeedError(f"{self.kind}: the feed does not state its record count")
+        return max(self.offset, first["count"])
 
     def _pages(self) -> list[tuple[int, int]]:
         if self.explicit:
@@ -182,11 +160,8 @@ class FeedReader(DataSourceReader):
     def read(self, partition: PageRange):
         transport = transport_for(self.url, self.timeout)
         for offset, limit in partition.pages:
-            page = self._fetch(transport, offset, limit)
-            results = page.get("results") if isinstance(page, dict) else None
-            if not isinstance(results, list):
-                continue
-            for i, rec in enumerate(results):
+            page = self._fetch(transport, offset, limit) or {"results": []}
+            for i, rec in enumerate(page["results"]):
                 row = record_row(offset + i, rec, self.kind)
                 if row is not None:
                     yield row
