@@ -24,20 +24,38 @@ MAX_SWEEPS = 200
 _OTHER = "other"
 
 
-def topic_of(found: Column, lexicon: DataFrame) -> Column:
-    """Category of the first of the words that is a lexicon keyword, else 'other'.
+def topic_of(text: Column, lexicon: DataFrame) -> Column:
+    """Category of the first lexicon keyword in the text, else 'other'.
 
-    ``lexicon`` needs ``keyword`` and ``category``; where a keyword has several
-    categories, the smallest name counts, and keywords of several words never
-    match.  It is a word list and read whole.
+    ``lexicon`` needs ``keyword`` and ``category``; it is a word list and read
+    whole.  Keywords of one or more words match in any case and with any
+    punctuation around or between the words.  Of keywords that start at the same
+    word the longest counts, and of several categories the smallest name.
     """
-    rows = lexicon.select(F.lower(F.trim("keyword")).alias("keyword"), "category").where("keyword <> '' and category is not null")
-    categories = dict(rows.groupBy("keyword").agg(F.min("category")).collect())
-    if not categories:
+    keyword = _plain_words(F.col("keyword"))
+    rows = lexicon.select(F.array_join(keyword, " ").alias("keyword"), F.size(keyword).alias("n"), "category").where("n > 0 and category is not null")
+    rows = rows.groupBy("keyword", "n").agg(F.min("category").alias("category")).collect()
+    if not rows:
         return F.lit(_OTHER)
-    named = F.create_map(*[F.lit(x) for pair in categories.items() for x in pair])
-    first = F.get(F.array_intersect(found, F.array(*map(F.lit, categories))), 0)
-    return bind(first, lambda keyword: F.coalesce(F.try_element_at(named, keyword), F.lit(_OTHER)))
+    named = F.create_map(*[F.lit(x) for r in rows for x in (r["keyword"], r["category"])])
+
+    def first(found: Column, n: int) -> Column:
+        keywords = F.array(*[F.lit(r["keyword"]) for r in rows if r["n"] == n])
+        runs = found if n == 1 else F.transform(found, lambda word, i: F.concat_ws(" ", word, *[F.get(found, i + k) for k in range(1, n)]))
+
+        def place(runs: Column, hit: Column) -> Column:
+            return F.when(hit.isNotNull(), F.struct(F.array_position(runs, hit).alias("at"), F.lit(-n).alias("n"), hit.alias("keyword")))
+
+        return bind(runs, lambda r: bind(F.get(F.array_intersect(r, keywords), 0), lambda hit: place(r, hit)))
+
+    lengths = sorted({r["n"] for r in rows})
+    earliest = bind(_plain_words(text), lambda found: F.array_min(F.array(*[first(found, n) for n in lengths])))
+    return bind(earliest, lambda e: F.coalesce(F.try_element_at(named, e["keyword"]), F.lit(_OTHER)))
+
+
+def _plain_words(text: Column) -> Column:
+    """Runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def tempered(cells: DataFrame, margin: str) -> DataFrame:
@@ -126,8 +144,8 @@ def measured(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``topic``, ``n_tokens`` (words) and ``draw``, a number from 0 to 1 that depends on id and text only."""
     draw = F.pmod(F.xxhash64(row_key(), F.lit("draw")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     docs = without(docs, "topic", "n_tokens", "draw")
-    found = words(F.lower(text_or_empty()))
-    return docs.withColumns({"topic": topic_of(found, lexicon), "n_tokens": F.size(found).cast("long"), "draw": draw})
+    n_tokens = F.size(words(text_or_empty())).cast("long")
+    return docs.withColumns({"topic": topic_of(text_or_empty(), lexicon), "n_tokens": n_tokens, "draw": draw})
 
 
 def sample_to_targets(docs: DataFrame, lexicon: DataFrame, keep: float = KEEP) -> DataFrame:

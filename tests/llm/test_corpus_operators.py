@@ -199,6 +199,13 @@ def test_raking_meets_all_margins(spark, docs, empty):
     assert mixing.sample_to_targets(empty, lexicon).count() == 0
 
 
+def test_topics_come_from_words_and_phrases_in_any_punctuation(spark):
+    lexicon = spark.createDataFrame([("Launch", "rockets"), ("launch window", "dates"), ("sea ice", "earth"), ("ice", "cold")], "keyword string, category string")
+    texts = {"The (launch), at last": "rockets", "a launch\nwindow; then sea ice": "dates", "Sea-ice and a launch": "earth", "launches": "other", "window, ice": "cold", None: "other"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["text"]: r["topic"] for r in mixing.measured(docs, lexicon).collect()} == texts
+
+
 def test_every_small_source_has_its_own_target(spark):
     tokens = {"hot": 150_000} | {f"small{i}": 1000 for i in range(300)}
     docs = spark.createDataFrame([(s, "en", "other", n, 0.5) for s, n in tokens.items()], "source string, lang string, topic string, n_tokens long, draw double")
