@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +80,52 @@ KNOWN_TEXTS = [
 ]
 
 
+# How works name their license, besides its SPDX identifier.
+NAMES = {
+    "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
+    "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"],
+    "Artistic-1.0-Perl": [],
+}
+_GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "GFDL": "Free Documentation License"}
+for _id in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "GFDL-1.2", "GFDL-1.3"):
+    _short, _version = _id.split("-")
+    _names = [f"the GNU {_GNU[_short]}", f"the GNU {_short}", f"the {_short}"]
+    NAMES[_id] = [f"{name}{v}" for name in _names for v in (f", version {_version.removesuffix('.0')}", f" version {_version}", f" v{_version.removesuffix('.0')}", f" v{_version}")]
+for _short, _long in {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives", "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+    NAMES[f"CC-{_short}-4.0"] = [f"CC {_short} 4.0", f"a Creative Commons Attribution{_long} 4.0 International License", f"the Creative Commons Attribution{_long} 4.0 International License"]
+
+NOTICES = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.", "This software is licensed under {}.", "This project is licensed under {}."]
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """License and text of every file in ``license_texts``, named by the license and, after '_', a variant.
+
+    Texts are given as they are and in the forms they often take: without what
+    follows their terms, and with list items that have no numbers.
+    """
+    found = []
+    for file in sorted(resources.files("newsprism.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0]
+        forms = {text, terms, terms.removesuffix("END OF TERMS AND CONDITIONS")}
+        if name.startswith("BSD"):
+            forms.add(re.sub(r"(?m)^\d\. ", "* ", text))
+        found += [(name, form) for form in sorted(forms)]
+    return found
+
+
 def known_texts(spark: SparkSession) -> DataFrame:
     """The license texts and notices that come with the library: license, text."""
-    texts = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in KNOWN_TEXTS])
+    notices = [(key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES]
+    tags = [(key, f"SPDX-License-Identifier: {key}{end}") for key in NAMES for end in (["", "-only", "-or-later"] if key.split("-")[0] in _GNU else [""])]
+    every = dict.fromkeys([*KNOWN_TEXTS, *license_texts(), *notices, *tags])
+    texts = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in every])
     return spark.range(1).select(F.inline(texts))
 
 

@@ -246,6 +246,16 @@ def test_license_scan(spark, docs):
     assert licenses.scan_licenses(docs, licenses.known_texts(spark)).count() == 0
 
 
+def test_whole_license_texts_and_their_notices_are_found(spark):
+    texts = licenses.license_texts()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0"} <= {name for name, _ in texts}
+    texts += [("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("GPL-2.0", "Released under the GNU GPL v2"), ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause")]
+    # In upper case and below a made-up copyright line.
+    docs = [(i, "Copyright (c) 2020 Some Body\n" + text.upper()) for i, (_, text) in enumerate(texts)]
+    found = licenses.scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"), licenses.known_texts(spark)).where("scope = 'document'")
+    assert sorted((r["doc_id"], r["license"]) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_toxicity_learns_and_scores_whole_texts(spark, docs):
     rng = np.random.default_rng(13)
     plain = [" ".join(rng.choice(["stone", "river", "cloud", "grass", "lamp"], 30)) for _ in range(400)]
