@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.llm import quality, sharding
+from newsprism.llm import quality, sharding, whitening
+from newsprism.llm.collocations import mine_phrases
 from newsprism.llm.columns import text_or_empty
 from newsprism.llm.decontamination import find_items
 from newsprism.llm.licenses import known_texts, scan_licenses
 from newsprism.llm.line_dedup import drop_repeated_lines
 from newsprism.llm.mixing import measured, with_probabilities
 from newsprism.llm.near_dedup import near_duplicate_classes
+from newsprism.llm.set_join import linked_texts
 from newsprism.llm.substring_dedup import drop_repeated_passages
 from newsprism.llm.toxicity import add_scores, fit
 from newsprism.llm.warc import read_archives, write_archives
@@ -114,3 +116,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     params = fit(documents, read_table(spark, folder, "labels").where(~held_out))
     scored = add_scores(documents, params)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the leading principal components, scaled to unit variance, and how well that worked."""
+    vectors = whitening.fixed_point(read_table(spark, folder, "embeddings"))
+    found = whitening.fit(vectors)
+    shares = [float(v / found.trace) for v in found.values] if found else []
+    explained = F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("component") - 1)
+    return whitening.whiten(vectors, found).select(
+        "vec_id",
+        "component",
+        F.lit(found.n if found else None).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained.alias("explained"),
+        F.lit(found.identity_error if found else None).cast("double").alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, folder, "documents"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of documents that each belongs to by links between texts with nearly the same word triples."""
+    return linked_texts(read_table(spark, folder, "documents"))

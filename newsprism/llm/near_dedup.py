@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsprism.llm.columns import row_key
 from newsprism.llm.components import connected_components
 from newsprism.llm.perfect_hash import mix
-from newsprism.llm.substring_dedup import _WordHashes, run_hashes
+from newsprism.llm.word_arrays import WordHashes, run_hashes
 from newsprism.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -201,7 +201,7 @@ def _by_rare_shingles(left: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray], list[bytes]]]:
     """Id and row key, shingle hashes, and words joined by spaces, for some texts at a time."""
-    hashes, ids, found, plain, size = _WordHashes(), [], [], [], 0
+    hashes, ids, found, plain, size = WordHashes(), [], [], [], 0
     for batch in batches:
         for doc_id, row, text in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "_row", "text")], strict=True):
             words = (text or b"").split()

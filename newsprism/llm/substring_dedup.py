@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.columns import text_or_empty, without
 from newsprism.llm.perfect_hash import mix
+from newsprism.llm.word_arrays import BASE, WordHashes, ranges, run_hashes, smallest_at
 from newsprism.session import ship_package
 
 # Repeats of at least this many words are removed.
@@ -25,7 +25,6 @@ GROUP_WINDOWS = 4_000_000
 # Bytes of text per word, a little less than usual.
 WORD_BYTES = 6
 
-_BASE = 0x9E3779B97F4A7C15 & ~7 | 5
 _NO_ID = -(2**63)  # stands for a NULL doc_id, which is below all others
 
 
@@ -73,41 +72,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     return cut.select(*[F.col(f"`{c}`") for c in docs.columns], "n_words", "removed")
 
 
-class _WordHashes(dict):
-    """64-bit hash of each word, kept for the words seen lately."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of ``length`` words, put together from runs of 1, 2, 4, ... words."""
-    total, done, power, n = np.zeros(max(len(words) - length + 1, 0), np.uint64), 0, words, 1
-    while n <= length:
-        if length & n:
-            total += power[done : done + len(total)] * np.uint64(pow(_BASE, done, 2**64))
-            done += n
-        power = power[: max(len(power) - n, 0)] + power[n:] * np.uint64(pow(_BASE, n, 2**64))
-        n *= 2
-    return mix(total)
-
-
-def smallest_at(values: np.ndarray, width: int) -> np.ndarray:
-    """Where the first smallest of each ``width`` neighbouring values is."""
-    at, n = np.arange(len(values)), 1
-    while n < width:
-        step = min(n, width - n)
-        left, right = at[: len(at) - step], at[step:]
-        at, n = np.where(values[right] < values[left], right, left), n + step
-    return at
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Documents, variants, words per text and word hashes of some texts, in the order of documents."""
-    hashes, texts, words = _WordHashes(), [], 0
+    hashes, texts, words = WordHashes(), [], 0
     for batch in batches:
         for doc, variant, text in zip(*[batch.column(c).to_pylist() for c in ("_doc", "_variant", "text")], strict=True):
             found = (text or b"").split()
@@ -155,7 +122,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Record
         own = np.searchsorted(known[0], np.arange(len(docs) + 1))
         for g in np.flatnonzero(np.diff(cuts)):
             chosen = order[cuts[g] : cuts[g + 1]]
-            inside = _ranges(head[chosen], length[chosen])
+            inside = ranges(head[chosen], length[chosen])
             here, per_text = np.unique(text[head[chosen]], return_counts=True)
             regular = [[len(here), len(chosen)], np.diff(docs[here], prepend=0), variants[here], per_text, place[head[chosen]], length[chosen]]
             random = anchor[chosen].tobytes() + (windows[inside] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()
@@ -187,12 +154,6 @@ def _unpack(data: bytes) -> tuple[np.ndarray, ...]:
     return tuple(np.split(flat[2:], np.cumsum([texts, texts, texts, runs])))
 
 
-def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges, one range after another."""
-    ends = np.cumsum(length)
-    return np.repeat(first - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def _in_smaller(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether an equal window lies in a smaller document."""
     if not windows.size:
@@ -224,8 +185,8 @@ def _extend(table: pa.Table) -> pa.Table:
         anchors = np.frombuffer(random, np.uint64, len(place))
         extensions = np.frombuffer(random, np.uint32, offset=8 * len(place)).astype(np.uint64)
         run_of = np.repeat(np.arange(len(place)), length)
-        windows = mix(anchors[run_of] + extensions * np.uint64(_BASE))
-        parts.append((np.cumsum(docs), variants, np.repeat(np.arange(len(docs)), per_text)[run_of], _ranges(place, length), windows))
+        windows = mix(anchors[run_of] + extensions * np.uint64(BASE))
+        parts.append((np.cumsum(docs), variants, np.repeat(np.arange(len(docs)), per_text)[run_of], ranges(place, length), windows))
 
     names = ("_doc", "_variant", "spans")
     results = {n: [] for n in names}
