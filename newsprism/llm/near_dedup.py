@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsprism.llm.columns import row_key
 from newsprism.llm.components import connected_components
 from newsprism.llm.perfect_hash import mix
-from newsprism.llm.word_arrays import WordHashes, run_hashes
+from newsprism.llm.word_arrays import run_hashes, word_hashes
 from newsprism.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -23,13 +23,14 @@ MIN_SHARED = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
 # 16 bands of 4 registers miss about 2 in 10,000 pairs at a similarity of 0.8.
 BANDS, BAND_REGISTERS = 16, 4
 REGISTERS = BANDS * BAND_REGISTERS
-# Members of a bucket that the others are compared with in one round.
-PIVOTS = 4
 # Rounds over the bands' buckets; what they leave open is settled by shared rare shingles.
 BAND_ROUNDS = 2
 # Counters that tell frequent shingles from rare ones.
 COUNTERS = 1 << 20
 
+# Whether each of 1024 hash ranges holds an odd number of a text's shingles, as bits of so many columns.
+ODD = tuple(f"odd{i}" for i in range(16))
+
 _BLOCK_SHINGLES = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MASK = np.uint64(0xFFFFFFFF)
@@ -46,11 +47,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     without words, NULL included, are equal.
 
     Equal texts are merged first.  The others meet in the buckets of their
-    signature's bands, where all are compared with a few pivots: first with the
-    members that have most company in all their buckets, as the original of
-    many copies has, then with those that have least.  Buckets whose members
-    are in one class by then are settled, so a large group of copies costs a
-    few comparisons for each.  Classes of the other buckets meet again wherever
+    signature's bands, where each is compared with one other text: that with
+    most company in all its buckets, as the original of many copies has.  The
+    classes so found are compared with one more text each.  Buckets whose members
+    are in one class by then are settled, so a large group of copies costs about
+    one comparison for each.  Classes of the other buckets meet again wherever
     members share one of their rarest shingles, which alike texts always do
     (see ``rarest``), and all pairs are compared that can be alike by the
     places that the shingle has among the rarest of both.
@@ -68,7 +69,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     member = materialize(member.join(shared, "bucket"), "members")
     # How much company a text has in all its buckets: the original of many copies has the most.
     company = materialize(member.groupBy("node").agg(F.sum("members").alias("company")), "company")
-    # Each row of "open" is a member that has not been a pivot of its bucket yet.
     open_ = materialize(member.join(company, "node").select("bucket", "node", F.col("node").alias("label"), "size", "company"), "members")
     wanted = open_.select(F.col("node").alias("at")).distinct().join(signed.select("at", "doc_id", "_row"), "at")
     found = texts.join(wanted.withColumnRenamed("doc_id", "_id"), "_row").where(F.col("doc_id").eqNullSafe(F.col("_id"))).select(F.col("at").alias("doc_id"), "_row", "text")
@@ -100,12 +100,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _compare(labels: DataFrame, open_: DataFrame, shingles: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Compare the members of unsettled buckets with new pivots and merge the classes of those alike.
-
-    Returns the labels, and the members that are still to be pivots.
-    """
-    pairs, open_ = _next_pairs(open_, turn)
-    return _merge(pairs, shingles, labels, open_)
+    """Compare each class of the unsettled buckets with another one and merge those alike; returns labels and open members."""
+    open_ = materialize(open_.join(_unsettled(open_), "bucket", "left_semi"), "members")
+    return _merge(_next_pairs(open_, turn), shingles, labels, open_)
 
 
 def _settle(labels: DataFrame, left: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -113,15 +110,20 @@ def _settle(labels: DataFrame, left: DataFrame, shingles: DataFrame) -> DataFram
 
     Of two texts of n and m shingles whose rarest shared one has i and j rarer
     ones before it, no more than the smaller of n - i and m - j are shared.
-    Alike texts share ``MIN_SHARED`` * (n + m) at least.
+    Alike texts share ``MIN_SHARED`` * (n + m) at least.  Among many copies of a
+    text that is not there itself, most pairs fall a little short of that; a few
+    bits on which hash ranges hold an odd number of shingles rule them out.
     """
     members = _by_rare_shingles(left, shingles).withColumn("room", F.col("size") - F.col("place") - MIN_SHARED * F.col("size") + 1e-6)
-    classes = materialize(members.groupBy("bucket", "label").agg(F.max("room").alias("room"), F.min("size").alias("size")), "classes")
-    pairs = _ends(classes, "a").join(_ends(classes, "b"), "bucket").where(F.col("label_a") < F.col("label_b")).where(_room_allows())
+    # A class of one text is known as well as the text; a larger one only by what its members allow at most.
+    known = [F.when(F.count("*") == 1, F.max(c)).alias(c) for c in ODD]
+    classes = members.groupBy("bucket", "label").agg(F.max("room").alias("room"), F.min("size").alias("size"), *known)
+    classes = materialize(classes, "classes")
+    pairs = _ends(classes, "a").join(_ends(classes, "b"), "bucket").where(F.col("label_a") < F.col("label_b")).where(_room_allows() & _odd_allow())
     pairs = materialize(pairs.select("bucket", "label_a", "label_b"), "class-pairs")
-    members = members.select("bucket", "label", "node", "size", "room")
+    members = members.select("bucket", "label", "node", "size", "room", *ODD)
     met = _ends(members, "a").join(pairs, ["bucket", "label_a"]).join(_ends(members, "b"), ["bucket", "label_b"])
-    met = met.where(_room_allows() & _sizes_allow("size_a", "size_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "label_a", "label_b")
+    met = met.where(_room_allows() & _sizes_allow("size_a", "size_b") & _odd_allow()).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "label_a", "label_b")
     return _merge(materialize(met.distinct(), "pairs"), shingles, labels)[0]
 
 
@@ -133,6 +135,12 @@ def _room_allows() -> Column:
     return (F.col("room_a") >= MIN_SHARED * F.col("size_b")) & (F.col("room_b") >= MIN_SHARED * F.col("size_a"))
 
 
+def _odd_allow() -> Column:
+    """Whether texts differ in few enough hash ranges by an odd number of shingles; each such range holds one that is not shared."""
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ODD), F.lit(0))
+    return F.coalesce(apart <= (1 - 2 * MIN_SHARED) * (F.col("size_a") + F.col("size_b")) + 1e-6, F.lit(True))
+
+
 def _sizes_allow(a: str, b: str) -> Column:
     return F.least(a, b) >= MIN_SIMILARITY * F.greatest(a, b)
 
@@ -159,26 +167,19 @@ def _unsettled(open_: DataFrame) -> DataFrame:
     return open_.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
 
 
-def _next_pairs(open_: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members in unsettled buckets with new pivots, and the members that are still to be pivots.
+def _next_pairs(open_: DataFrame, turn: int) -> DataFrame:
+    """For each class in an unsettled bucket, one pair of a member with a text of another class.
 
-    Pivots are drawn from different classes, so that a few texts among many
-    copies of another soon are pivots.
+    In the first round, that text is the one with most company in the buckets of
+    the class, later any.  So there are no more pairs than classes.
     """
-    slot = F.pmod(F.xxhash64("label", "bucket", F.lit(turn)), F.lit(PIVOTS))
-    rank = F.col("company") if turn == 0 else -F.col("company")
-    drawn = open_.groupBy("bucket", slot.alias("slot")).agg(
-        F.max_by(F.struct("node", "label", "size"), rank).alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high")
-    )
-    buckets = drawn.groupBy("bucket").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("pivot").alias("pivots"))
-    buckets = materialize(buckets.where("low < high").select("bucket", "pivots"), "pivots")
-    joined = open_.join(buckets, "bucket")
-    rest = materialize(joined.where(~F.array_contains("pivots.node", F.col("node"))).select(open_.columns), "members")
-    pairs = joined.select("node", "label", "size", F.explode("pivots").alias("pivot")).where(F.col("label") != F.col("pivot.label"))
-    pairs = pairs.where(_sizes_allow("size", "pivot.size"))
-    ends = F.array_sort(F.array(F.struct("node", "label"), F.struct("pivot.node", "pivot.label")))
-    pairs = pairs.select(ends.alias("ends")).select(*[F.col("ends")[i][k].alias(n) for i, k, n in ((0, "node", "a"), (1, "node", "b"), (0, "label", "label_a"), (1, "label", "label_b"))])
-    return materialize(pairs.distinct(), "pairs"), rest
+    rank = F.col("company") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    leaders = open_.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "node", "label", "size")).alias("leader"))
+    met = open_.join(leaders, "bucket").where((F.col("label") != F.col("leader.label")) & _sizes_allow("size", "leader.size"))
+    best = met.groupBy("label").agg(F.max(F.struct("leader", "node")).alias("best"))
+    ends = F.array_sort(F.array(F.struct("best.node", "label"), F.struct("best.leader.node", "best.leader.label")))
+    pairs = best.select(ends.alias("ends")).select(*[F.col("ends")[i][k].alias(n) for i, k, n in ((0, "node", "a"), (1, "node", "b"), (0, "label", "label_a"), (1, "label", "label_b"))])
+    return materialize(pairs.distinct(), "pairs")
 
 
 def _by_rare_shingles(left: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -194,21 +195,20 @@ def _by_rare_shingles(left: DataFrame, shingles: DataFrame) -> DataFrame:
     counts = np.zeros(COUNTERS, np.int64)
     counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     shared = left.sparkSession.sparkContext.broadcast(counts)
-    buckets = own.mapInArrow(lambda batches: _rarest(batches, shared.value), "node long, bucket long, place long")
-    open_ = materialize(buckets.join(left, "node").select("bucket", "node", "label", "size", "place"), "members")
+    buckets = own.mapInArrow(lambda batches: _rarest(batches, shared.value), "node long, bucket long, place long, " + ", ".join(f"{c} long" for c in ODD))
+    open_ = materialize(buckets.join(left, "node").select("bucket", "node", "label", "size", "place", *ODD), "members")
     return materialize(open_.join(_unsettled(open_), "bucket", "left_semi"), "members")
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray], list[bytes]]]:
-    """Id and row key, shingle hashes, and words joined by spaces, for some texts at a time."""
-    hashes, ids, found, plain, size = WordHashes(), [], [], [], 0
+    """Id and row key, shingle hashes, and word hashes, for some texts at a time."""
+    ids, found, plain, size = [], [], [], 0
     for batch in batches:
         for doc_id, row, text in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "_row", "text")], strict=True):
-            words = (text or b"").split()
-            values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+            words = word_hashes(text)
             ids.append((doc_id, row))
-            found.append(run_hashes(values, min(SHINGLE_WORDS, len(words)) or 1))
-            plain.append(b" ".join(words))
+            found.append(run_hashes(words, min(SHINGLE_WORDS, len(words)) or 1))
+            plain.append(words.tobytes())
             size += len(words)
             if size >= _BLOCK_SHINGLES:
                 yield ids, found, plain
@@ -273,8 +273,12 @@ def rarest(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for node, packed in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
-            keys = rarest(np.frombuffer(packed.as_buffer(), np.uint32), counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node)), pa.array(keys.view(np.int64)), pa.array(np.arange(len(keys)))], names=["node", "bucket", "place"])
+            values = np.frombuffer(packed.as_buffer(), np.uint32)
+            keys = rarest(values, counts)
+            odd = np.bincount((mix(numbered(values)) >> np.uint64(54)).astype(np.int64), minlength=64 * len(ODD)) % 2
+            bits = [pa.array(np.full(len(keys), b)) for b in np.packbits(odd.astype(bool)).view(np.int64)]
+            columns = [pa.array(np.full(len(keys), node)), pa.array(keys.view(np.int64)), pa.array(np.arange(len(keys))), *bits]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "bucket", "place", *ODD])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

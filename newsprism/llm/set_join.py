@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
 from newsprism.llm.perfect_hash import mix
-from newsprism.llm.word_arrays import WordHashes, run_hashes
+from newsprism.llm.word_arrays import run_hashes, word_hashes
 from newsprism.session import materialize, ship_package
 
 SHINGLE_WORDS = 3
@@ -156,7 +156,10 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """Sorted distinct hashes of the runs of words."""
-    return np.unique(run_hashes(words, min(SHINGLE_WORDS, len(words)))) if len(words) else np.empty(0, np.uint64)
+    if not len(words):
+        return words
+    items = np.sort(run_hashes(words, min(SHINGLE_WORDS, len(words))))
+    return items[np.r_[True, items[1:] != items[:-1]]]
 
 
 def _node(items: np.ndarray) -> int:
@@ -164,39 +167,43 @@ def _node(items: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(items.tobytes())).view(np.int64)))
 
 
-def _shingle_sets(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[np.ndarray]:
+def _shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for text in batch.column("text"):
-        words = (text.as_py() or b"").lower().split()
-        yield shingle_set(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+        yield shingle_set(word_hashes(text.as_py(), lower=True))
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """The different sets of these texts, with their nodes."""
-    hashes, seen = WordHashes(), set()
+    seen = set()
     for batch in batches:
-        for items in _shingle_sets(batch, hashes):
+        for items in _shingle_sets(batch):
             if len(items) and (node := _node(items)) not in seen:
                 seen.add(node)
                 yield node, items
 
 
 def _counter(items: np.ndarray) -> np.ndarray:
-    return (items % np.uint64(COUNTERS)).astype(np.int64)
+    return (items >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Node and size of every text, and at last how many n-grams fall to each counter, in slices."""
-    hashes, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
+    counts, waiting, n_waiting = np.zeros(COUNTERS, np.int64), [], 0
     names = ["doc_id", "node", "n_shingles", "slice", "counts"]
     for batch in batches:
         nodes, sizes = [], []
-        for items in _shingle_sets(batch, hashes):
-            np.add.at(counts, _counter(items), 1)
+        for items in _shingle_sets(batch):
+            waiting.append(_counter(items))
+            n_waiting += len(items)
+            if n_waiting >= COUNTERS:
+                counts += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
+                waiting, n_waiting = [], 0
             nodes.append(_node(items) if len(items) else None)
             sizes.append(len(items))
         columns = [batch.column("doc_id").cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
         yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=names)
-    for i, part in enumerate(np.split(counts, _SLICES)):
+    counts += np.bincount(np.concatenate([np.empty(0, np.int64), *waiting]), minlength=COUNTERS)
+    for i, part in enumerate(np.split(counts.astype(np.uint32), _SLICES)):
         packed = pa.compress(part.tobytes(), codec="zstd", asbytes=True)
         none = [pa.nulls(1, pa.int64())] * 3
         yield pa.RecordBatch.from_arrays([*none, pa.array([i], pa.int32()), pa.array([packed], pa.binary())], names=names)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsprism.llm.columns import text_or_empty, without
 from newsprism.llm.perfect_hash import mix
-from newsprism.llm.word_arrays import BASE, WordHashes, ranges, run_hashes, smallest_at
+from newsprism.llm.word_arrays import BASE, ranges, run_hashes, smallest_at, word_hashes
 from newsprism.session import ship_package
 
 # Repeats of at least this many words are removed.
@@ -25,6 +25,8 @@ GROUP_WINDOWS = 4_000_000
 # Bytes of text per word, a little less than usual.
 WORD_BYTES = 6
 
+# A span is one number: its first window, and below so many bits the number of its windows.
+_LENGTH_BITS = 31
 _NO_ID = -(2**63)  # stands for a NULL doc_id, which is below all others
 
 
@@ -45,7 +47,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents meet at a seed, and the extensions found in a smaller document
     chain up to maximal repeats.  A passage that many documents share costs a
     seed's group one entry per block of text, since each block first settles
-    repeats within itself.
+    repeats within itself.  Groups grow in number, not in size, with the corpus.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -58,12 +60,13 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, size // (WORD_BYTES * GROUP_WINDOWS), int(spark.conf.get("spark.sql.shuffle.partitions")))
     seeds = texts.mapInArrow(functools.partial(_seeds, groups=groups), "seed_group int, random binary, regular binary, known binary")
+    seeds = seeds.repartition(groups, "seed_group")
 
     def extend(table: pa.Table) -> pa.Table:
         return _extend(table)
 
-    spans = seeds.groupBy("seed_group").applyInArrow(extend, "_doc long, _variant long, spans binary")
-    spans = spans.groupBy("_doc", "_variant").agg(F.collect_list("spans").alias("_spans"))
+    spans = seeds.groupBy("seed_group").applyInArrow(extend, "_doc long, _variant long, span long")
+    spans = spans.groupBy("_doc", "_variant").agg(F.collect_list("span").alias("_spans"))
     rest = [c for c in docs.columns if c != "text"]
     found = keyed.join(spans, ["_doc", "_variant"], "left")
     found = found.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("_rest"), F.col("text").cast("binary").alias("text"), "_spans")
@@ -74,13 +77,13 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Documents, variants, words per text and word hashes of some texts, in the order of documents."""
-    hashes, texts, words = WordHashes(), [], 0
+    texts, words = [], 0
     for batch in batches:
         for doc, variant, text in zip(*[batch.column(c).to_pylist() for c in ("_doc", "_variant", "text")], strict=True):
-            found = (text or b"").split()
+            found = word_hashes(text)
             if len(found) < MIN_WORDS:
                 continue
-            texts.append((doc, variant, np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))))
+            texts.append((doc, variant, found))
             words += len(found)
             if words >= BLOCK_WORDS:
                 yield _block(texts)
@@ -188,25 +191,19 @@ def _extend(table: pa.Table) -> pa.Table:
         windows = mix(anchors[run_of] + extensions * np.uint64(BASE))
         parts.append((np.cumsum(docs), variants, np.repeat(np.arange(len(docs)), per_text)[run_of], ranges(place, length), windows))
 
-    names = ("_doc", "_variant", "spans")
-    results = {n: [] for n in names}
+    found = []
 
-    def add(docs: np.ndarray, variants: np.ndarray, per_text: np.ndarray, place: np.ndarray, length: np.ndarray) -> None:
-        data, ends = np.stack([place, length], axis=1).astype(np.uint32).tobytes(), 8 * np.cumsum(per_text)
-        results["_doc"].append(docs)
-        results["_variant"].append(variants)
-        results["spans"] += [data[e - 8 * n : e] for n, e in zip(per_text, ends, strict=True)]
+    def add(docs: np.ndarray, variants: np.ndarray, text: np.ndarray, place: np.ndarray, length: np.ndarray) -> None:
+        found.append((docs[text], variants[text], place << _LENGTH_BITS | length))
 
-    for known in settled:
-        add(*known)
+    for docs, variants, per_text, place, length in settled:
+        add(docs, variants, np.repeat(np.arange(len(docs)), per_text), place, length)
     if parts:
         smaller = _in_smaller(np.concatenate([p[4] for p in parts]), np.concatenate([p[0][p[2]] for p in parts]))
         for (docs, variants, text, place, _), lost in zip(parts, np.split(smaller, np.cumsum([len(p[4]) for p in parts])[:-1]), strict=True):
-            text, place, length = _spans(text[lost], place[lost])
-            there, per_text = np.unique(text, return_counts=True)
-            add(docs[there], variants[there], per_text, place, length)
-    ids = {n: pa.array(np.concatenate([np.empty(0, np.int64), *results[n]])) for n in names[:2]}
-    return pa.table(ids | {"spans": pa.array(results["spans"], pa.binary())})
+            add(docs, variants, *_spans(text[lost], place[lost]))
+    columns = [np.concatenate([np.empty(0, np.int64), *values]) for values in zip(*found, strict=True)] if found else [np.empty(0, np.int64)] * 3
+    return pa.table(dict(zip(("_doc", "_variant", "span"), columns, strict=True)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,11 +211,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     removed_type = pa.list_(pa.struct([("first", pa.int32()), ("words", pa.int32())]))
     for batch in batches:
         texts, counts, removed = [], [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+        for text, found in zip(batch.column("text").to_pylist(), batch.column("_spans"), strict=True):
             words, own = (text or b"").split(), []
             counts.append(len(words))
-            if spans:
-                first, length = np.frombuffer(b"".join(spans), np.uint32).astype(np.int64).reshape(-1, 2).T
+            if found.is_valid and len(found):
+                spans = found.values.to_numpy()
+                first, length = spans >> _LENGTH_BITS, spans & ((1 << _LENGTH_BITS) - 1)
                 change = np.zeros(len(words) + 1, np.int64)
                 np.add.at(change, first, 1)
                 np.add.at(change, first + length + MIN_WORDS - 1, -1)
