@@ -19,6 +19,9 @@ from newsprism.operators.topics import SUBSTRING, with_topic
 
 TEXT_COLUMNS = ("entity_company", "entity_people", "entity_place", "key_words")
 
+# Columns of an article that its enriched rows come from.
+ARTICLE_INPUTS = ("id", "summary", "news_site", "published_at", "updated_at", "title", "type", "authors")
+
 ENRICHED_COLUMNS = (
     "id",
     "summary",
@@ -64,7 +67,6 @@ def enrich_articles(
     Each article gives one row per author entry; a NULL or empty list gives no
     row, or one row with a NULL author when ``keep_authorless`` is set.
     """
-    base = articles.select("id", "summary", "news_site", "published_at", "updated_at", "title", "type", "authors")
-    annotated = fill_blanks(annotate(base, terms, rule, default_label))
+    annotated = fill_blanks(annotate(articles.select(*ARTICLE_INPUTS), terms, rule, default_label))
     rows = explode_authors(annotated, keep_authorless=keep_authorless)
     return rows.withColumn("author_name", F.col("author")["name"]).select(*ENRICHED_COLUMNS)

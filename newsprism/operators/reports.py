@@ -187,3 +187,20 @@ def entity_cooccurrence(articles_with_entities: DataFrame) -> DataFrame:
         F.col("p")["b"]["label"].alias("label_b"),
         F.col("p")["b"]["phrase"].alias("phrase_b"),
     ).agg(F.count_distinct("id").alias("articles"))
+
+
+def keyword_trend_by_month(article_keywords: DataFrame, articles: DataFrame) -> DataFrame:
+    """(month, keyword, articles) from rows that name each keyword once per article."""
+    months = articles.select("id", month_start(parse_timestamp("published_at")).alias("month"))
+    return article_keywords.join(months, "id").groupBy("month", "keyword").agg(F.count(F.lit(1)).alias("articles"))
+
+
+def site_author_overlap(articles: DataFrame) -> DataFrame:
+    """(author_name, news_site, articles, sites) of every author with articles on two or more sites.
+
+    Names and sites are compared exactly; a name listed twice on an article counts once.
+    """
+    rows = articles.where(F.col("news_site").isNotNull()).select("id", "news_site", F.explode(F.array_distinct("authors.name")).alias("author_name"))
+    per_site = rows.where(F.col("author_name").isNotNull()).groupBy("author_name", "news_site").agg(F.count(F.lit(1)).alias("articles"))
+    sites = per_site.groupBy("author_name").agg(F.count(F.lit(1)).alias("sites")).where("sites > 1")
+    return per_site.join(sites, "author_name").select("author_name", "news_site", "articles", "sites")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.text import tokens
 from newsprism.functions.time import parse_timestamp
-from newsprism.operators import authors, dedup, entities, model, quality, topics
+from newsprism.operators import authors, dedup, edits, entities, model, quality, topics
 from newsprism.operators.enrich import ENRICHED_COLUMNS, annotate, fill_blanks
 from newsprism.operators.entities import LOC, ORG, PERSON
 from newsprism.plans import inputs
-from newsprism.session import run_folder
+from newsprism.session import materialize, run_folder
 from newsprism.sinks.quarantine import write_quarantine
 
 
@@ -52,6 +52,22 @@ def raw_zone_upsert_latest(spark: SparkSession, folder: str, splits: int = 2, bu
     return current.select(*dedup.ARTICLE_COLUMNS)
 
 
+def article_edit_history(spark: SparkSession, folder: str, splits: int = 2) -> DataFrame:
+    """Every version of each article with the period it was current and its topic.
+
+    The landed batches are added in ``splits`` ranges, each to the history saved after the last.
+    """
+    inputs.start(spark)
+    raw, lexicon = inputs.raw_lines(spark, folder), inputs.terms(spark, folder).lexicon
+    lo, hi = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
+    history, start = None, lo
+    for i in range(splits if lo is not None else 1):
+        end = None if lo is None else lo + (hi + 1 - lo) * (i + 1) // splits
+        part = raw if end is None else raw.where((F.col("batch_id") >= start) & (F.col("batch_id") < end))
+        history, start = materialize(edits.extend_history(history, part, lexicon), "edits"), end
+    return history.select(*edits.HISTORY_COLUMNS)
+
+
 def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
     return dedup.duplicate_id_report(inputs.raw_lines(spark, folder))
@@ -81,13 +97,13 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    arts = inputs.articles(spark, folder)
+    arts = inputs.texts(spark, folder)
     return topics.topic_scores(arts, inputs.terms(spark, folder).lexicon)
 
 
 def _classify_job(spark: SparkSession, folder: str, rule: str, default_label: str | None) -> DataFrame:
     inputs.start(spark)
-    arts = inputs.articles(spark, folder)
+    arts = inputs.texts(spark, folder)
     return topics.classify(arts, inputs.terms(spark, folder).lexicon, rule, default_label)
 
 
@@ -101,13 +117,13 @@ def classify_topic_phrase(spark: SparkSession, folder: str, default_label: str |
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    arts = inputs.articles(spark, folder)
+    arts = inputs.texts(spark, folder)
     return topics.lexicon_coverage(arts, inputs.terms(spark, folder).lexicon)
 
 
 def _entity_job(spark: SparkSession, folder: str, column: str, labels: tuple[str, ...]) -> DataFrame:
     inputs.start(spark)
-    arts = inputs.articles(spark, folder)
+    arts = inputs.texts(spark, folder)
     return entities.entity_column(arts, inputs.terms(spark, folder).gazetteer, column, labels)
 
 
@@ -125,13 +141,13 @@ def entities_place(spark: SparkSession, folder: str) -> DataFrame:
 
 def keywords(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    arts = inputs.articles(spark, folder)
+    arts = inputs.texts(spark, folder)
     return entities.keywords_column(arts, inputs.terms(spark, folder).word_classes)
 
 
 def fill_blank(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    arts = inputs.articles(spark, folder).select("id", "summary")
+    arts = inputs.texts(spark, folder)
     filled = fill_blanks(annotate(arts, inputs.terms(spark, folder)))
     return filled.select("id", "entity_company", "entity_people", "entity_place", "key_words", "category")
 

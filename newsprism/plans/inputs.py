@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsprism import tables
 from newsprism.operators.dedup import dedup_keep_first, keep_first
-from newsprism.operators.enrich import enrich_articles
+from newsprism.operators.enrich import ARTICLE_INPUTS, enrich_articles
 from newsprism.operators.terms import TermTables
-from newsprism.session import use_utc
+from newsprism.session import materialize, use_utc
 
 
 def start(spark: SparkSession) -> None:
@@ -24,6 +24,15 @@ def articles(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_keep_first(raw_lines(spark, folder))
 
 
+def written_articles(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Columns of the article set, written once for jobs that read it several times, as matching its texts does."""
+    return materialize(articles(spark, folder).select(*columns), "articles")
+
+
+def texts(spark: SparkSession, folder: str) -> DataFrame:
+    return written_articles(spark, folder, "id", "summary")
+
+
 def first_lines_with_socials(spark: SparkSession, folder: str) -> DataFrame:
     """First landed line per id with author entries unchanged (social links kept)."""
     raw = raw_lines(spark, folder)
@@ -36,4 +45,4 @@ def terms(spark: SparkSession, folder: str) -> TermTables:
 
 
 def enriched(spark: SparkSession, folder: str, keep_authorless: bool = False) -> DataFrame:
-    return enrich_articles(articles(spark, folder), terms(spark, folder), keep_authorless=keep_authorless)
+    return enrich_articles(written_articles(spark, folder, *ARTICLE_INPUTS), terms(spark, folder), keep_authorless=keep_authorless)

@@ -420,3 +420,134 @@ APPROX_TOP_KEYWORDS = _with(_ARTICLES, _TOKENS, _ARTICLE_KEYWORDS) + """
 SELECT keyword, CAST(count(DISTINCT id) AS DOUBLE) AS articles_est FROM article_keywords GROUP BY keyword
 HAVING count(DISTINCT id) >= 0.01 * (SELECT count(*) FROM articles WHERE summary IS NOT NULL AND summary <> '')
 """
+
+KEYWORD_TREND_BY_MONTH = _with(_ARTICLES, _TOKENS, _ARTICLE_KEYWORDS) + """
+SELECT date_trunc('month', published_ts) AS month, keyword, count(DISTINCT id) AS articles
+FROM article_keywords JOIN articles USING (id) GROUP BY ALL
+"""
+
+SITE_AUTHOR_OVERLAP = _with(_ARTICLES) + """,
+named AS (SELECT id, news_site, u.au.name AS author_name FROM articles, LATERAL (SELECT unnest(authors) AS au) u),
+per_site AS (SELECT author_name, news_site, count(DISTINCT id) AS articles FROM named
+             WHERE author_name IS NOT NULL AND news_site IS NOT NULL GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY author_name) AS sites FROM per_site
+QUALIFY sites > 1
+"""
+
+UNIFY_NAMES = _with(_ARTICLES) + r""",
+members AS (
+    SELECT 'author' AS dimension, u.au.name AS member, id FROM articles, LATERAL (SELECT unnest(authors) AS au) u
+    UNION ALL SELECT 'site', news_site, id FROM articles),
+named AS (SELECT *, trim(member, E' \t\r\n') AS spelling, lower(trim(member, E' \t\r\n')) AS name FROM members WHERE member IS NOT NULL),
+spellings AS (SELECT dimension, name, spelling, count(DISTINCT id) AS n FROM named GROUP BY ALL),
+best AS (SELECT * FROM spellings QUALIFY row_number() OVER (PARTITION BY dimension, name ORDER BY n DESC, spelling) = 1),
+totals AS (SELECT dimension, name, count(DISTINCT id) AS name_articles FROM named GROUP BY ALL)
+SELECT dimension, member, best.spelling AS unified, count(DISTINCT id) AS articles, name_articles
+FROM named JOIN best USING (dimension, name) JOIN totals USING (dimension, name) GROUP BY ALL
+"""
+
+MONTHLY_DIGEST = "WITH " + ",".join([_ARTICLE_TOPICS, _SPANS, _ENTITIES, _ARTICLE_KEYWORDS]) + """,
+items AS (
+    SELECT id, 'site' AS kind, news_site AS item FROM articles WHERE news_site IS NOT NULL
+    UNION ALL SELECT id, 'category', category FROM topic WHERE category <> ''
+    UNION ALL SELECT id, 'keyword', keyword FROM article_keywords
+    UNION ALL SELECT id, 'entity', phrase FROM entities),
+counted AS (
+    SELECT date_trunc('month', published_ts) AS month, kind, item, count(DISTINCT id) AS articles
+    FROM items JOIN articles USING (id) WHERE published_ts IS NOT NULL GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY month, kind ORDER BY articles DESC, item) AS pos FROM counted)
+SELECT p.month, p.kind, p.pos, p.item, p.articles, p.articles - coalesce(b.articles, 0) AS change
+FROM placed p LEFT JOIN counted b ON b.month = p.month - INTERVAL 1 MONTH AND b.kind = p.kind AND b.item = p.item
+WHERE pos <= 10
+"""
+
+RUN_RECONCILIATION = _with(_ARTICLES) + """,
+landed AS (SELECT *, row_number() OVER (PARTITION BY batch_id, line_no) AS nth FROM articles_raw),
+judged AS (
+    SELECT l.batch_id, CASE WHEN nth > 1 THEN 'copy' WHEN a.id IS NULL THEN 'known' ELSE 'article' END AS fate
+    FROM landed l LEFT JOIN articles a ON a.id = l.id AND a.batch_id = l.batch_id AND a.line_no = l.line_no),
+entries AS (SELECT batch_id, news_site, u.au.name AS author_name FROM articles, LATERAL (SELECT unnest(authors) AS au) u),
+per_entry AS (
+    SELECT batch_id, count(*) AS history_rows, count(*) FILTER (author_name IS NULL) AS no_author,
+           count(*) FILTER (author_name IS NOT NULL AND news_site IS NULL) AS no_site,
+           count(*) FILTER (author_name IS NOT NULL AND news_site IS NOT NULL) AS fact_rows
+    FROM entries GROUP BY batch_id),
+authorless AS (SELECT batch_id, count(*) AS authorless FROM articles WHERE coalesce(len(authors), 0) = 0 GROUP BY batch_id)
+SELECT batch_id, count(*) AS lines, count(*) FILTER (fate = 'copy') AS copies, count(*) FILTER (fate = 'known') AS known,
+       count(*) FILTER (fate = 'article') AS articles, coalesce(any_value(authorless), 0) AS authorless,
+       coalesce(any_value(history_rows), 0) AS history_rows, coalesce(any_value(no_author), 0) AS no_author,
+       coalesce(any_value(no_site), 0) AS no_site, coalesce(any_value(fact_rows), 0) AS fact_rows
+FROM judged LEFT JOIN per_entry USING (batch_id) LEFT JOIN authorless USING (batch_id) GROUP BY batch_id
+"""
+
+WAREHOUSE_INCREMENTAL_LOAD = "WITH " + _ARTICLE_TOPICS + """,
+run_rows AS (
+    SELECT batch_id, u.au.name AS author, news_site AS site, category
+    FROM articles JOIN topic USING (id), LATERAL (SELECT unnest(authors) AS au) u),
+seen AS (
+    SELECT dimension, member, min(batch_id) AS batch_id FROM (
+        SELECT 'author' AS dimension, author AS member, batch_id FROM run_rows
+        UNION ALL SELECT 'site', site, batch_id FROM run_rows UNION ALL SELECT 'category', category, batch_id FROM run_rows)
+    GROUP BY ALL),
+fresh AS (
+    SELECT * FROM seen s WHERE NOT EXISTS (
+        SELECT 1 FROM prior_dimensions p WHERE p.dimension = s.dimension AND p.member IS NOT DISTINCT FROM s.member)),
+dims AS (
+    SELECT dimension, member, min(member_id) AS member_id FROM prior_dimensions GROUP BY ALL
+    UNION ALL
+    SELECT dimension, member,
+           coalesce((SELECT max(member_id) FROM prior_dimensions p WHERE p.dimension = f.dimension), 0)
+           + row_number() OVER (PARTITION BY dimension ORDER BY batch_id, member NULLS FIRST)
+    FROM fresh f),
+loaded AS (
+    SELECT batch_id, a.member_id AS author_id, s.member_id AS site_id, c.member_id AS category_id, count(*) AS author_count
+    FROM run_rows r
+    JOIN dims a ON a.dimension = 'author' AND a.member = r.author
+    JOIN dims s ON s.dimension = 'site' AND s.member = r.site
+    JOIN dims c ON c.dimension = 'category' AND c.member = r.category
+    GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY batch_id, category_id) AS category_count, count(*) OVER (PARTITION BY batch_id, site_id) AS site_count
+FROM loaded
+"""
+
+ARTICLE_EDIT_HISTORY = """
+WITH landed AS (
+    SELECT *, {'title': title, 'url': url, 'image_url': image_url, 'news_site': news_site, 'summary': summary,
+               'published_at': published_at, 'updated_at': updated_at, 'featured': featured, 'launches': launches,
+               'events': events, 'authors': authors, 'type': type} AS content
+    FROM articles_raw),
+compared AS (
+    SELECT *, lag(content) OVER w AS before, row_number() OVER w AS nth FROM landed WINDOW w AS (PARTITION BY id ORDER BY batch_id, line_no)),
+versions AS (
+    SELECT id AS article, row_number() OVER w AS version, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, content,
+           row_number() OVER (ORDER BY id, batch_id, line_no) AS id
+    FROM (SELECT * FROM compared WHERE nth = 1 OR content IS DISTINCT FROM before)
+    WINDOW w AS (PARTITION BY id ORDER BY batch_id, line_no)),
+articles AS (SELECT id, content.summary AS summary FROM versions),""" + ",".join([_TOKENS, _CATEGORIES, _SUBSTRING_HITS, _SCORES, _TOPIC]) + """
+SELECT article AS id, version, valid_from, valid_to, content.title, content.news_site, content.summary, content.published_at,
+       content.updated_at, category
+FROM versions JOIN topic USING (id)
+"""
+
+FEED_GAP_REPORT = """
+WITH usable AS (
+    SELECT feed, request_offset AS first, json_array_length(body, '$.results') AS n FROM feed_pages
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'),
+delivered AS (SELECT DISTINCT feed, unnest(range(first, CAST(first + n AS BIGINT))) AS position FROM usable),
+scanned AS (SELECT feed, unnest(range(0, CAST(max(request_offset + request_limit) AS BIGINT))) AS position FROM feed_pages GROUP BY feed),
+lacking AS (
+    SELECT feed, position, position - row_number() OVER (PARTITION BY feed ORDER BY position) AS stretch
+    FROM scanned ANTI JOIN delivered USING (feed, position))
+SELECT feed, min(position) AS first_position, max(position) AS last_position, count(*) AS missing FROM lacking GROUP BY feed, stretch
+"""
+
+# Links that each site gives to those that named an entity first in a month, and how many (entity, month) pairs each site leads.
+SOURCE_LINKS = _with(_ARTICLES, _SPANS, _ENTITIES) + """,
+mentions AS (
+    SELECT label, phrase, date_trunc('month', published_ts) AS month, news_site, min(published_ts) AS first
+    FROM entities JOIN articles USING (id) WHERE news_site IS NOT NULL AND published_ts IS NOT NULL GROUP BY ALL),
+placed AS (SELECT *, first = min(first) OVER (PARTITION BY label, phrase, month) AS leads FROM mentions)
+SELECT f.news_site AS follower, l.news_site AS leader, count(*) AS links
+FROM placed f JOIN placed l USING (label, phrase, month) WHERE l.leads AND (NOT f.leads OR f.news_site = l.news_site)
+GROUP BY ALL
+"""

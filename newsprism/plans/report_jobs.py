@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.operators import entities, reports, topics
+from newsprism.operators import digest, entities, influence, names, reports, topics
 from newsprism.plans import inputs
 
 
@@ -118,3 +118,48 @@ def entity_mentions_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def entity_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
     return reports.entity_cooccurrence(_articles_with_entities(spark, folder))
+
+
+def source_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """News sites by how often others follow them in naming companies, people and places."""
+    inputs.start(spark)
+    articles = inputs.written_articles(spark, folder, "id", "summary", "news_site", "published_at")
+    named = entities.entity_sets(articles, inputs.terms(spark, folder).gazetteer)
+    return influence.source_influence(named, articles)
+
+
+def monthly_digest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The leading topics, sites, keywords and names of each month, with the change from the month before."""
+    inputs.start(spark)
+    terms = inputs.terms(spark, folder)
+    articles = inputs.written_articles(spark, folder, "id", "summary", "news_site", "published_at")
+    topic = topics.with_topic(articles.select("id", "summary"), terms.lexicon).where("category <> ''")
+    named = entities.entity_sets(articles.select("id", "summary"), terms.gazetteer)
+    return digest.monthly_digest(
+        articles.select("id", F.col("news_site").alias("item")),
+        topic.select("id", F.col("category").alias("item")),
+        entities.article_keywords(articles, terms.word_classes).withColumnRenamed("keyword", "item"),
+        named.select("id", F.explode("entities.phrase").alias("item")),
+        articles,
+        k,
+    )
+
+
+def unify_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One spelling for each author and site that articles write in several ways."""
+    inputs.start(spark)
+    return names.unify_names(inputs.written_articles(spark, folder, "id", "news_site", "authors"))
+
+
+def keyword_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per keyword and calendar month; articles without a valid date form the NULL month."""
+    inputs.start(spark)
+    articles = inputs.written_articles(spark, folder, "id", "summary", "published_at")
+    found = entities.article_keywords(articles, inputs.terms(spark, folder).word_classes)
+    return reports.keyword_trend_by_month(found, articles)
+
+
+def site_author_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors who write for more than one site, with their articles on each."""
+    inputs.start(spark)
+    return reports.site_author_overlap(inputs.articles(spark, folder))

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism import tables
-from newsprism.operators import warehouse
+from newsprism.operators import warehouse, warehouse_runs
+from newsprism.operators.topics import with_topic
 from newsprism.plans import inputs
-from newsprism.session import materialize, run_folder
-from newsprism.sinks.warehouse_jdbc import Connection, read_table, replace_run, write_dimensions, write_table
+from newsprism.session import materialize, path_exists, run_folder
+from newsprism.sinks.warehouse_jdbc import Connection, read_table, replace_run, replace_runs, write_dimensions, write_table
 
 DIMENSION_TABLES = {"author": "DIM_AUTHOR", "site": "DIM_SITE", "category": "DIM_CATEGORY"}
 FACT_TABLE = "FACT_ARTICLES"
@@ -157,6 +158,32 @@ def fact_load_with_run_id(
     return back.select("run_id", *[F.col(c).cast("long") for c in warehouse.FACT_COLUMNS])
 
 
+def warehouse_incremental_load(
+    spark: SparkSession, folder: str, conn: Connection | None = None, table: str = "FACT_ARTICLES_BY_RUN", dimensions: str | None = None
+) -> DataFrame:
+    """Load each landed batch's new articles as a run of its own; return the fact table as loaded.
+
+    New members are appended to the dimensions saved in the folder ``dimensions``;
+    without such a folder, one is started from the input's saved dimensions.
+    A run that is loaded again replaces its own rows and finds no new members.
+    """
+    inputs.start(spark)
+    conn = conn or private_connection("by_run")
+    articles = inputs.written_articles(spark, folder, "id", "summary", "news_site", "authors", "batch_id")
+    topics = with_topic(articles, inputs.terms(spark, folder).lexicon)
+    rows = topics.select("batch_id", "news_site", "category", F.explode("authors.name").alias("author_name"))
+    rows = materialize(rows, "rows")
+    target = dimensions or run_folder(spark, "dimensions")
+    if not path_exists(spark, target):
+        tables.prior_dimensions(spark, folder).select("dimension", "member", "member_id").write.parquet(target)
+    added = materialize(warehouse_runs.new_members(spark.read.parquet(target), rows), "members")
+    added.write.mode("append").parquet(target)
+    extended = spark.read.parquet(target)
+    facts = materialize(warehouse_runs.run_facts(rows, extended), "facts")
+    replace_runs(spark, facts, "batch_id", conn, table)
+    return read_table(spark, conn, table).select(*[F.col(c).cast("long").alias(c) for c in warehouse_runs.RUN_FACT_COLUMNS])
+
+
 def dimension_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Extend the saved dimensions with this data's members and save them; return the saved rows."""
     inputs.start(spark)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from newsprism.plans import article_jobs, reference_sql as ref, report_jobs, warehouse_jobs
+from newsprism.plans import article_jobs, ingest_jobs, reference_sql as ref, report_jobs, runs, warehouse_jobs
 from tests.helpers import duck_rows, rows_of
 
 CASES = {
@@ -53,6 +53,14 @@ CASES = {
     "lexicon_coverage": (article_jobs.lexicon_coverage, ref.LEXICON_COVERAGE),
     "entity_mentions_by_month": (report_jobs.entity_mentions_by_month, ref.ENTITY_MENTIONS_BY_MONTH),
     "entity_cooccurrence": (report_jobs.entity_cooccurrence, ref.ENTITY_COOCCURRENCE),
+    "keyword_trend_by_month": (report_jobs.keyword_trend_by_month, ref.KEYWORD_TREND_BY_MONTH),
+    "site_author_overlap": (report_jobs.site_author_overlap, ref.SITE_AUTHOR_OVERLAP),
+    "unify_names": (report_jobs.unify_names, ref.UNIFY_NAMES),
+    "monthly_digest": (report_jobs.monthly_digest, ref.MONTHLY_DIGEST),
+    "run_reconciliation": (runs.run_reconciliation, ref.RUN_RECONCILIATION),
+    "warehouse_incremental_load": (warehouse_jobs.warehouse_incremental_load, ref.WAREHOUSE_INCREMENTAL_LOAD),
+    "article_edit_history": (article_jobs.article_edit_history, ref.ARTICLE_EDIT_HISTORY),
+    "feed_gap_report": (ingest_jobs.feed_gap_report, ref.FEED_GAP_REPORT),
     "approx_top_keywords": (report_jobs.approx_top_keywords, ref.APPROX_TOP_KEYWORDS),
 }
 
