@@ -4,11 +4,11 @@ Members are ordered by binary comparison with NULL first, so 'B' precedes 'a'
 and NULL takes key 1; values are compared exactly.  A NULL member has a key but
 never joins, so rows with a NULL author or site are absent from the fact.
 
-Dimension sizes are known once they are numbered, so each dimension is
-broadcast to the star join only under a row bound; a larger one is joined by
-shuffle.  The per-category and per-site measures are computed as small
-aggregates joined back, not as windows over the fact: a category can hold a
-large share of the fact rows, and a window would put all of them in one task.
+Dimensions are written once they are numbered, so Spark knows their size and
+broadcasts small ones to the star join.  The per-category and per-site measures
+are computed as small aggregates joined back, not as windows over the fact: a
+category can hold a large share of the fact rows, and a window would put all of
+them in one task.
 """
 
 from __future__ import annotations
@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.operators.numbering import number_rows
-
-# Dimensions at most this large are broadcast to the star join.
-BROADCAST_MAX_MEMBERS = 2_000_000
+from newsprism.session import materialize
 
 DIMENSIONS = {
     "author": ("author_name", "author_id"),
@@ -65,15 +63,6 @@ def build_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     return dims
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_MEMBERS) -> bool:
-    """Whether a (materialised, cheap to count) frame has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _maybe_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_MEMBERS) -> DataFrame:
-    return F.broadcast(dim) if is_small(dim, max_rows) else dim
-
-
 def star_join(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """(id, author_id, site_id, category_id) per enriched row whose three values match.
 
@@ -81,45 +70,35 @@ def star_join(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     out = enriched.select("id", "author_name", "news_site", "category")
     for name, (col, key) in DIMENSIONS.items():
-        out = out.join(_maybe_broadcast(dims[name]), col, "inner")
+        out = out.join(dims[name], col, "inner")
     return out.select("id", "author_id", "site_id", "category_id")
 
 
 def dimension_join(enriched: DataFrame, dim: DataFrame, column: str, key: str) -> DataFrame:
     """(id, author_name, member, member_id) for rows whose value has a non-NULL match."""
-    joined = enriched.select("id", "author_name", column).join(_maybe_broadcast(dim), column, "inner")
+    joined = enriched.select("id", "author_name", column).join(dim, column, "inner")
     return joined.select("id", "author_name", F.col(column).alias("member"), F.col(key).alias("member_id"))
 
 
-def _attach_totals(fact: DataFrame, key: str, out_col: str, measure, small: bool) -> DataFrame:
-    """Join per-key totals back to the fact rows.
-
-    The totals have one row per dimension member; ``small`` says whether that
-    dimension is under the broadcast bound.  Otherwise the join shuffles and
-    adaptive execution splits a hot key's partition.
-    """
-    totals = fact.groupBy(key).agg(measure.alias(out_col))
-    return fact.join(F.broadcast(totals) if small else totals, key, "inner")
-
-
 def fact_groups(keyed: DataFrame) -> DataFrame:
     """(author_id, site_id, category_id, author_count): keyed rows counted per key triple."""
     return keyed.groupBy("author_id", "site_id", "category_id").agg(F.count(F.lit(1)).alias("author_count"))
 
 
-def fact_articles(keyed: DataFrame, dims: dict[str, DataFrame], totals: str = "groups") -> DataFrame:
+def fact_articles(keyed: DataFrame, totals: str = "groups") -> DataFrame:
     """The fact table.
 
     With ``totals="groups"`` the category and site measures count fact rows
     sharing the category or site; with ``totals="rows"`` they sum author_count,
-    i.e. count the keyed rows of that category or site.
+    i.e. count the keyed rows of that category or site.  The groups are written
+    once, since the fact reads them three times.
     """
     if totals not in ("groups", "rows"):
         raise ValueError("totals must be 'groups' or 'rows'")
-    groups = fact_groups(keyed)
+    out = groups = materialize(fact_groups(keyed), "fact-groups")
     measure = F.count(F.lit(1)) if totals == "groups" else F.sum("author_count")
-    out = _attach_totals(groups, "category_id", "category_count", measure, is_small(dims["category"]))
-    out = _attach_totals(out, "site_id", "site_count", measure, is_small(dims["site"]))
+    for key, count in (("category_id", "category_count"), ("site_id", "site_count")):
+        out = out.join(groups.groupBy(key).agg(measure.alias(count)), key)
     return out.select(*[F.col(c).cast("long").alias(c) for c in FACT_COLUMNS])
 
 

@@ -17,7 +17,7 @@ from newsprism.operators import warehouse, warehouse_runs
 from newsprism.operators.topics import with_topic
 from newsprism.plans import inputs
 from newsprism.session import materialize, path_exists, run_folder
-from newsprism.sinks.warehouse_jdbc import Connection, read_table, replace_run, replace_runs, write_dimensions, write_table
+from newsprism.sinks.warehouse_jdbc import Connection, read_table, replace_run, replace_runs, save_rows, write_dimensions
 
 DIMENSION_TABLES = {"author": "DIM_AUTHOR", "site": "DIM_SITE", "category": "DIM_CATEGORY"}
 FACT_TABLE = "FACT_ARTICLES"
@@ -79,7 +79,7 @@ def dimension_join(spark: SparkSession, folder: str, dimension: str = "site") ->
 
 def _fact(spark: SparkSession, folder: str, totals: str = "groups") -> DataFrame:
     enriched, dims = _dims(spark, folder)
-    return warehouse.fact_articles(warehouse.star_join(enriched, dims), dims, totals)
+    return warehouse.fact_articles(warehouse.star_join(enriched, dims), totals)
 
 
 def fact_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def jdbc_fact_sink(
     """Write the fact rows with the given save mode and read the table back."""
     inputs.start(spark)
     conn = conn or private_connection("fact")
-    write_table(_fact(spark, folder), conn, table, mode)
+    save_rows(_fact(spark, folder), conn, table, mode)
     return read_table(spark, conn, table).select(*[F.col(c).cast("long") for c in warehouse.FACT_COLUMNS])
 
 
@@ -139,9 +139,9 @@ def star_schema_load(
     inputs.start(spark)
     conn = conn or private_connection("star")
     enriched, dims = _dims(spark, folder)
-    fact = materialize(warehouse.fact_articles(warehouse.star_join(enriched, dims), dims), "fact")
+    fact = materialize(warehouse.fact_articles(warehouse.star_join(enriched, dims)), "fact")
     write_dimensions(dims, conn, DIMENSION_TABLES, dimension_mode)
-    write_table(fact, conn, FACT_TABLE, "append")
+    save_rows(fact, conn, FACT_TABLE, "append")
     return fact
 
 

@@ -20,13 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from newsprism.functions.time import month_start, parse_timestamp
-from newsprism.operators.dedup import FEED_ORDER
+from newsprism.operators.dedup import FEED_ORDER, author_names_only
 from newsprism.operators.enrich import enrich_articles
 from newsprism.operators.terms import TermTables
 from newsprism.operators.topics import with_topic
-from newsprism.session import path_exists, ship_package
+from newsprism.session import path_exists
 from newsprism.sinks.history import history_rows, write_history
-from newsprism.streaming.first_seen import first_per_key
+from newsprism.streaming.first_seen import new_records
 
 ARTICLE_LINE_COLUMNS = (
     "id", "title", "url", "image_url", "news_site", "summary", "published_at", "updated_at",
@@ -44,16 +44,10 @@ def landed_lines(spark: SparkSession, landing: str, schema: StructType, files_pe
     )
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each id's first line in feed order (batch_id, line_no), once."""
-    ship_package(lines.sparkSession)
-    return first_per_key(lines.select(*ARTICLE_LINE_COLUMNS), "id", FEED_ORDER)
-
-
-def _authors_names(df: DataFrame) -> DataFrame:
-    from newsprism.operators.dedup import author_names_only
-
-    return df.withColumn("authors", author_names_only("authors"))
+def new_articles(batch: DataFrame, epoch: int, seen: str) -> DataFrame:
+    """Each id's first line in feed order, unless an earlier micro-batch had the id."""
+    lines = batch.select(*ARTICLE_LINE_COLUMNS).withColumn("authors", author_names_only("authors"))
+    return new_records(lines, epoch, seen, "id", FEED_ORDER)
 
 
 def start_incremental_history(
@@ -67,14 +61,13 @@ def start_incremental_history(
     files_per_trigger: int = 16,
 ) -> StreamingQuery:
     """Enrich each new article once and add its rows to history, partitioned by micro-batch and year."""
-    articles = _authors_names(first_lines(landed_lines(spark, landing, schema, files_per_trigger)))
+    lines = landed_lines(spark, landing, schema, files_per_trigger)
 
     def add(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        write_history(history_rows(enrich_articles(batch, terms)), f"{history}/batch={epoch}", replace="all")
-        batch.unpersist()
+        articles = new_articles(batch, epoch, f"{checkpoint}/seen")
+        write_history(history_rows(enrich_articles(articles, terms)), f"{history}/batch={epoch}", replace="all")
 
-    writer = articles.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -90,11 +83,10 @@ def latest_trend_version(spark: SparkSession, trend: str, before: int | None = N
     """Largest committed micro-batch version of the trend table (optionally below ``before``)."""
     if not path_exists(spark, trend):
         return None
-    versions = (
-        spark.read.parquet(trend).select("version").distinct().collect()
-    )
-    found = [r["version"] for r in versions if before is None or r["version"] < before]
-    return max(found) if found else None
+    versions = spark.read.parquet(trend)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    return versions.agg(F.max("version")).first()[0]
 
 
 def read_trend(spark: SparkSession, trend: str) -> DataFrame:
@@ -117,12 +109,11 @@ def start_trend(
     files_per_trigger: int = 16,
 ) -> StreamingQuery:
     """Maintain (month, category, n) over each id's first line as lines land."""
-    articles = first_lines(landed_lines(spark, landing, schema, files_per_trigger))
-    articles = articles.select("id", "summary", "published_at", "authors")
+    lines = landed_lines(spark, landing, schema, files_per_trigger)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        rows = with_topic(batch, terms.lexicon).select(
+        articles = new_articles(batch, epoch, f"{checkpoint}/seen").select("id", "summary", "published_at", "authors")
+        rows = with_topic(articles, terms.lexicon).select(
             month_start(parse_timestamp("published_at")).alias("month"), "category", F.explode("authors")
         )
         delta = rows.groupBy("month", "category").agg(F.count(F.lit(1)).alias("n"))
@@ -138,8 +129,7 @@ def start_trend(
             .partitionBy("version")
             .parquet(trend)
         )
-        batch.unpersist()
 
-    writer = articles.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

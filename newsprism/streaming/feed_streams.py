@@ -3,8 +3,8 @@
 Pages are read from a landing folder in landing order (the order they were
 fetched).  Each page's records are typed as in the batch ingest; a record is
 landed only if its id was not landed by an earlier record in feed order
-(fetched_at, page_id, position).  Landed rows are appended to the raw zone as
-JSON Lines by the file sink, exactly once across restarts.
+(fetched_at, page_id, position).  Each micro-batch lands as JSON Lines in a
+folder of its own, which it replaces if it is run again.
 """
 
 from __future__ import annotations
@@ -13,23 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from newsprism.session import ship_package
+from newsprism.sinks.raw_zone import write_jsonl
 from newsprism.sources import feed_pages as fp
-from newsprism.streaming.first_seen import first_per_key
+from newsprism.streaming.first_seen import new_records
 
 
 def landed_pages(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int = 4) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def new_records(pages: DataFrame, feed: str = "articles") -> DataFrame:
-    """Typed records of one feed whose id has not been landed before."""
-    ship_package(pages.sparkSession)
-    records = fp.tag_type(fp.unnest_results(pages.where(pages["feed"] == feed)))
-    ordered = records.select("fetched_at", "page_id", "pos", *fp.RAW_ZONE_COLUMNS)
-    return first_per_key(ordered, "id", ("fetched_at", "page_id", "pos")).select(*fp.RAW_ZONE_COLUMNS)
-
-
 def start_raw_zone_ingest(
     spark: SparkSession,
     landing: str,
@@ -40,12 +32,13 @@ def start_raw_zone_ingest(
     available_now: bool = True,
     files_per_trigger: int = 4,
 ) -> StreamingQuery:
-    rows = new_records(landed_pages(spark, landing, schema, files_per_trigger), feed)
-    writer = (
-        rows.writeStream.format("json")
-        .option("path", raw_zone)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    pages = landed_pages(spark, landing, schema, files_per_trigger)
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        records = fp.feed_records(batch, (feed,)).select("fetched_at", "page_id", "pos", *fp.RAW_ZONE_COLUMNS)
+        new = new_records(records, epoch, f"{checkpoint}/seen", "id", ("fetched_at", "page_id", "pos"))
+        write_jsonl(new.select(*fp.RAW_ZONE_COLUMNS), f"{raw_zone}/batch={epoch}")
+
+    writer = pages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

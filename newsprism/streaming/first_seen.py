@@ -1,70 +1,31 @@
-"""First record per key across a stream, with seen keys kept in the streaming state store.
+"""First record per key across a stream, with the keys of earlier micro-batches in a table.
 
-A record is emitted when its key was never emitted before, and among such
-records of one micro-batch it is the smallest in ``order``; later records of
-an emitted key, in the same or later micro-batches, are dropped.  Micro-batches
-must arrive in order (the sources here read landed files oldest first), so
-"first in the batch" is "first overall".
-
-State is kept per hash bucket of the key, not per key: each bucket's state
-is the set of keys it has emitted, and one call of the function handles all
-records of a bucket in a micro-batch.  This bounds the number of Python calls
-per micro-batch by ``buckets`` rather than by the number of keys; choose
-``buckets`` so that a bucket holds a few thousand keys at the expected
-archive size (state rows stay small).  A bucket's records arrive as a stream
-of Arrow batches and only the current best record per new key is kept, so a
-key holding a large share of a batch costs time in one task but not memory.
-For large state use the RocksDB state store provider.
+Each micro-batch adds the keys that it brings as a folder of its own, and is
+compared with the folders of earlier ones only.  So a micro-batch that is run
+again, after a stop before its end was recorded, finds the same new records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-_STATE = "seen array<bigint>, seen_null boolean"
-_BUCKET = "_key_bucket"
+from newsprism.operators.dedup import keep_first
+from newsprism.session import materialize, path_exists
 
 
-def first_per_key(stream: DataFrame, key: str, order: Sequence[str], buckets: int = 256) -> DataFrame:
-    """Emit, once per key, its first record in ``order``; the output schema is the input's.
+def new_records(batch: DataFrame, epoch: int, seen: str, key: str, order: Sequence[str]) -> DataFrame:
+    """The first record in ``order`` of each key that no micro-batch before ``epoch`` had; NULL is one key.
 
-    ``key`` must be a BIGINT column; NULL keys form one key.
+    ``seen`` is the folder of the keys.  Micro-batches must arrive in order.
     """
-    schema: StructType = stream.schema
-    columns = list(stream.columns)
-    order = list(order)
-
-    def first(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            seen_list, seen_null = state.get
-            seen = set(seen_list or [])
-        else:
-            seen, seen_null = set(), False
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key]
-            fresh = pdf[~keys.isin(seen) & ~(keys.isna() & seen_null)]
-            if fresh.empty:
-                continue
-            pool = fresh if best is None else pd.concat([best, fresh], ignore_index=True)
-            pool = pool.sort_values(order, kind="mergesort")
-            best = pool.drop_duplicates(subset=[key], keep="first")
-        if best is None:
-            return
-        new_keys = best[key]
-        seen.update(int(k) for k in new_keys.dropna())
-        state.update((sorted(seen), bool(seen_null or new_keys.isna().any())))
-        yield best[columns].reset_index(drop=True)
-
-    bucketed = stream.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    return bucketed.groupBy(_BUCKET).applyInPandasWithState(
-        first, schema, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    first = keep_first(batch, (key,), order)
+    if path_exists(batch.sparkSession, seen):
+        keys = batch.sparkSession.read.schema(f"_key {batch.schema[key].dataType.simpleString()}, epoch long").parquet(seen)
+        earlier = keys.where(F.col("epoch") < epoch)
+        first = first.join(earlier, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    new = materialize(first, "new-records")
+    new.select(F.col(key).alias("_key")).write.mode("overwrite").parquet(f"{seen}/epoch={epoch}")
+    return new

@@ -136,7 +136,7 @@ def test_golden_dimensions(golden):
 )
 def test_golden_fact(golden, totals, want):
     enriched, dims = golden
-    fact = warehouse.fact_articles(warehouse.star_join(enriched, dims), dims, totals)
+    fact = warehouse.fact_articles(warehouse.star_join(enriched, dims), totals)
     assert sorted(tuple(r) for r in fact.collect()) == want
 
 
