@@ -31,3 +31,9 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """Drop input columns whose names (in any case) an operator is about to add."""
     taken = {n.lower() for n in names}
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+
+
+def carried(docs: DataFrame, **needed: Column) -> DataFrame:
+    """The input row as one struct ``_input``, beside the columns that an operator reads, whatever names the input has."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(row.alias("_input"), *[column.alias(name) for name, column in needed.items()])

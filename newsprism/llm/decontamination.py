@@ -8,14 +8,13 @@ from collections.abc import Iterator
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsprism.session import ship_package
 
 # An item is found if at most this share of its characters is inserted, deleted or replaced.
 MAX_ERROR_RATE = 0.08
-# Shorter items would match ordinary text.
-MIN_ITEM_CHARS = 32
+# Shorter items are found only without errors and as whole words, or they would match ordinary text.
+MIN_FUZZY_CHARS = 32
 # Items searched for at a time, by their characters.
 BLOCK_CHARS = 4_000_000
 
@@ -28,7 +27,7 @@ def normalise(text: str | None) -> str:
 
 
 def error_budget(item: str) -> int:
-    return int(len(item) * MAX_ERROR_RATE)
+    return int(len(item) * MAX_ERROR_RATE) if len(item) >= MIN_FUZZY_CHARS else 0
 
 
 def pieces(item: str) -> list[tuple[int, str]]:
@@ -87,6 +86,10 @@ class ItemFinder:
                 item_id, item = self.items[n]
                 budget = error_budget(item)
                 start = end + 1 - after
+                if len(item) < MIN_FUZZY_CHARS:
+                    if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                        found[item_id] = 0
+                    continue
                 # Starts within one cell of this width share a region to search.
                 cell = start // (budget + 1)
                 if found.get(item_id) == 0 or (n, cell) in tried:
@@ -100,11 +103,11 @@ class ItemFinder:
 
 
 def item_blocks(items: DataFrame, id_column: str = "item_id") -> Iterator[list[Item]]:
-    """Normalised items in blocks of a bounded size, read one partition at a time; NULL and short ones are left out."""
+    """Normalised items in blocks of a bounded size, read one partition at a time; NULL and blank ones are left out."""
     block, size = [], 0
-    for row in items.select(id_column, "text").where(F.length("text") >= MIN_ITEM_CHARS).toLocalIterator():
+    for row in items.select(id_column, "text").toLocalIterator():
         text = normalise(row["text"])
-        if len(text) >= MIN_ITEM_CHARS:
+        if text:
             block.append((row[id_column], text))
             size += len(text)
         if size >= BLOCK_CHARS:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.functions.text import bind
-from newsprism.llm.columns import row_key, text_or_empty, without, words
+from newsprism.llm.columns import carried, row_key, text_or_empty, without, words
 from newsprism.session import materialize
 
 MARGINS = ("source", "lang", "topic")
@@ -153,4 +153,6 @@ def sample_to_targets(docs: DataFrame, lexicon: DataFrame, keep: float = KEEP) -
 
     The measured documents are written once, since fitting reads them several times.
     """
-    return with_probabilities(materialize(measured(docs, lexicon), "measured"), keep=keep).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    needed = {c: F.col(c) for c in ("doc_id", "text", "source", "lang")}
+    found = materialize(measured(carried(docs, **needed), lexicon).drop("text"), "measured")
+    return with_probabilities(found, keep=keep).where("kept").select("_input.*")

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.llm.columns import row_key
+from newsprism.llm.columns import carried, row_key
 from newsprism.llm.components import connected_components
 from newsprism.llm.perfect_hash import mix
 from newsprism.llm.word_arrays import run_hashes, word_hashes
@@ -94,9 +94,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows equal in id and text are told apart only here, where one of them stays.
     """
     firsts = near_duplicate_classes(docs).where("first").select("_row")
-    keyed = docs.withColumn("_row", row_key())
-    kept = keyed.join(materialize(firsts, "kept"), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = carried(docs, _row=row_key()).join(materialize(firsts, "kept"), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).select("_input.*")
 
 
 def _compare(labels: DataFrame, open_: DataFrame, shingles: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.llm.columns import text_or_empty, without, words
+from newsprism.llm.columns import carried, text_or_empty, without, words
 from newsprism.session import materialize
 
 MIN_WORDS = 50
@@ -135,9 +135,8 @@ def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     A copy with the measures is written, which costs far less than measuring
     the texts once to judge the hosts and once more to filter.
     """
-    measured = materialize(with_measures(docs), "measured")
-    hosts = host_verdicts(measured, host)
-    return _join_hosts(measured, hosts, host).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    measured = materialize(with_measures(carried(docs, text=F.col("text"), host=F.col(host))).drop("text"), "measured")
+    return _join_hosts(measured, host_verdicts(measured, "host"), "host").where("kept").select("_input.*")
 
 
 def _join_hosts(measured: DataFrame, hosts: DataFrame, host: str) -> DataFrame:
