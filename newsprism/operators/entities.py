@@ -26,7 +26,7 @@ KEYWORD_CLASSES = ("NOUN", "ADJ")
 
 
 def outer_spans(articles: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """(id, label, phrase) for every span that does not lie strictly inside a longer one."""
+    """(id, start, len, label, phrase) for every span that does not lie strictly inside a longer one."""
     phrases = gazetteer.select("phrase", "label", tokens("phrase").alias("_t")).where(F.size("_t") > 0)
     phrases = phrases.select("phrase", "label", F.array_join("_t", " ").alias("key"), F.size("_t").alias("len")).distinct()
     spans = token_runs(articles, distinct_lengths(phrases, "len"), lower=False).join(phrases, ["key", "len"])
@@ -37,7 +37,7 @@ def outer_spans(articles: DataFrame, gazetteer: DataFrame) -> DataFrame:
         {"_reach": F.max(end).over(earlier), "_longest": F.max("len").over(Window.partitionBy("id", "start"))}
     )
     outer = (F.col("_reach").isNull() | (F.col("_reach") < end)) & (F.col("_longest") == F.col("len"))
-    return marked.where(outer).select("id", "label", "phrase")
+    return marked.where(outer).select("id", "start", "len", "label", "phrase")
 
 
 def _with_entity_columns(articles: DataFrame, gazetteer: DataFrame, columns: dict[str, tuple[str, ...]]) -> DataFrame:
