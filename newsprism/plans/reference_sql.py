@@ -551,3 +551,49 @@ SELECT f.news_site AS follower, l.news_site AS leader, count(*) AS links
 FROM placed f JOIN placed l USING (label, phrase, month) WHERE l.leads AND (NOT f.leads OR f.news_site = l.news_site)
 GROUP BY ALL
 """
+
+REPUBLISHED_STORIES = _with(_ARTICLES) + f""",
+dated AS (
+    SELECT *, lower(array_to_string(regexp_extract_all(title, {_TOKEN}), ' ')) AS words FROM articles
+    WHERE news_site IS NOT NULL AND published_ts IS NOT NULL AND regexp_matches(title, '[\\p{{L}}\\p{{N}}]')),
+compared AS (SELECT *, lag(published_ts) OVER (PARTITION BY words ORDER BY published_ts, id) AS before FROM dated),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE before IS NULL OR published_ts - before > to_days(7)) OVER (PARTITION BY words ORDER BY published_ts, id) AS story
+    FROM compared)
+SELECT arg_min(id, (published_ts, id)) AS first_id, arg_min(title, (published_ts, id)) AS headline, arg_min(news_site, (published_ts, id)) AS first_site,
+       min(published_ts) AS first_published, max(published_ts) AS last_published, count(*) AS articles, count(DISTINCT news_site) AS sites
+FROM numbered GROUP BY words, story HAVING count(DISTINCT news_site) > 1
+"""
+
+LEXICON_SUGGESTIONS = _with(_ARTICLES, _TOKENS, _CATEGORIES, _SUBSTRING_HITS, _SCORES, _TOPIC) + """,
+topical AS (SELECT id, category FROM topic WHERE best_score > 0),
+vocabulary AS (SELECT DISTINCT lower(token) AS word FROM tokens),
+uncovered AS (
+    SELECT word FROM vocabulary
+    WHERE NOT EXISTS (SELECT 1 FROM topic_lexicon WHERE regexp_full_match(keyword, '[\\p{L}\\p{N}]*') AND contains(word, lower(keyword)))),
+held AS (SELECT DISTINCT id, category, lower(token) AS word FROM tokens JOIN topical USING (id) WHERE lower(token) IN (SELECT word FROM uncovered)),
+counted AS (
+    SELECT category, word, CAST(a AS DOUBLE) AS a, CAST(sum(a) OVER (PARTITION BY word) AS DOUBLE) AS w,
+           CAST((SELECT count(*) FROM topical t WHERE t.category = g.category) AS DOUBLE) AS c, CAST((SELECT count(*) FROM topical) AS DOUBLE) AS n
+    FROM (SELECT category, word, count(*) AS a FROM held GROUP BY ALL) g),
+cells AS (
+    SELECT *, unnest([a, w - a, c - a, n - w - c + a]) AS o, unnest([w * c / n, w * (n - c) / n, (n - w) * c / n, (n - w) * (n - c) / n]) AS e
+    FROM counted WHERE a * n > w * c),
+scored AS (SELECT category, word, a, w, round(2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END), 6) AS score FROM cells GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS pos FROM scored)
+SELECT category, pos, word, score, CAST(a AS BIGINT) AS articles, CAST(w AS BIGINT) AS all_articles FROM placed WHERE pos <= 20
+"""
+
+# Every article twice: as first landed and as last updated, each with an id of its own.
+CORRECTIONS_RUN = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id, line_no) AS nth,
+           row_number() OVER (PARTITION BY id ORDER BY try_cast(updated_at AS TIMESTAMP) DESC NULLS LAST, batch_id DESC, line_no DESC) AS nth_last
+    FROM articles_raw),
+both_versions AS (SELECT *, false AS corrected FROM placed WHERE nth = 1 UNION ALL SELECT *, true FROM placed WHERE nth_last = 1),
+articles AS (SELECT * REPLACE (row_number() OVER () AS id) FROM {with_published_ts("both_versions")}),""" + ",".join([_TOKENS, _CATEGORIES, _SUBSTRING_HITS, _SCORES, _TOPIC]) + """
+SELECT date_trunc('month', published_ts) AS month, category,
+       CAST(coalesce(sum(len(authors)) FILTER (WHERE NOT corrected), 0) AS BIGINT) AS before,
+       CAST(coalesce(sum(len(authors)) FILTER (WHERE corrected), 0) AS BIGINT) AS after
+FROM articles JOIN topic USING (id) WHERE len(authors) > 0 GROUP BY ALL
+"""

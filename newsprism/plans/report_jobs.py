@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.operators import digest, entities, influence, names, reports, topics
+from newsprism.operators import digest, entities, influence, names, reports, stories, suggestions, topics
 from newsprism.plans import inputs
 
 
@@ -163,3 +163,15 @@ def site_author_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Authors who write for more than one site, with their articles on each."""
     inputs.start(spark)
     return reports.site_author_overlap(inputs.articles(spark, folder))
+
+
+def republished_stories(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Stories that several sites ran under the same headline: who had them first, how far and how long they spread."""
+    inputs.start(spark)
+    return stories.republished_stories(inputs.articles(spark, folder), days)
+
+
+def lexicon_suggestions(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Words that mark the articles of each topic but that its keywords do not cover yet."""
+    inputs.start(spark)
+    return suggestions.lexicon_suggestions(inputs.texts(spark, folder), inputs.terms(spark, folder).lexicon, k)

@@ -61,6 +61,9 @@ CASES = {
     "warehouse_incremental_load": (warehouse_jobs.warehouse_incremental_load, ref.WAREHOUSE_INCREMENTAL_LOAD),
     "article_edit_history": (article_jobs.article_edit_history, ref.ARTICLE_EDIT_HISTORY),
     "feed_gap_report": (ingest_jobs.feed_gap_report, ref.FEED_GAP_REPORT),
+    "corrections_run": (runs.corrections_run, ref.CORRECTIONS_RUN),
+    "republished_stories": (report_jobs.republished_stories, ref.REPUBLISHED_STORIES),
+    "lexicon_suggestions": (report_jobs.lexicon_suggestions, ref.LEXICON_SUGGESTIONS),
     "approx_top_keywords": (report_jobs.approx_top_keywords, ref.APPROX_TOP_KEYWORDS),
 }
 
