@@ -2,51 +2,65 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsprism.operators.topics import with_topic
+from newsprism.session import materialize
 
 # Columns that tell when a line landed, not what it says.
 LANDING_COLUMNS = ("batch_id", "line_no", "landed_at")
-HISTORY_COLUMNS = ("id", "version", "valid_from", "valid_to", "title", "news_site", "summary", "published_at", "updated_at", "category")
+TEXT_COLUMNS = ("title", "news_site", "summary", "published_at", "updated_at")
+HISTORY_COLUMNS = ("id", "version", "valid_from", "valid_to", *TEXT_COLUMNS, "category")
+
+
+@dataclass(frozen=True)
+class EditHistory:
+    """Saved versions, which later batches add to but never rewrite.
+
+    ``versions`` has id, version, valid_from, the ``TEXT_COLUMNS`` and ``digest``,
+    which stands for all that the version says; ``topics`` has id, version and category.
+    """
+
+    versions: DataFrame
+    topics: DataFrame
 
 
-def extend_history(saved: DataFrame | None, lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+def extend_history(saved: EditHistory | None, lines: DataFrame, lexicon: DataFrame) -> EditHistory:
     """The edit history after the landed ``lines``, all from later batches than those in ``saved``.
 
-    Rows have ``HISTORY_COLUMNS`` and ``content``, everything the version says.
     A line starts a version where it differs from the id's line before it in any
     column but ``LANDING_COLUMNS``; NULL equals NULL, and lists are compared in
-    order.  Of the saved rows, only the current versions are compared with the
-    new lines, so any split of the batches gives the same history.  Topics are
-    found for new versions only.
+    order.  Lines are compared by their SHA-256, so of the saved versions only
+    the digest of each id's last one meets the new lines, and any split of the
+    batches gives the same history.  Topics are found for new versions only.
     """
     content = F.struct(*[c for c in lines.columns if c not in LANDING_COLUMNS])
-    landed = lines.select("id", "batch_id", "line_no", F.col("landed_at").alias("valid_from"), content.alias("content"), F.lit(None).cast("long").alias("version"))
+    digest = F.unhex(F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256)).alias("digest")
+    landed = lines.select("id", "batch_id", "line_no", F.col("landed_at").alias("valid_from"), digest, *TEXT_COLUMNS)
     if saved is not None:
-        current = saved.where("valid_to is null").select("id", F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("int").alias("line_no"), "valid_from", "content", "version")
-        landed = landed.unionByName(current)
+        last = saved.versions.groupBy("id").agg(F.max(F.struct("version", "valid_from", "digest")).alias("last"))
+        landed = landed.unionByName(last.select("id", "last.*"), allowMissingColumns=True)
+    else:
+        landed = landed.withColumn("version", F.lit(None).cast("long"))
     order = Window.partitionBy("id").orderBy(F.col("batch_id").asc_nulls_first(), "line_no")
-    before = landed.withColumns({"_before": F.lag("content").over(order), "_place": F.row_number().over(order)})
-    starts = before.where((F.col("_place") == 1) | ~F.col("content").eqNullSafe(F.col("_before")))
-    # The current version of the saved history comes first and gives the number from which the others count on.
+    before = landed.withColumns({"_before": F.lag("digest").over(order), "_place": F.row_number().over(order)})
+    starts = before.where((F.col("_place") == 1) | (F.col("digest") != F.col("_before")))
+    # The last version of the saved history comes first and gives the number from which the others count on.
     number = F.coalesce(F.first("version").over(order), F.lit(1)) + F.row_number().over(order) - 1
-    versions = starts.select(
-        "id",
-        number.cast("long").alias("number"),
-        "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
-        "content",
-        F.col("version").isNotNull().alias("known"),
-    ).withColumnRenamed("number", "version")
-    new = versions.where("not known").drop("known")
-    texts = new.select(F.struct("id", "version").alias("id"), "content.summary")
-    topics = with_topic(texts, lexicon).select(F.col("id.id").alias("id"), F.col("id.version").alias("version"), "category")
-    shown = [F.col(f"content.{c}").alias(c) for c in ("title", "news_site", "summary", "published_at", "updated_at")]
-    added = new.join(topics, ["id", "version"]).select("id", "version", "valid_from", "valid_to", *shown, "category", "content")
+    new = starts.withColumn("_number", number.cast("long")).where("version is null").withColumn("version", F.col("_number"))
+    versions = materialize(new.select("id", "version", "valid_from", "digest", *TEXT_COLUMNS), "versions")
+    found = with_topic(versions.select(F.struct("id", "version").alias("id"), "summary"), lexicon)
+    topics = materialize(found.select("id.id", "id.version", "category"), "version-topics")
     if saved is None:
-        return added
-    ended = versions.where("known").select("id", "version", F.col("valid_to").alias("_ended"))
-    kept = saved.join(ended, ["id", "version"], "left").withColumn("valid_to", F.coalesce("valid_to", "_ended")).drop("_ended")
-    return kept.select(added.columns).unionByName(added)
+        return EditHistory(versions, topics)
+    return EditHistory(saved.versions.unionByName(versions), saved.topics.unionByName(topics))
+
+
+def history_rows(history: EditHistory) -> DataFrame:
+    """Every version with its topic and the period it was current: ``HISTORY_COLUMNS``."""
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    periods = history.versions.select("id", "version", following.alias("valid_to")).join(history.topics, ["id", "version"])
+    return history.versions.join(periods, ["id", "version"]).select(*HISTORY_COLUMNS)
