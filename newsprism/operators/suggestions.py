@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsprism.operators.terms import token_rows
+from newsprism.functions.text import lower_tokens
 from newsprism.operators.topics import classify, tokens_with_keywords
 from newsprism.session import materialize
 
@@ -23,9 +23,10 @@ def lexicon_suggestions(articles: DataFrame, lexicon: DataFrame, k: int = 20) ->
     articles with the word, in the category and in all.
     """
     topics = materialize(classify(articles, lexicon).where("best_score > 0").select("id", "category"), "topics")
-    words = token_rows(articles).select("id", "lower").distinct()
-    covered = tokens_with_keywords(words, lexicon).select("lower").distinct()
-    new = words.join(covered, "lower", "left_anti").join(topics, "id")
+    covered = tokens_with_keywords(articles, lexicon).select("lower").distinct()
+    # Each article is one row, so its distinct words are known where its text is.
+    words = articles.select("id", "summary").join(topics, "id").select("category", F.explode(F.array_distinct(lower_tokens("summary"))).alias("lower"))
+    new = words.join(covered, "lower", "left_anti")
     pairs = materialize(new.groupBy("category", "lower").agg(F.count(F.lit(1)).alias("articles")), "pairs")
     totals = pairs.groupBy("lower").agg(F.sum("articles").alias("all_articles"))
     sizes = topics.groupBy("category").agg(F.count(F.lit(1)).alias("size"))

@@ -13,7 +13,9 @@ Two matching rules:
 
 Both rules are equi-joins.  For the substring rule each distinct token is cut
 into its pieces of the keywords' lengths, and the pieces are joined to the
-keywords.  The winner is the highest score, ties to the earlier category
+keywords.  The tokens that hold a keyword are written before the texts are
+matched with them: Spark then knows how few they are and sends them to the
+texts, instead of shuffling every token of every text.  The winner is the highest score, ties to the earlier category
 (smaller priority, then smaller name).  NULL or '' summaries get category ''
 and no score; whitespace-only summaries score 0 everywhere and get the first
 category.
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.text import lower_tokens
 from newsprism.operators.terms import distinct_lengths, is_blank, token_rows, token_runs
+from newsprism.session import materialize
 
 SUBSTRING = "substring"
 PHRASE = "phrase"
@@ -48,27 +51,22 @@ def _pieces(token: str, length: int) -> Column:
     return F.transform(starts, lambda i: F.substring(F.col(token), i, F.lit(length)))
 
 
-def tokens_with_keywords(token_counts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(lower, keyword): each distinct token with each lower-cased keyword it contains."""
+def tokens_with_keywords(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(lower, keyword): each distinct token of the texts with each lower-cased keyword it contains, written once."""
     keywords = lexicon.where(F.col("keyword").rlike(MATCHABLE)).select(F.lower("keyword").alias("keyword")).distinct()
     lengths = distinct_lengths(keywords.select(F.length("keyword").alias("len")), "len")
     pieces = F.concat(*[_pieces("lower", n) for n in lengths]) if lengths else F.array().cast("array<string>")
-    vocabulary = token_counts.select("lower").distinct()
-    return vocabulary.select("lower", F.explode(F.array_distinct(pieces)).alias("keyword")).join(keywords, "keyword")
-
-
-def _token_counts(articles: DataFrame) -> DataFrame:
-    return token_rows(articles).groupBy("id", "lower").agg(F.count(F.lit(1)).alias("times"))
+    vocabulary = token_rows(articles).select("lower").distinct()
+    found = vocabulary.select("lower", F.explode(F.array_distinct(pieces)).alias("keyword")).join(keywords, "keyword")
+    return materialize(found.select("lower", "keyword"), "keyword-tokens")
 
 
 def category_hits(articles: DataFrame, lexicon: DataFrame, rule: str = SUBSTRING) -> DataFrame:
     """(id, category, score) for the categories that an article hits at all."""
     if rule == SUBSTRING:
-        counts = _token_counts(articles)
         rows = lexicon.where(F.col("keyword").rlike(MATCHABLE)).groupBy("category", F.lower("keyword").alias("keyword"))
-        weights = tokens_with_keywords(counts, lexicon).join(rows.agg(F.count(F.lit(1)).alias("rows")), "keyword")
-        per_token = weights.groupBy("lower", "category").agg(F.sum("rows").alias("rows"))
-        hits = counts.join(per_token, "lower").withColumn("hits", F.col("times") * F.col("rows"))
+        found = token_rows(articles).select("id", "lower").join(tokens_with_keywords(articles, lexicon), "lower")
+        hits = found.join(rows.agg(F.count(F.lit(1)).alias("hits")), "keyword")
     elif rule == PHRASE:
         split = lexicon.select("category", lower_tokens("keyword").alias("_t")).where(F.size("_t") > 0)
         rows = split.groupBy("category", F.array_join("_t", " ").alias("key"), F.size("_t").alias("len"))
@@ -95,8 +93,10 @@ def with_topic(
     unhit = default_label if default_label is not None or first is None else first["category"]
     ranked = category_hits(articles, lexicon, rule).join(ranks, "category")
     best = ranked.groupBy("id").agg(F.max(F.struct("score", -F.col("rank"), "category")).alias("_best"))
-    blank = is_blank(F.col("summary"))
-    out = [*articles.columns, F.when(blank, "").otherwise(F.coalesce("_best.category", F.lit(unhit))).alias("category")]
+    columns = articles.columns
+    # Known before the join, so that it need not carry the texts for jobs that do not return them.
+    articles, blank = articles.withColumn("_blank", is_blank(F.col("summary"))), F.col("_blank")
+    out = [*columns, F.when(blank, "").otherwise(F.coalesce("_best.category", F.lit(unhit))).alias("category")]
     if score_col:
         out.append(F.when(~blank, F.coalesce("_best.score", F.lit(0).cast("long"))).alias(score_col))
     return articles.join(best, "id", "left").select(*out)
@@ -121,8 +121,8 @@ def classify(
 
 def lexicon_coverage(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct (category, keyword): token hits and articles with a hit over all summaries."""
-    counts = _token_counts(articles)
-    per_article = counts.join(tokens_with_keywords(counts, lexicon), "lower").groupBy("id", "keyword").agg(F.sum("times").alias("hits"))
+    held = token_rows(articles).select("id", "lower").join(tokens_with_keywords(articles, lexicon), "lower")
+    per_article = held.groupBy("id", "keyword").agg(F.count(F.lit(1)).alias("hits"))
     found = per_article.groupBy(F.col("keyword").alias("_lower")).agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("articles"))
     rows = lexicon.select("category", "keyword", F.lower("keyword").alias("_lower")).distinct()
     zero = F.lit(0).cast("long")
