@@ -45,8 +45,8 @@ def top_sources(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def _articles_with_topic(spark: SparkSession, folder: str) -> DataFrame:
-    arts = inputs.articles(spark, folder)
-    return topics.with_topic(arts.select("id", "summary", "news_site", "published_at"), inputs.terms(spark, folder).lexicon)
+    arts = inputs.written_articles(spark, folder, "id", "summary", "news_site", "published_at")
+    return topics.with_topic(arts, inputs.terms(spark, folder).lexicon)
 
 
 def trend_article_grain(spark: SparkSession, folder: str) -> DataFrame:
