@@ -21,10 +21,10 @@ from pyspark.sql.types import StructType
 
 from newsprism.functions.time import month_start, parse_timestamp
 from newsprism.operators.dedup import FEED_ORDER, author_names_only
-from newsprism.operators.enrich import enrich_articles
+from newsprism.operators.enrich import ARTICLE_INPUTS, enrich_articles
 from newsprism.operators.terms import TermTables
 from newsprism.operators.topics import with_topic
-from newsprism.session import path_exists
+from newsprism.session import materialize, path_exists
 from newsprism.sinks.history import history_rows, write_history
 from newsprism.streaming.first_seen import new_records
 
@@ -64,7 +64,8 @@ def start_incremental_history(
     lines = landed_lines(spark, landing, schema, files_per_trigger)
 
     def add(batch: DataFrame, epoch: int) -> None:
-        articles = new_articles(batch, epoch, f"{checkpoint}/seen")
+        # Matching the texts reads the articles several times.
+        articles = materialize(new_articles(batch, epoch, f"{checkpoint}/seen").select(*ARTICLE_INPUTS), "articles")
         write_history(history_rows(enrich_articles(articles, terms)), f"{history}/batch={epoch}", replace="all")
 
     writer = lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("append")
@@ -113,7 +114,7 @@ def start_trend(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         articles = new_articles(batch, epoch, f"{checkpoint}/seen").select("id", "summary", "published_at", "authors")
-        rows = with_topic(articles, terms.lexicon).select(
+        rows = with_topic(materialize(articles, "articles"), terms.lexicon).select(
             month_start(parse_timestamp("published_at")).alias("month"), "category", F.explode("authors")
         )
         delta = rows.groupBy("month", "category").agg(F.count(F.lit(1)).alias("n"))
