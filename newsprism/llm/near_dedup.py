@@ -25,6 +25,8 @@ BANDS, BAND_REGISTERS = 16, 4
 REGISTERS = BANDS * BAND_REGISTERS
 # Rounds over the bands' buckets; what they leave open is settled by shared rare shingles.
 BAND_ROUNDS = 2
+# Members of a class that are compared first there, and how many times as many each further turn takes in.
+FIRST_MEMBERS, MORE_MEMBERS = 64, 16
 # Counters that tell frequent shingles from rare ones.
 COUNTERS = 1 << 20
 
@@ -112,18 +114,46 @@ def _settle(labels: DataFrame, left: DataFrame, shingles: DataFrame) -> DataFram
     Alike texts share ``MIN_SHARED`` * (n + m) at least.  Among many copies of a
     text that is not there itself, most pairs fall a little short of that; a few
     bits on which hash ranges hold an odd number of shingles rule them out.
+
+    A text may be like hundreds in a large class, and one of them is enough to
+    merge the two.  So some members of each class are compared first, and more of
+    them only for classes that are still apart, until all have been.
     """
-    members = _by_rare_shingles(left, shingles).withColumn("room", F.col("size") - F.col("place") - MIN_SHARED * F.col("size") + 1e-6)
+    members = _by_rare_shingles(materialize(_with_turns(left), "turns"), shingles).withColumn("room", F.col("size") - F.col("place") - MIN_SHARED * F.col("size") + 1e-6)
     # A class of one text is known as well as the text; a larger one only by what its members allow at most.
     known = [F.when(F.count("*") == 1, F.max(c)).alias(c) for c in ODD]
     classes = members.groupBy("bucket", "label").agg(F.max("room").alias("room"), F.min("size").alias("size"), *known)
     classes = materialize(classes, "classes")
     pairs = _ends(classes, "a").join(_ends(classes, "b"), "bucket").where(F.col("label_a") < F.col("label_b")).where(_room_allows() & _odd_allow())
-    pairs = materialize(pairs.select("bucket", "label_a", "label_b"), "class-pairs")
-    members = members.select("bucket", "label", "node", "size", "room", *ODD)
-    met = _ends(members, "a").join(pairs, ["bucket", "label_a"]).join(_ends(members, "b"), ["bucket", "label_b"])
-    met = met.where(_room_allows() & _sizes_allow("size_a", "size_b") & _odd_allow()).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "label_a", "label_b")
-    return _merge(materialize(met.distinct(), "pairs"), shingles, labels)[0]
+    pairs = materialize(pairs.select("bucket", "label_a", *[f"{c}_b" for c in ("label", "room", "size", *ODD)]), "class-pairs")
+
+    now = materialize(members.select("label", F.col("label").alias("was")).distinct(), "labels")
+    for turn in range((members.agg(F.max("turn")).first()[0] or 0) + 1):
+        apart = pairs.join(now.toDF("now_a", "label_a"), "label_a").join(now.toDF("now_b", "label_b"), "label_b").where("now_a <> now_b")
+        apart = materialize(apart, "class-pairs")
+        if apart.isEmpty():
+            break
+        met = materialize(_meet(members.where(F.col("turn") <= turn), apart, turn), "pairs")
+        labels, now = _merge(met, shingles, labels, now)
+    return labels
+
+
+def _with_turns(left: DataFrame) -> DataFrame:
+    """The texts with the ``turn`` in which each is compared: some ``FIRST_MEMBERS`` of each class first, then ``MORE_MEMBERS`` times as many."""
+    sizes = left.groupBy("label").agg(F.count("*").alias("members"))
+    place = F.pmod(F.xxhash64("node"), F.col("members")) / FIRST_MEMBERS
+    turn = F.when(place < 1, 0).otherwise(F.floor(F.log(float(MORE_MEMBERS), place)) + 1)
+    return left.join(sizes, "label").select("node", "label", "size", turn.cast("int").alias("turn"))
+
+
+def _meet(members: DataFrame, pairs: DataFrame, turn: int) -> DataFrame:
+    """Members of the paired classes that can be alike, where one of the two has its first turn now."""
+    members = members.select("bucket", "label", "node", "size", "room", "turn", *ODD)
+    # Members of one class are held against what is known of the other class, before they meet its members.
+    met = _ends(members, "a").join(pairs, ["bucket", "label_a"]).where(_room_allows() & _odd_allow())
+    met = met.drop("room_b", "size_b", *[f"{c}_b" for c in ODD]).join(_ends(members, "b"), ["bucket", "label_b"])
+    met = met.where((F.greatest("turn_a", "turn_b") == turn) & _room_allows() & _sizes_allow("size_a", "size_b") & _odd_allow())
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.col("now_a").alias("label_a"), F.col("now_b").alias("label_b")).distinct()
 
 
 def _ends(table: DataFrame, end: str) -> DataFrame:
@@ -195,7 +225,7 @@ def _by_rare_shingles(left: DataFrame, shingles: DataFrame) -> DataFrame:
     counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     shared = left.sparkSession.sparkContext.broadcast(counts)
     buckets = own.mapInArrow(lambda batches: _rarest(batches, shared.value), "node long, bucket long, place long, " + ", ".join(f"{c} long" for c in ODD))
-    open_ = materialize(buckets.join(left, "node").select("bucket", "node", "label", "size", "place", *ODD), "members")
+    open_ = materialize(buckets.join(left, "node").select("bucket", "node", "label", "size", "turn", "place", *ODD), "members")
     return materialize(open_.join(_unsettled(open_), "bucket", "left_semi"), "members")
 
 

@@ -128,6 +128,23 @@ def test_near_duplicates_lose_no_link(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(rows).collect()} == dict(enumerate(classes))
 
 
+def test_large_classes_are_compared_by_some_members_first(spark, monkeypatch):
+    """Made-up shingles: copies of one text, and variants of single members that come last in a class."""
+    rng = np.random.default_rng(7)
+    copies = [np.append(np.arange(100), 1000 + i) for i in range(820)]
+    members = [rng.integers(10_000, 2**31, 100) for _ in range(150)]
+    variants = [np.append(m[1:], 5) for m in members]
+    texts = [np.sort(t).astype(np.uint32).tobytes() for t in (*copies, *members, *variants)]
+    labels = [0] * 800 + list(range(800, 820)) + [820] * 150 + list(range(970, 1120))
+    shingles = spark.createDataFrame(list(enumerate(texts)), "node long, shingles binary")
+    left = spark.createDataFrame([(i, label, len(t) // 4) for i, (label, t) in enumerate(zip(labels, texts, strict=True))], "node long, label long, size long")
+    compared, merge = [], near_dedup._merge
+    monkeypatch.setattr(near_dedup, "_merge", lambda pairs, *rest: compared.append(pairs.count()) or merge(pairs, *rest))
+    got = near_dedup._settle(left.select("node", "label"), left, shingles).collect()
+    assert {r["node"]: r["label"] for r in got} == {i: 0 if i < 820 else 820 for i in range(1120)}
+    assert sum(compared) < 4000  # all pairs between the classes of copies are over 16,000
+
+
 def test_alike_texts_share_a_rare_shingle():
     rng = np.random.default_rng(6)
     counts = rng.integers(0, 50, near_dedup.COUNTERS)
