@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.operators.dedup import dedup_keep_first
-from newsprism.operators.enrich import enrich_articles
+from newsprism.operators.enrich import ARTICLE_INPUTS, enrich_articles
 from newsprism.plans import inputs
 from newsprism.session import run_folder
 from newsprism.sinks.history import history_rows, read_history, write_history
@@ -41,8 +40,8 @@ def history_dynamic_overwrite(spark: SparkSession, folder: str, first_batch: int
     terms = inputs.terms(spark, folder)
     split = first_batch if first_batch is not None else lower_median_batch(raw)
     path = run_folder(spark, "history")
-    older = enrich_articles(dedup_keep_first(raw.where(F.col("batch_id") < split)), terms)
+    older = enrich_articles(inputs.articles_by_id(raw.where(F.col("batch_id") < split), *ARTICLE_INPUTS), terms)
     write_history(history_rows(older), path, replace="all")
-    newer = enrich_articles(dedup_keep_first(raw.where(F.col("batch_id") >= split)), terms)
+    newer = enrich_articles(inputs.articles_by_id(raw.where(F.col("batch_id") >= split), *ARTICLE_INPUTS), terms)
     write_history(history_rows(newer), path, replace="years")
     return read_history(spark, path)
