@@ -45,7 +45,7 @@ def top_sources(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def _articles_with_topic(spark: SparkSession, folder: str) -> DataFrame:
-    arts = inputs.written_articles(spark, folder, "id", "summary", "news_site", "published_at")
+    arts = inputs.articles_by_id(inputs.raw_lines(spark, folder), "id", "summary", "news_site", "published_at")
     return topics.with_topic(arts, inputs.terms(spark, folder).lexicon)
 
 
