@@ -132,7 +132,7 @@ def monthly_digest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The leading topics, sites, keywords and names of each month, with the change from the month before."""
     inputs.start(spark)
     terms = inputs.terms(spark, folder)
-    articles = inputs.written_articles(spark, folder, "id", "summary", "news_site", "published_at")
+    articles = inputs.articles_by_id(inputs.raw_lines(spark, folder), "id", "summary", "news_site", "published_at")
     topic = topics.with_topic(articles.select("id", "summary"), terms.lexicon).where("category <> ''")
     named = entities.entity_sets(articles.select("id", "summary"), terms.gazetteer)
     return digest.monthly_digest(
