@@ -78,6 +78,11 @@ def test_more_lines_make_more_buckets(spark, tmp_path, monkeypatch):
     assert int(told["Num Buckets"]) == partitions * -(-len(LINES) * 4 // partitions)
 
 
+def test_author_links_are_dropped_before_first_lines_are_chosen(spark, tmp_path):
+    plan = inputs.articles(spark, landed(spark, tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(authors" in plan.split("Window")[-1]
+
+
 def test_history_keeps_later_batches_of_a_year(spark, tmp_path):
     history = history_jobs.history_dynamic_overwrite(spark, landed(spark, tmp_path), first_batch=2)
     assert {r["id"] for r in history.collect()} == {None, 3}
