@@ -78,6 +78,19 @@ def test_more_lines_make_more_buckets(spark, tmp_path, monkeypatch):
     assert int(told["Num Buckets"]) == partitions * -(-len(LINES) * 4 // partitions)
 
 
+def test_more_lines_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "BUCKET_LINES", 0.25)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        files = inputs.articles_by_id(inputs.raw_lines(spark, landed(spark, tmp_path)), "id", "summary").inputFiles()
+    finally:
+        spark.conf.unset(coalesce)
+    assert max(int(f.rsplit("/part-", 1)[1].split("-")[0]) for f in files) >= int(partitions)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_author_links_are_dropped_before_first_lines_are_chosen(spark, tmp_path):
     plan = inputs.articles(spark, landed(spark, tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert "transform(authors" in plan.split("Window")[-1]
