@@ -65,8 +65,10 @@ def enrich_articles(
     """Enriched rows from deduplicated articles.
 
     Each article gives one row per author entry; a NULL or empty list gives no
-    row, or one row with a NULL author when ``keep_authorless`` is set.
+    row, or one row with a NULL author when ``keep_authorless`` is set.  Columns
+    that are only copied may be missing from the articles.
     """
-    annotated = fill_blanks(annotate(articles.select(*ARTICLE_INPUTS), terms, rule, default_label))
-    rows = explode_authors(annotated, keep_authorless=keep_authorless)
-    return rows.withColumn("author_name", F.col("author")["name"]).select(*ENRICHED_COLUMNS)
+    given = articles.select(*[c for c in ARTICLE_INPUTS if c in articles.columns])
+    rows = explode_authors(fill_blanks(annotate(given, terms, rule, default_label)), keep_authorless=keep_authorless)
+    rows = rows.withColumn("author_name", F.col("author")["name"])
+    return rows.select(*[c for c in ENRICHED_COLUMNS if c in rows.columns])

@@ -11,37 +11,37 @@ from newsprism.plans import inputs
 
 def trend_month_of_year(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return reports.trend_month_of_year(inputs.enriched(spark, folder))
+    return reports.trend_month_of_year(inputs.enriched(spark, folder, "published_at", "category"))
 
 
 def trend_calendar_month(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return reports.trend_calendar_month(inputs.enriched(spark, folder))
+    return reports.trend_calendar_month(inputs.enriched(spark, folder, "published_at", "category"))
 
 
 def active_sources(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return reports.active_sources(inputs.enriched(spark, folder))
+    return reports.active_sources(inputs.enriched(spark, folder, "news_site"))
 
 
 def influential_sources(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return reports.influential_sources(inputs.enriched(spark, folder))
+    return reports.influential_sources(inputs.enriched(spark, folder, "news_site"))
 
 
 def trend_ordered(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return reports.trend_ordered(reports.trend_calendar_month(inputs.enriched(spark, folder)))
+    return reports.trend_ordered(reports.trend_calendar_month(inputs.enriched(spark, folder, "published_at", "category")))
 
 
 def sources_ordered(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return reports.sources_ordered(reports.influential_sources(inputs.enriched(spark, folder)))
+    return reports.sources_ordered(reports.influential_sources(inputs.enriched(spark, folder, "news_site")))
 
 
 def top_sources(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     inputs.start(spark)
-    return reports.top_k(reports.influential_sources(inputs.enriched(spark, folder)), k)
+    return reports.top_k(reports.influential_sources(inputs.enriched(spark, folder, "news_site")), k)
 
 
 def _articles_with_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def site_topic_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return reports.category_share_by_year(inputs.enriched(spark, folder))
+    return reports.category_share_by_year(inputs.enriched(spark, folder, "published_at", "category"))
 
 
 def site_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:

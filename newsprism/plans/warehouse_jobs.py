@@ -34,8 +34,7 @@ def keyed_source(spark: SparkSession, folder: str) -> DataFrame:
     The dimensions and the star join all read these four columns; the
     checkpoint spares them from enriching the articles once per consumer.
     """
-    enriched = inputs.enriched(spark, folder)
-    return materialize(enriched.select("id", "author_name", "news_site", "category"), "keyed")
+    return materialize(inputs.enriched(spark, folder, "id", "author_name", "news_site", "category"), "keyed")
 
 
 def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -45,22 +44,22 @@ def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFr
 
 def dim_author(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return warehouse.build_dimension(inputs.enriched(spark, folder).select("author_name"), "author_name", "author_id")
+    return warehouse.build_dimension(inputs.enriched(spark, folder, "author_name"), "author_name", "author_id")
 
 
 def dim_site(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return warehouse.build_dimension(inputs.enriched(spark, folder).select("news_site"), "news_site", "site_id")
+    return warehouse.build_dimension(inputs.enriched(spark, folder, "news_site"), "news_site", "site_id")
 
 
 def dim_category(spark: SparkSession, folder: str) -> DataFrame:
     inputs.start(spark)
-    return warehouse.build_dimension(inputs.enriched(spark, folder).select("category"), "category", "category_id")
+    return warehouse.build_dimension(inputs.enriched(spark, folder, "category"), "category", "category_id")
 
 
 def distinct_members(spark: SparkSession, folder: str, column: str = "author_name") -> DataFrame:
     inputs.start(spark)
-    return warehouse.distinct_members(inputs.enriched(spark, folder), column)
+    return warehouse.distinct_members(inputs.enriched(spark, folder, column), column)
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +187,7 @@ def dimension_upsert(spark: SparkSession, folder: str, output: str | None = None
     """Extend the saved dimensions with this data's members and save them; return the saved rows."""
     inputs.start(spark)
     prior = tables.prior_dimensions(spark, folder)
-    extended = warehouse.upsert_dimensions(prior, inputs.enriched(spark, folder))
+    extended = warehouse.upsert_dimensions(prior, inputs.enriched(spark, folder, "author_name", "news_site", "category"))
     path = output or run_folder(spark, "dimensions")
     extended.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("dimension", "member", "member_id")

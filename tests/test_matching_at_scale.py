@@ -23,6 +23,11 @@ def test_tokens_are_not_shuffled_to_find_topics(spark):
     assert keyword_tokens.inputFiles() and rows_of(keyword_tokens) == [("commission", "mission"), ("mission", "mission"), ("rain", "rain")]
 
 
+def test_tokens_are_lower_cased_once(spark):
+    hits = topics.category_hits(*tables(spark))
+    assert "isnotnull(lower(token" not in hits._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_texts_do_not_pass_the_join_for_topics(spark):
     articles, lexicon = tables(spark)
     found = topics.with_topic(articles, lexicon).select("id", "category")
@@ -96,6 +101,14 @@ def test_author_links_are_dropped_before_first_lines_are_chosen(spark, tmp_path)
     assert "transform(authors" in plan.split("Window")[-1]
 
 
+def test_a_trend_writes_only_the_columns_it_reads(spark, tmp_path):
+    folder, before = landed(spark, tmp_path), {t.name for t in spark.catalog.listTables()}
+    trend = report_jobs.trend_month_of_year(spark, folder)
+    (name,) = {t.name for t in spark.catalog.listTables()} - before
+    assert set(spark.table(name).columns) == {"id", "summary", "published_at", "authors"}
+    assert rows_of(trend) == [(5, "", 1), (5, "space", 2)]
+
+
 def test_history_keeps_later_batches_of_a_year(spark, tmp_path):
     history = history_jobs.history_dynamic_overwrite(spark, landed(spark, tmp_path), first_batch=2)
     assert {r["id"] for r in history.collect()} == {None, 3}
